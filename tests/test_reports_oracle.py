@@ -1,0 +1,33 @@
+"""Reports and the race finder against their reference SQL, on the generated tables."""
+
+import pytest
+
+from stintlab.operators import reports as rep
+from stintlab.plans import reports
+
+from .conftest import data_dir
+from .frames import assert_same_rows, duck
+
+CASES = {
+    "lap_ranges": (reports.lap_ranges, rep.LAP_RANGES_SQL),
+    "lap_time_delta": (reports.lap_time_delta, rep.LAP_TIME_DELTA_SQL),
+    "race_totals": (reports.race_totals, rep.RACE_TOTALS_SQL),
+    "max_tyre_wear": (reports.max_tyre_wear, rep.MAX_TYRE_WEAR_SQL),
+    "avg_fuel_per_lap": (reports.avg_fuel_per_lap, rep.AVG_FUEL_PER_LAP_SQL),
+    "avg_lap_time": (reports.avg_lap_time, rep.AVG_LAP_TIME_SQL),
+    "avg_tyre_wear_per_lap": (reports.avg_tyre_wear_per_lap, rep.AVG_TYRE_WEAR_PER_LAP_SQL),
+    "fuel_pit_laps": (reports.fuel_pit_laps, rep.FUEL_PIT_LAPS_SQL),
+    "clean_lap_times": (reports.clean_lap_times, rep.CLEAN_LAP_TIMES_SQL),
+    "tyre_wear_by_lap": (reports.tyre_wear_by_lap, rep.TYRE_WEAR_BY_LAP_SQL),
+    "comparison_metadata": (reports.comparison_metadata, rep.COMPARISON_METADATA_SQL),
+    "races_by_duration": (reports.races_by_duration, rep.RACES_BY_DURATION_SQL),
+    "duration_fit_matrix": (reports.duration_fit_matrix, rep.DURATION_FIT_MATRIX_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_sql(spark, small_chunks, name, scale):
+    job, sql = CASES[name]
+    folder = data_dir(scale)
+    assert_same_rows(job(spark, folder), duck(folder, sql))
