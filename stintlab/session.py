@@ -55,3 +55,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of one job."""
     return f"{shared_dir(spark)}/stintlab/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df, label: str):
+    """Write `df` to a new folder below the shared checkpoint folder and read it back.
+
+    Cuts the lineage where a result feeds several later steps, so it is computed once and
+    survives the loss of any executor.
+    """
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
