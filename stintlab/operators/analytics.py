@@ -169,3 +169,93 @@ def sessions_by_driver(meta: DataFrame, lengths: DataFrame) -> DataFrame:
         F.max("_d1").alias("last_date"),
         F.coalesce(F.sum("total_time_s"), F.lit(0.0)).alias("total_time_s"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, with plain windows over whole races.
+
+_ALL_LAP_RANGES = """
+WITH lr AS (
+  SELECT race_id, lap,
+         max(time_s) - min(time_s) AS lap_span_s, max(fuel) - min(fuel) AS fuel_range,
+         max(tyre_fl) - min(tyre_fl) AS fl, max(tyre_fr) - min(tyre_fr) AS fr,
+         max(tyre_rl) - min(tyre_rl) AS rl, max(tyre_rr) - min(tyre_rr) AS rr
+  FROM race_samples GROUP BY race_id, lap
+), clean AS (
+  SELECT * FROM (
+    SELECT *, coalesce(lap_span_s - lag(lap_span_s) OVER (PARTITION BY race_id ORDER BY lap), 0.0) AS delta FROM lr
+  ) WHERE fuel_range < 5 AND delta < 6
+)
+"""
+
+SETUP_COMPARISON_SQL = _ALL_LAP_RANGES + """,
+fig AS (
+  SELECT race_id, avg(lap_span_s) AS avg_lap_time,
+         avg(fuel_range) FILTER (WHERE fuel_range < 50) AS avg_fuel_per_lap,
+         (avg(fl) FILTER (WHERE greatest(fl, fr, rl, rr) < 10) + avg(fr) FILTER (WHERE greatest(fl, fr, rl, rr) < 10)
+          + avg(rl) FILTER (WHERE greatest(fl, fr, rl, rr) < 10) + avg(rr) FILTER (WHERE greatest(fl, fr, rl, rr) < 10)) / 4
+          AS avg_tyre_wear_per_lap
+  FROM lr GROUP BY race_id
+), setups AS (SELECT DISTINCT race_id, track, vehicle_class, config_name FROM race_meta)
+SELECT track, vehicle_class, config_name, count(DISTINCT race_id) AS races, avg(avg_lap_time) AS avg_lap_time,
+       avg(avg_fuel_per_lap) AS avg_fuel_per_lap, avg(avg_tyre_wear_per_lap) AS avg_tyre_wear_per_lap
+FROM fig JOIN setups USING (race_id) GROUP BY track, vehicle_class, config_name
+"""
+
+TRACK_LAP_LEADERBOARD_SQL = _ALL_LAP_RANGES + """,
+per_race AS (SELECT race_id, avg(lap_span_s) AS mean_clean_lap_s, count(*) AS clean_laps FROM clean GROUP BY race_id),
+ranked AS (
+  SELECT t.track, p.race_id, p.mean_clean_lap_s, p.clean_laps,
+         row_number() OVER (PARTITION BY t.track ORDER BY p.mean_clean_lap_s, p.race_id) AS rank
+  FROM per_race p JOIN (SELECT DISTINCT race_id, track FROM race_meta) t USING (race_id)
+)
+SELECT track, CAST(rank AS INTEGER) AS rank, race_id, mean_clean_lap_s, clean_laps FROM ranked WHERE rank <= 10
+"""
+
+LAP_TIME_CONSISTENCY_SQL = _ALL_LAP_RANGES + """
+SELECT race_id, count(*) AS clean_laps, avg(lap_span_s) AS mean_s, stddev_samp(lap_span_s) AS stddev_s,
+       min(lap_span_s) AS min_s, max(lap_span_s) AS max_s
+FROM clean GROUP BY race_id HAVING count(*) >= 2
+"""
+
+LAP_TIME_TREND_SQL = _ALL_LAP_RANGES + """
+SELECT race_id, count(*) AS clean_laps, regr_slope(lap_span_s, lap) AS slope_s_per_lap,
+       regr_intercept(lap_span_s, lap) AS intercept_s
+FROM clean GROUP BY race_id HAVING count(DISTINCT lap) >= 2
+"""
+
+FUEL_STINTS_SQL = _ALL_LAP_RANGES + """,
+marked AS (
+  SELECT race_id, lap, fuel_range, fuel_range > 50 AS pit,
+         CAST(1 + coalesce(sum(CASE WHEN fuel_range > 50 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY race_id ORDER BY lap ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS stint
+  FROM lr
+)
+SELECT race_id, stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS laps,
+       coalesce(sum(fuel_range) FILTER (WHERE NOT pit), 0.0) AS fuel_used, arg_max(pit, lap) AS ends_in_pit
+FROM marked GROUP BY race_id, stint
+"""
+
+PIT_STOP_SUMMARY_SQL = _ALL_LAP_RANGES + """,
+d AS (SELECT DISTINCT race_id, seq, tyre_fl AS v FROM race_samples),
+s AS (SELECT *, sign(v - lag(v) OVER (PARTITION BY race_id ORDER BY seq)) AS s FROM d),
+st AS (SELECT *, last_value(CASE WHEN s <> 0 THEN s END IGNORE NULLS)
+                 OVER (PARTITION BY race_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS state FROM s),
+changes AS (SELECT race_id, count(*) AS n FROM st WHERE s = -1 AND coalesce(state, 1) = 1 GROUP BY race_id),
+laps AS (SELECT race_id, count(*) FILTER (WHERE fuel_range > 50) AS fuel_stops, count(*) AS laps FROM lr GROUP BY race_id)
+SELECT race_id, fuel_stops, coalesce(n, 0) AS tyre_changes, laps, laps / (fuel_stops + 1) AS laps_per_fuel_stop
+FROM laps LEFT JOIN changes USING (race_id)
+"""
+
+RACE_VS_BASELINE_SQL = _ALL_LAP_RANGES + """,
+base AS (
+  SELECT min(race_id) AS id FROM comparison WHERE race_id IN (SELECT race_id FROM race_samples)
+),
+common AS (
+  SELECT r.race_id, r.lap, r.lap_span_s, b.lap_span_s AS baseline_s, r.lap_span_s - b.lap_span_s AS diff_s
+  FROM lr r JOIN lr b ON b.lap = r.lap AND b.race_id = (SELECT id FROM base)
+  WHERE r.race_id IN (SELECT race_id FROM comparison) AND r.race_id <> (SELECT id FROM base)
+)
+SELECT race_id, lap, lap_span_s, baseline_s, diff_s,
+       sum(diff_s) OVER (PARTITION BY race_id ORDER BY lap ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_s
+FROM common
+"""

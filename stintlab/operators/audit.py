@@ -88,3 +88,60 @@ def late_sample_audit(samples: DataFrame) -> DataFrame:
 def table_columns(df: DataFrame) -> list[tuple[int, str, str]]:
     """(position, column name, Spark simple type name) of a table's schema, in table order."""
     return [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+
+
+# Reference SQL (DuckDB dialect) over the stored tables; content is compared as whole text.
+
+ORPHAN_RACES_SQL = """
+WITH s AS (SELECT race_id, count(*) AS n FROM race_samples GROUP BY race_id),
+m AS (SELECT race_id, count(*) AS n FROM race_meta GROUP BY race_id),
+picked AS (
+  SELECT race_id, sum(c) AS n FROM (
+    SELECT race_id, 1 AS c FROM comparison UNION ALL SELECT race_id, 0 AS c FROM last_upload
+  ) GROUP BY race_id
+)
+SELECT race_id, 'no_meta' AS problem, n AS rows FROM s WHERE race_id NOT IN (SELECT race_id FROM m)
+UNION ALL
+SELECT race_id, 'no_samples', n FROM m WHERE race_id NOT IN (SELECT race_id FROM s)
+UNION ALL
+SELECT race_id, 'unknown_selected', CAST(n AS BIGINT) FROM picked
+WHERE race_id NOT IN (SELECT race_id FROM s) AND race_id NOT IN (SELECT race_id FROM m)
+"""
+
+LATE_SAMPLE_AUDIT_SQL = """
+WITH f AS (SELECT race_id, min(loaded_at) AS first_loaded_at FROM race_samples GROUP BY race_id),
+a AS (
+  SELECT r.race_id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+         count(DISTINCT loaded_at) AS appends, count(*) AS rows,
+         count(*) FILTER (WHERE loaded_at > f.first_loaded_at) AS late_rows,
+         count(*) - count(DISTINCT seq) AS repeated_rows
+  FROM race_samples r JOIN f USING (race_id) GROUP BY r.race_id
+)
+SELECT * FROM a WHERE appends > 1 OR repeated_rows > 0
+"""
+
+REUPLOAD_GROUPS_SQL = """
+WITH d AS (SELECT DISTINCT race_id, seq, time_s, lap, max_straight_speed, min_corner_speed, ground_speed,
+                  tyre_fl, tyre_fr, tyre_rl, tyre_rr, fuel FROM race_samples),
+c AS (
+  SELECT race_id, count(*) AS samples,
+         string_agg(concat_ws('|', seq, time_s, lap, max_straight_speed, min_corner_speed, ground_speed,
+                              tyre_fl, tyre_fr, tyre_rl, tyre_rr, fuel), ';' ORDER BY seq) AS content
+  FROM d GROUP BY race_id
+),
+g AS (SELECT content, min(race_id) AS group_id, count(*) AS members FROM c GROUP BY content HAVING count(*) > 1)
+SELECT c.race_id, g.group_id, g.members, c.samples FROM c JOIN g USING (content)
+"""
+
+DUPLICATE_LOG_FILES_SQL = """
+WITH c AS (
+  SELECT file_path, count(*) AS lines, string_agg(line, chr(10) ORDER BY line_no) AS content
+  FROM logger_lines GROUP BY file_path
+),
+g AS (SELECT content, min(file_path) AS group_id, count(*) AS members FROM c GROUP BY content HAVING count(*) > 1)
+SELECT c.file_path, g.group_id, g.members, c.lines FROM c JOIN g USING (content)
+"""
+
+LAST_UPLOAD_SAMPLES_SQL = """
+SELECT * FROM race_samples WHERE race_id IN (SELECT race_id FROM last_upload)
+"""

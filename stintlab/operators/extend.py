@@ -243,3 +243,71 @@ def fuel_and_lap_time(extended: DataFrame, by: Sequence[str] = ("race_id",), fue
 def reduce_and_extend_laps(samples: DataFrame, hours, chunk_rows: int) -> DataFrame:
     """extend_laps over the lap table reduce_laps builds from `samples`."""
     return extend_laps(lap_ops.reduce_laps(samples, chunk_rows), hours, chunk_rows)
+
+
+# Reference SQL (DuckDB dialect) over the stint_samples table: the extension written
+# out by brute force, exploding every copy and trimming with a window over the result.
+
+_STINT_PROFILE_CTES = """
+WITH s AS (SELECT DISTINCT * FROM stint_samples WHERE lap < 70),
+p1 AS (SELECT race_id, max(time_s) AS max_time, CAST(max(lap) - min(lap) AS INTEGER) AS lap_span,
+              arg_min(lap, seq) AS first_lap FROM s GROUP BY race_id),
+p2 AS (SELECT s.race_id, arg_min(s.fuel, s.seq) AS ref_fuel FROM s JOIN p1 USING (race_id)
+       WHERE s.lap > p1.first_lap GROUP BY s.race_id),
+p3 AS (SELECT s.race_id, max(s.lap) AS fix_lap FROM s JOIN p2 USING (race_id)
+       WHERE s.fuel > p2.ref_fuel GROUP BY s.race_id),
+prof AS (
+  SELECT p1.race_id, p1.max_time, p1.lap_span, p1.first_lap, p2.ref_fuel, p3.fix_lap,
+         CASE WHEN p1.lap_span <> 0 THEN p1.max_time / p1.lap_span END AS avg_lap,
+         CASE WHEN p1.max_time > 0 THEN CAST(ceil(3 * 3600.0 / p1.max_time) AS INTEGER) END AS copies,
+         3 * 3600.0 + CASE WHEN p1.lap_span <> 0 THEN p1.max_time / p1.lap_span END AS horizon,
+         (p1.lap_span = 0 OR p1.max_time <= 0) AS passthrough
+  FROM p1 LEFT JOIN p2 USING (race_id) LEFT JOIN p3 USING (race_id)
+)
+"""
+
+STINT_PROFILE_SQL = _STINT_PROFILE_CTES + """
+SELECT race_id, max_time, lap_span, first_lap, ref_fuel, fix_lap, avg_lap, copies, horizon, passthrough FROM prof
+"""
+
+_EXTEND_RACE_CTES = _STINT_PROFILE_CTES + """,
+ex AS (
+  SELECT * FROM (
+    SELECT s.*, prof.max_time, prof.lap_span, prof.first_lap, prof.ref_fuel, prof.fix_lap, prof.horizon,
+           prof.passthrough,
+           unnest(generate_series(0, CASE WHEN prof.passthrough THEN 0 ELSE prof.copies - 1 END)) AS copy_no
+    FROM s JOIN prof USING (race_id)
+  ) WHERE copy_no = 0 OR lap > first_lap
+),
+shifted AS (
+  SELECT race_id, CAST(copy_no AS INTEGER) AS copy_no, seq,
+         time_s + copy_no * max_time AS time_s, CAST(lap + copy_no * lap_span AS INTEGER) AS lap,
+         max_straight_speed, min_corner_speed, ground_speed, tyre_fl, tyre_fr, tyre_rl, tyre_rr,
+         CASE WHEN copy_no > 0 AND lap = fix_lap THEN least(fuel, ref_fuel) ELSE fuel END AS fuel,
+         passthrough, horizon
+  FROM ex
+),
+trimmed AS (SELECT * FROM shifted WHERE passthrough OR time_s < horizon),
+topped AS (SELECT *, max(lap) OVER (PARTITION BY race_id) AS top_lap FROM trimmed),
+extended AS (
+  SELECT race_id, copy_no, seq, time_s, lap, max_straight_speed, min_corner_speed, ground_speed,
+         tyre_fl, tyre_fr, tyre_rl, tyre_rr, fuel
+  FROM topped WHERE passthrough OR lap < top_lap
+)
+"""
+
+EXTEND_RACE_SQL = _EXTEND_RACE_CTES + """
+SELECT * FROM extended
+"""
+
+FUEL_PER_LAP_3H_SQL = _EXTEND_RACE_CTES + """,
+per_lap AS (SELECT race_id, lap, max(fuel) - min(fuel) AS fuel_range FROM extended GROUP BY race_id, lap)
+SELECT race_id, avg(fuel_range) AS avg_fuel_per_lap FROM per_lap WHERE fuel_range < 50 GROUP BY race_id
+"""
+
+PIT_STOP_FORECAST_SQL = _EXTEND_RACE_CTES + """,
+per_lap AS (SELECT race_id, lap, max(fuel) - min(fuel) AS fuel_range FROM extended GROUP BY race_id, lap)
+SELECT race_id, CAST(3 AS INTEGER) AS hours, count(*) FILTER (WHERE fuel_range > 50) AS fuel_stops,
+       count(*) AS laps
+FROM per_lap GROUP BY race_id
+"""

@@ -110,3 +110,38 @@ def lap_times(laps: DataFrame, chunk_rows: int) -> DataFrame:
         "lap",
         (F.col("time_s") - F.coalesce(F.col("prev_time_s"), F.lit(0.0))).alias("lap_time_s"),
     )
+
+
+# Reference SQL (DuckDB dialect) over stint_samples, with plain windows over whole races.
+
+_RUNS_CTE = """
+WITH d AS (SELECT DISTINCT * FROM stint_samples),
+flagged AS (
+  SELECT *, CASE WHEN lap IS NOT DISTINCT FROM lag(lap) OVER (PARTITION BY race_id ORDER BY seq) THEN 0 ELSE 1 END AS f
+  FROM d
+),
+runs AS (
+  SELECT *, CAST(sum(f) OVER (PARTITION BY race_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS run
+  FROM flagged
+),
+reduced AS (
+  SELECT race_id, run, max(time_s) AS time_s, arg_min(lap, seq) AS lap,
+         max(max_straight_speed) AS max_straight_speed, min(min_corner_speed) AS min_corner_speed,
+         avg(ground_speed) AS ground_speed, max(tyre_fl) AS tyre_fl, max(tyre_fr) AS tyre_fr,
+         max(tyre_rl) AS tyre_rl, max(tyre_rr) AS tyre_rr, max(fuel) AS fuel
+  FROM runs GROUP BY race_id, run
+)
+"""
+
+SEGMENT_LAP_RUNS_SQL = _RUNS_CTE + """
+SELECT race_id, seq, lap, run FROM runs
+"""
+
+REDUCE_LAPS_SQL = _RUNS_CTE + """
+SELECT * FROM reduced
+"""
+
+LAP_TIMES_SQL = _RUNS_CTE + """
+SELECT race_id, run, lap, time_s - coalesce(lag(time_s) OVER (PARTITION BY race_id ORDER BY run), 0.0) AS lap_time_s
+FROM reduced
+"""

@@ -46,3 +46,24 @@ def tyre_pit_edges(samples: DataFrame, chunk_rows: int, wheel: str = "fl") -> Da
         raise ValueError("wheel must be one of fl, fr, rl, rr")
     edges = direction_edges(samples, f"tyre_{wheel}", "falling", chunk_rows)
     return edges.withColumn("wheel", F.lit(wheel))
+
+
+# Reference SQL (DuckDB dialect) over race_samples: the edge rule with plain windows.
+
+
+def _edges_sql(channel: str, want: int, extra: str = "") -> str:
+    return f"""
+WITH d AS (SELECT DISTINCT race_id, seq, lap, {channel} AS v FROM race_samples),
+s AS (SELECT *, sign(v - lag(v) OVER (PARTITION BY race_id ORDER BY seq)) AS s FROM d),
+st AS (
+  SELECT *, last_value(CASE WHEN s <> 0 THEN s END IGNORE NULLS)
+            OVER (PARTITION BY race_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS state
+  FROM s
+)
+SELECT race_id, seq, lap{extra} FROM st WHERE s = {want} AND coalesce(state, {-want}) = {-want}
+"""
+
+
+FUEL_PIT_EDGES_SQL = _edges_sql("fuel", -1)
+REFUEL_EDGES_SQL = _edges_sql("fuel", 1)
+TYRE_PIT_EDGES_SQL = _edges_sql("tyre_fl", -1, ", 'fl' AS wheel")
