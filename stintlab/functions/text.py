@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Splits a CSV line on commas that are outside double quotes.
 CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -64,7 +65,7 @@ def race_uuid(*parts: Column) -> Column:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def driver_key(names: pd.Series) -> pd.Series:
     """Driver name with surrounding white space removed, Unicode NFC-normalised and case-folded.
 

@@ -90,7 +90,7 @@ META_JSON_SCHEMA = T.StructType(
 )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def shortest_number_text(values: pd.Series) -> pd.Series:
     """The shortest decimal text that reads back to the same double (Python's repr)."""
     return values.map(lambda v: None if v is None or pd.isna(v) else repr(float(v)))
