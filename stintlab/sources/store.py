@@ -103,6 +103,10 @@ class TableStore:
         return entry.get("properties", {}).get(key, default)
 
     # writes ---------------------------------------------------------------
+    def begin(self) -> "Transaction":
+        """A transaction based on the current version; nothing it writes is visible until commit()."""
+        return Transaction(self)
+
     @contextmanager
     def transaction(self):
         """Stage changes to several tables and commit them as one new version on exit."""
