@@ -87,3 +87,7 @@ TABLE_SCHEMAS = {
     "logger_lines": LOGGER_LINES,
     "upload_requests": UPLOAD_REQUESTS,
 }
+
+STAGED_SAMPLES = T.StructType(
+    [_f("request_id", T.LongType()), _f("race_id", T.StringType()), _f("seq", T.LongType())] + SAMPLE_FIELDS
+)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stintlab.operators import ingest as I
 from stintlab.operators import reports as rep
 from stintlab.plans.ingest import LogBatch
-from stintlab.schema import TYRES
+from stintlab.schema import STAGED_SAMPLES, TYRES
 from stintlab.session import new_work_dir
 from stintlab.sources.store import TableStore
 from stintlab.streaming.sources import read_stream, upsert_by_key
@@ -148,6 +148,7 @@ def ingest_ready(store: TableStore) -> None:
 
 def run_log_ingest(lines_stream: DataFrame, requests_stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Append staged samples per request as soon as both the request and its file have arrived."""
+    store.create_if_absent("staged_samples", STAGED_SAMPLES)
 
     def on_lines(df: DataFrame, _id: int) -> None:
         store.append("stream_lines", df)
