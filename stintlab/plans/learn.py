@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -24,18 +26,28 @@ def lap_features(ranges: DataFrame) -> DataFrame:
     )
 
 
-def cluster_laps(features: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
+def cluster_laps(
+    features: DataFrame, k: int = 4, seed: int = 7, pit_ratio: float = 3.0, slow_ratio: float = 1.15
+) -> DataFrame:
     """Group laps into clean, pit and slow kinds with k-means on standardised per-lap features.
 
-    Lap time spans differ from track to track, so each race's spans are divided by its
-    median before clustering.  The cluster whose centre has the largest fuel range is
-    "pit", of the others the one with the slowest relative lap is "slow", the rest "clean".
+    Lap times, fuel burn and wear differ from car to car, so each lap's figures are
+    divided by its race's median and log-compressed before clustering, which puts large
+    and small refuels alike far from ordinary laps.  Clusters are named by their centres:
+    a centre whose fuel or tyre range is ``pit_ratio`` times the race median or more is a
+    pit kind (refuels and tyre changes often land in clusters of their own), a remaining
+    centre whose lap span is ``slow_ratio`` times the median or more is slow, the rest clean.
     """
-    median = features.groupBy("race_id").agg(F.percentile_approx("lap_span_s", 0.5).alias("_median"))
-    x = features.join(median, "race_id").withColumn(
-        "rel_span", F.coalesce(F.try_divide(F.col("lap_span_s"), F.col("_median")), F.lit(1.0))
+    medians = features.groupBy("race_id").agg(
+        *[F.percentile_approx(c, 0.5).alias(f"_m_{c}") for c in LAP_FEATURES]
     )
-    cols = ["rel_span", "fuel_range", "tyre_range"]
+    x = features.join(medians, "race_id")
+    scaled = {
+        f"rel_{c}": F.log1p(F.coalesce(F.try_divide(F.col(c), F.greatest(F.col(f"_m_{c}"), F.lit(1e-9))), F.lit(1.0)))
+        for c in LAP_FEATURES
+    }
+    x = x.withColumns(scaled)
+    cols = list(scaled)
     x = x.na.fill(0.0, cols)
     pipe = Pipeline(
         stages=[
@@ -45,14 +57,13 @@ def cluster_laps(features: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
         ]
     )
     labelled = pipe.fit(x).transform(x)
-    centres = labelled.groupBy("cluster").agg(F.avg("fuel_range").alias("_fuel"), F.avg("rel_span").alias("_span"))
-    pit = centres.orderBy(F.desc("_fuel")).limit(1).select("cluster", F.lit("pit").alias("kind"))
-    slow = (
-        centres.join(pit, "cluster", "left_anti").orderBy(F.desc("_span")).limit(1)
-        .select("cluster", F.lit("slow").alias("kind"))
+    # at most k rows, one per cluster centre
+    kinds = labelled.groupBy("cluster").agg(
+        F.when(
+            F.greatest(F.avg("rel_fuel_range"), F.avg("rel_tyre_range")) >= math.log1p(pit_ratio), "pit"
+        ).when(F.avg("rel_lap_span_s") >= math.log1p(slow_ratio), "slow").otherwise("clean").alias("kind")
     )
-    kinds = pit.unionByName(slow)
-    out = labelled.join(F.broadcast(kinds), "cluster", "left").withColumn("kind", F.coalesce("kind", F.lit("clean")))
+    out = labelled.join(F.broadcast(kinds), "cluster")
     return out.select("race_id", "lap", "lap_span_s", "fuel_range", "tyre_range", "cluster", "kind")
 
 
@@ -61,23 +72,27 @@ def lap_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_frame(samples: DataFrame, meta: DataFrame) -> DataFrame:
-    """Per lap without refuelling: lap time span, fuel load and tyre wear at the lap's start, lap number and setup."""
+    """Per lap without refuelling: lap time span, fuel load and tyre wear at the lap's start, lap number, setup, track."""
     per_lap = samples.groupBy("race_id", "lap").agg(
         (F.max("time_s") - F.min("time_s")).alias("lap_span_s"),
         (F.max("fuel") - F.min("fuel")).alias("fuel_range"),
         F.max("fuel").alias("fuel_load"),
         (sum(F.min(t) for t in TYRES) / len(TYRES)).alias("tyre_wear"),
     )
-    setups = meta.groupBy("race_id").agg(F.min("config_name").alias("config_name"))
+    setups = meta.groupBy("race_id").agg(
+        F.min("config_name").alias("config_name"), F.coalesce(F.min("track"), F.lit("")).alias("track")
+    )
     return per_lap.filter(F.col("fuel_range") < 5).join(setups, "race_id", "inner")
 
 
 def fit_lap_time_model(train: DataFrame):
-    """Linear model of lap time on fuel load, tyre wear, lap number and setup (one-hot)."""
+    """Linear model of lap time on fuel load, tyre wear, lap number, setup and track (both one-hot)."""
     stages = [
-        StringIndexer(inputCol="config_name", outputCol="_setup", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_setup"], outputCols=["_setup_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["fuel_load", "tyre_wear", "lap_d", "_setup_vec"], outputCol="_features"),
+        StringIndexer(inputCols=["config_name", "track"], outputCols=["_setup", "_track"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["_setup", "_track"], outputCols=["_setup_vec", "_track_vec"], handleInvalid="keep"),
+        VectorAssembler(
+            inputCols=["fuel_load", "tyre_wear", "lap_d", "_setup_vec", "_track_vec"], outputCol="_features"
+        ),
         LinearRegression(featuresCol="_features", labelCol="lap_span_s", predictionCol="predicted_s", regParam=0.01),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("lap_d", F.col("lap").cast("double")))
