@@ -9,8 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Splits a CSV line on commas that are outside double quotes.
-CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV cell at the line start or after a comma: a double-quoted run (which may hold
+# commas) or anything up to the next comma.  Matching cells left to right keeps the
+# split linear in the line length.
+CSV_CELL = r'(?:^|,)("[^"]*"|[^,]*)'
+# The first cell only.
+CSV_FIRST_CELL = r'^("[^"]*"|[^,]*)'
 
 
 def strip_cr(line: Column) -> Column:
@@ -25,11 +29,12 @@ def unquote(s: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """Cells of a logger line: split on commas outside quotes, quotes removed, trailing CR ignored."""
-    return F.transform(F.split(strip_cr(line), CSV_SPLIT), unquote)
+    return F.transform(F.regexp_extract_all(strip_cr(line), F.lit(CSV_CELL), 1), unquote)
 
 
 def first_cell(line: Column) -> Column:
-    return F.get(split_cells(line), 0)
+    """The first cell of a logger line, unquoted, without splitting the rest of the line."""
+    return unquote(F.regexp_extract(strip_cr(line), CSV_FIRST_CELL, 1))
 
 
 def channel_name(s: Column) -> Column:

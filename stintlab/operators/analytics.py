@@ -103,7 +103,7 @@ def track_lap_leaderboard(clean: DataFrame, meta: DataFrame, k: int = 10) -> Dat
 def fuel_stints(ranges: DataFrame, chunk_rows: int, pit_limit: float = PIT_FUEL_RANGE) -> DataFrame:
     """Split each race, in lap order, into stints that end at refuelling laps (fuel range > pit_limit)."""
     pit = F.col("fuel_range") > pit_limit
-    x = scan.with_chunk(ranges.select("race_id", "lap", "fuel_range").withColumn("_pit", pit), "lap", chunk_rows)
+    x = scan.with_chunk(ranges.select("race_id", "lap", "fuel_range").withColumn("_pit", pit), "race_id", "lap", chunk_rows)
     x = scan.running_sum(x, "race_id", "lap", F.col("_pit").cast("int"), "_pits_through")
     x = x.withColumn("stint", (F.col("_pits_through") - F.col("_pit").cast("int") + 1).cast("int"))
     out = x.groupBy("race_id", "stint").agg(
@@ -135,7 +135,7 @@ def race_vs_baseline(ranges: DataFrame, compared: DataFrame, baseline_id: str, c
     ids = compared.select("race_id").distinct().filter(F.col("race_id") != baseline_id)
     laps = ranges.select("race_id", "lap", "lap_span_s").join(ids, "race_id", "left_semi")
     common = laps.join(base, "lap", "inner").withColumn("diff_s", F.col("lap_span_s") - F.col("baseline_s"))
-    x = scan.running_sum(scan.with_chunk(common, "lap", chunk_rows), "race_id", "lap", "diff_s", "cumulative_s")
+    x = scan.running_sum(scan.with_chunk(common, "race_id", "lap", chunk_rows), "race_id", "lap", "diff_s", "cumulative_s")
     return x.select("race_id", "lap", "lap_span_s", "baseline_s", "diff_s", "cumulative_s")
 
 

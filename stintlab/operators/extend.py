@@ -142,7 +142,7 @@ def extend_laps(laps: DataFrame, hours=3, chunk_rows: int = 1 << 20) -> DataFram
     as 0), so the last kept run is the first that ends after H.  Stints with E <= 0 are
     returned once as copy 0.
     """
-    x = scan.with_chunk(laps, "run", chunk_rows)
+    x = scan.with_chunk(laps, "race_id", "run", chunk_rows)
     x = scan.previous_values(x, "race_id", "run", ["time_s"]).drop(scan.CHUNK)
     per_race = laps.groupBy("race_id").agg(
         F.max_by("time_s", "run").alias("_E"), F.count("run").cast("int").alias("_n")

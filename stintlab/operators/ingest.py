@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.functions.text import (
-    config_name, parse_log_date, race_uuid, split_cells, strip_cr, to_double, to_lap,
+    config_name, first_cell, parse_log_date, race_uuid, split_cells, strip_cr, to_double, to_lap,
 )
 from stintlab.operators import scan
 from stintlab.schema import CHANNEL_COLUMNS, CHANNELS, OFFERED_HOURS, PREAMBLE_KEYS, SAMPLE_COLUMNS
@@ -25,42 +25,43 @@ def _arr(values) -> F.Column:
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
-    """Add cells (split, unquoted), the first cell and a blank flag to each line."""
-    cells = split_cells(F.col("line"))
-    return lines.withColumns(
-        {
-            "cells": cells,
-            "first": F.get(cells, 0),
-            "blank": F.trim(strip_cr(F.col("line"))) == "",
-        }
-    )
+    """Add the first cell (unquoted) and a blank flag to each line; the full split waits until a line is needed."""
+    return lines.withColumns({"first": first_cell(F.col("line")), "blank": F.trim(strip_cr(F.col("line"))) == ""})
+
+
+def _chosen(struct_col: str) -> F.Column:
+    """A (line_no, line) struct picked by an aggregate, as (line_no, cells); null stays null."""
+    c = F.col(struct_col)
+    return F.when(c.isNotNull(), F.struct(c.getField("line_no").alias("line_no"), split_cells(c.getField("line")).alias("cells")))
 
 
 def file_layout(tokens: DataFrame) -> DataFrame:
     """Per file: the channel row, the unit row (next non-blank line) and the preamble rows of the seven keys.
 
     One row per file; the channel row is the lowest line whose first cell is a known
-    channel, and for each key the lowest line whose first cell is that key.
+    channel, and for each key the lowest line whose first cell is that key.  Only the
+    handful of chosen lines per file are split into cells.
     """
     is_channel = F.col("first").isin(*CHANNELS)
+    picked = F.struct(F.col("line_no"), F.col("line"))
     key_rows = [
-        F.min_by(F.struct(F.col("line_no"), F.col("cells")), F.when(F.col("first") == k, F.col("line_no"))).alias(f"_k{i}")
-        for i, k in enumerate(PREAMBLE_KEYS)
+        F.min_by(picked, F.when(F.col("first") == k, F.col("line_no"))).alias(f"_k{i}") for i, k in enumerate(PREAMBLE_KEYS)
     ]
     per_file = tokens.groupBy("file_path").agg(
-        F.min_by(F.struct(F.col("line_no"), F.col("cells")), F.when(is_channel, F.col("line_no"))).alias("_chan"),
+        F.min_by(picked, F.when(is_channel, F.col("line_no"))).alias("_chan"),
         F.collect_set(F.when(F.col("first").isin(*PREAMBLE_KEYS), F.col("first"))).alias("keys_found"),
         *key_rows,
     )
-    per_file = per_file.withColumns({"chan_line": F.col("_chan.line_no"), "chan_cells": F.col("_chan.cells")})
+    per_file = per_file.withColumns(
+        {f"_k{i}": _chosen(f"_k{i}") for i in range(len(PREAMBLE_KEYS))}
+        | {"chan_line": F.col("_chan.line_no"), "chan_cells": split_cells(F.col("_chan.line"))}
+    )
     after = tokens.join(per_file.select("file_path", "chan_line"), "file_path").filter(
         (F.col("line_no") > F.col("chan_line")) & ~F.col("blank")
     )
-    units = after.groupBy("file_path").agg(
-        F.min_by(F.struct(F.col("line_no"), F.col("cells")), F.col("line_no")).alias("_unit")
-    )
+    units = after.groupBy("file_path").agg(F.min_by(picked, F.col("line_no")).alias("_unit"))
     per_file = per_file.join(units, "file_path", "left")
-    return per_file.withColumns({"unit_line": F.col("_unit.line_no"), "unit_cells": F.col("_unit.cells")}).drop(
+    return per_file.withColumns({"unit_line": F.col("_unit.line_no"), "unit_cells": split_cells(F.col("_unit.line"))}).drop(
         "_chan", "_unit"
     )
 
@@ -137,8 +138,10 @@ def parse_samples(tokens: DataFrame, layout: DataFrame, chunk_rows: int) -> Data
         *[(F.array_position(F.col("chan_cells"), name) - 1).cast("int").alias(f"_pos_{col}") for name, col in CHANNEL_COLUMNS.items()],
     )
     data = tokens.filter(~F.col("blank")).join(positions, "file_path").filter(F.col("line_no") > F.col("unit_line"))
-    data = scan.with_chunk(data, "line_no", chunk_rows)
+    data = scan.with_chunk(data, "file_path", "line_no", chunk_rows)
     data = scan.running_sum(data, "file_path", "line_no", F.lit(1), "_n")
+    # split after the numbering shuffle, once per data line, spread over its tasks
+    data = data.withColumn("cells", split_cells(F.col("line")))
     typed = {
         col: (to_lap if col == "lap" else to_double)(F.get(F.col("cells"), F.col(f"_pos_{col}")))
         for col in SAMPLE_COLUMNS
@@ -146,9 +149,12 @@ def parse_samples(tokens: DataFrame, layout: DataFrame, chunk_rows: int) -> Data
     return data.select("file_path", (F.col("_n") - 1).cast("long").alias("seq"), *[typed[c].alias(c) for c in SAMPLE_COLUMNS])
 
 
-def request_problems(requests: DataFrame, lines: DataFrame, layout: DataFrame) -> DataFrame:
-    """Requests that cannot be loaded, with the first matching reason."""
-    files = lines.select("file_path").distinct().withColumn("_has_file", F.lit(True))
+def request_problems(requests: DataFrame, layout: DataFrame) -> DataFrame:
+    """Requests that cannot be loaded, with the first matching reason.
+
+    The layout holds one row per file that has any line, so it doubles as the file list.
+    """
+    files = layout.select("file_path", F.lit(True).alias("_has_file"))
     bad = validate_logs(layout).select("file_path", F.lit(True).alias("_bad_log"))
     x = requests.join(files, "file_path", "left").join(bad, "file_path", "left")
     reason = (

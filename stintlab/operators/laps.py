@@ -55,7 +55,7 @@ def segment_lap_runs(samples: DataFrame, chunk_rows: int) -> DataFrame:
     previous sample's lap, so a lap number that comes back starts a new run.  Rows
     repeating (race_id, seq) count once.  Keeps every input column and adds ``run``.
     """
-    x = scan.with_chunk(samples, "seq", chunk_rows)
+    x = scan.with_chunk(samples, "race_id", "seq", chunk_rows)
     x = scan.drop_repeats(x, "race_id", "seq")
     x = scan.previous_values(x, "race_id", "seq", ["lap"])
     change = F.when(F.col("lap").eqNullSafe(F.col("prev_lap")), 0).otherwise(1)
@@ -102,7 +102,7 @@ def lap_times(laps: DataFrame, chunk_rows: int) -> DataFrame:
 
     `laps` is the output of reduce_laps.  Returns race_id, run, lap, lap_time_s.
     """
-    x = scan.with_chunk(laps, "run", chunk_rows)
+    x = scan.with_chunk(laps, "race_id", "run", chunk_rows)
     x = scan.previous_values(x, "race_id", "run", ["time_s"])
     return x.select(
         "race_id",

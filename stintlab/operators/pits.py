@@ -21,7 +21,7 @@ def direction_edges(samples: DataFrame, channel: str, direction: str, chunk_rows
     if direction not in ("falling", "rising"):
         raise ValueError("direction must be 'falling' or 'rising'")
     want = -1 if direction == "falling" else 1
-    x = scan.with_chunk(samples.select("race_id", "seq", "lap", channel), "seq", chunk_rows)
+    x = scan.with_chunk(samples.select("race_id", "seq", "lap", channel), "race_id", "seq", chunk_rows)
     x = scan.drop_repeats(x, "race_id", "seq")
     x = scan.previous_values(x, "race_id", "seq", [channel])
     x = x.withColumn("_s", F.signum(F.col(channel) - F.col(f"prev_{channel}")).cast("int"))

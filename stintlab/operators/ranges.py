@@ -40,7 +40,7 @@ def lap_time_delta(ranges: DataFrame, chunk_rows: int) -> DataFrame:
 
     Computed within each race only, over all its laps.
     """
-    x = scan.with_chunk(ranges, "lap", chunk_rows)
+    x = scan.with_chunk(ranges, "race_id", "lap", chunk_rows)
     x = scan.previous_values(x, "race_id", "lap", ["lap_span_s"])
     delta = F.coalesce(F.col("lap_span_s") - F.col("prev_lap_span_s"), F.lit(0.0))
     return x.withColumn("delta", delta).drop("prev_lap_span_s", scan.CHUNK)

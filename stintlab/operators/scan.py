@@ -23,9 +23,17 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def with_chunk(df: DataFrame, order: str, size: int) -> DataFrame:
-    """Add the chunk number of each row: consecutive blocks of `size` order values."""
-    return df.withColumn(CHUNK, F.floor(F.col(order) / F.lit(int(size))).cast("long"))
+def with_chunk(df: DataFrame, key, order: str, size: int) -> DataFrame:
+    """Add the chunk number of each row (consecutive blocks of `size` order values) and
+    hash-partition the rows on (key, chunk).
+
+    The explicit repartition matters: a window over (key, chunk) is also satisfied by
+    input already partitioned on the key alone (say, after a join on it), which would
+    put a whole series back into one task.  Every helper below then runs on this
+    partitioning without another shuffle.
+    """
+    x = df.withColumn(CHUNK, F.floor(F.col(order) / F.lit(int(size))).cast("long"))
+    return x.repartition(*_keys(key), CHUNK)
 
 
 def chunk_window(key, order: str):

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab.operators import ingest as I
-from stintlab.session import chunk_rows
+from stintlab.session import chunk_rows, materialize
 from stintlab.sources.tables import Tables
 
 
 class LogBatch:
     """The lines of a set of raw logs and their upload requests, with the shared intermediate tables.
 
-    The per-file layout and the parsed rows are built once and reused by every step of
-    an ingest (validation, header, samples, drop counts).
+    The per-file layout (one row per file) and the parsed rows (one per data line) are
+    each computed once, on first use, and written below the shared checkpoint folder;
+    every later step (validation, header, requests, samples, drop counts) reads those
+    files.  The raw lines are therefore scanned a fixed, small number of times however
+    many steps use them, and the lineage of later steps stops at the written tables, so
+    a lost executor costs a re-read rather than a re-parse.
     """
 
     def __init__(self, spark: SparkSession, lines: DataFrame, requests: DataFrame | None = None):
@@ -22,18 +26,28 @@ class LogBatch:
         self.lines = lines
         self.requests = requests
         self.tokens = I.tokenize(lines)
-        self.layout = I.file_layout(self.tokens)
+        self._layout: DataFrame | None = None
+        self._parsed: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "LogBatch":
         t = Tables(spark, folder)
         return cls(spark, t.logger_lines, t.upload_requests)
 
+    @property
+    def layout(self) -> DataFrame:
+        if self._layout is None:
+            self._layout = materialize(self.spark, I.file_layout(self.tokens), "log-layout")
+        return self._layout
+
     def parsed(self) -> DataFrame:
-        return I.parse_samples(self.tokens, self.layout, chunk_rows(self.spark))
+        if self._parsed is None:
+            rows = I.parse_samples(self.tokens, self.layout, chunk_rows(self.spark))
+            self._parsed = materialize(self.spark, rows, "parsed-samples")
+        return self._parsed
 
     def request_problems(self) -> DataFrame:
-        return I.request_problems(self.requests, self.lines, self.layout)
+        return I.request_problems(self.requests, self.layout)
 
     def valid_requests(self) -> DataFrame:
         return I.valid_requests(self.requests, self.request_problems(), self.parsed())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,12 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by spark.checkpoint.dir.
 
     Jobs write intermediate tables and stores below it, never to a machine-local folder.
+    A local-mode session (one machine, so its disk is shared by every task) that names
+    no folder gets a fresh one, registered as the context's checkpoint folder; on a
+    cluster an unset folder is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stintlab-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     return path.rstrip("/")
 
 

@@ -21,11 +21,17 @@ def test_reports_prune_columns_and_skip_python(spark):
 
 
 def test_extension_has_no_python_and_no_whole_race_window(spark):
+    windows = []
     for df in (stints.extend_race(spark, data_dir("sf0.01")), stints.segment_lap_runs(spark, data_dir("sf0.01"))):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text
-        for spec in re.findall(r"Window \[.*?\], \[([^\]]*)\]", text):
-            assert spec.strip() == "" or "_chunk" in spec or "race_id" not in spec or "," in spec
+        # each window line ends with its partition spec and its order spec
+        windows += re.findall(r"\], \[([^\]]*)\], \[([^\]]*)\]\n", text + "\n")
+    assert windows
+    for part, order in windows:
+        # samples are windowed per (race, chunk); a window per race alone may only run over
+        # the per-chunk summaries, which it orders by chunk
+        assert "race_id" not in part or "_chunk" in part or order.startswith("_chunk")
 
 
 def test_filters_reach_the_scan(spark):

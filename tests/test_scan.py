@@ -38,7 +38,7 @@ def test_scans_match_plain_pass(spark, rows, size):
         first_value.setdefault((k, o), v)
     rows = [(k, o, first_value[(k, o)]) for k, o, _ in rows]
     df = spark.createDataFrame(rows, "k string, o long, v int")
-    x = scan.drop_repeats(scan.with_chunk(df, "o", size), "k", "o")
+    x = scan.drop_repeats(scan.with_chunk(df, "k", "o", size), "k", "o")
     x = scan.previous_values(x, "k", "o", ["v"])
     x = scan.running_sum(x, "k", "o", F.coalesce(F.col("v"), F.lit(0)), "total")
     x = scan.last_non_null_before(x, "k", "o", "v", "last")
