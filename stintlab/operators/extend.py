@@ -4,7 +4,10 @@ All per-race figures are aggregates over a per-lap table (one row per race and l
 nothing is collected to the driver and a long race is combined map-side rather than sent
 to one task.  The repeated copies come from ``explode(sequence(...))`` next to the data,
 and the trim at the end is worked out on the per-lap table, so the multiplied rows are
-produced once, filtered, and never shuffled.
+produced once, filtered, and never shuffled.  Because the copies multiply rows after the
+last shuffle, the stint rows are first spread over as many partitions as the extended
+output needs (see spread_for_growth); adaptive execution would otherwise size that
+shuffle by its small input and leave each task a many-fold larger output.
 """
 
 from __future__ import annotations
@@ -20,6 +23,31 @@ from stintlab.schema import SAMPLE_COLUMNS
 
 OUTPUT_COLUMNS = ["copy_no", "seq", *SAMPLE_COLUMNS]
 
+# Extended rows one task should produce; a session may override it with this setting.
+ROWS_PER_TASK_CONF = "spark.stintlab.extend.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 2_000_000
+
+
+def spread_for_growth(rows: DataFrame, by: Sequence[str], horizon_s: Column) -> DataFrame:
+    """Hash-partition stint rows on (by, seq) into enough partitions for their extended size.
+
+    One small aggregate (a count and the longest time per stint, combined map-side)
+    gives an upper bound of the extended rows, sum(rows * ceil(H / max_time)); the
+    partition count is that bound over the rows one task should produce, and at least
+    the cluster's default parallelism.  Only that one number reaches the driver.
+    Hashing on seq as well spreads even a single very long stint over every partition.
+    """
+    by = list(by)
+    spark = rows.sparkSession
+    per_stint = rows.groupBy(*by).agg(
+        F.count("*").alias("_n"), F.max("time_s").alias("_t"), F.max(horizon_s).alias("_h")
+    )
+    copies = F.when(F.col("_t") > 0, F.greatest(F.ceil(F.try_divide(F.col("_h"), F.col("_t"))), F.lit(1))).otherwise(1)
+    bound = per_stint.agg(F.sum(F.col("_n") * copies).alias("bound")).first()["bound"] or 0
+    per_task = int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
+    parts = max(spark.sparkContext.defaultParallelism, -(-int(bound) // per_task), 1)
+    return rows.repartition(parts, *by, "seq")
+
 
 def _lit_or_col(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
@@ -102,7 +130,8 @@ def extend_race(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_
     """
     by = list(by)
     base = samples.withColumns({"_H": _lit_or_col(hours).cast("double") * 3600.0, "_cut": _lit_or_col(cut)})
-    base = base.filter(F.col("lap") < F.col("_cut")).dropDuplicates([*by, "seq"])
+    base = base.filter(F.col("lap") < F.col("_cut"))
+    base = spread_for_growth(base, by, F.col("_H")).dropDuplicates([*by, "seq"])
     prof = stint_profile(base, F.col("_H") / 3600.0, F.col("_cut"), by)
 
     # Highest lap left after the horizon trim, from one row per lap: the latest copy in
@@ -176,8 +205,8 @@ def extend_race_gapless(samples: DataFrame, hours=3, anchor: str = "second_lap")
     """
     if anchor not in ("second_lap", "first_sample"):
         raise ValueError("anchor must be 'second_lap' or 'first_sample'")
-    base = samples.dropDuplicates(["race_id", "seq"])
     H = _lit_or_col(hours).cast("double") * 3600.0
+    base = spread_for_growth(samples, ["race_id"], H).dropDuplicates(["race_id", "seq"])
     per_lap = base.groupBy("race_id", "lap").agg(
         F.min("seq").alias("_seq0"), F.min_by("fuel", "seq").alias("_fuel0"), F.max("time_s").alias("_t_max")
     )

@@ -39,3 +39,18 @@ def test_filters_reach_the_scan(spark):
     df2 = stints.stint_profile(spark, data_dir("sf0.01"))
     assert "PushedFilters: [IsNotNull(lap), LessThan(lap,70)]" in plan_text(df2) or "LessThan(lap,70)" in plan_text(df2)
     assert "FileScan parquet" in plan_text(df)
+
+
+def test_extension_output_is_spread_by_its_size(spark):
+    from stintlab.operators import extend as X
+
+    spark.conf.set(X.ROWS_PER_TASK_CONF, "5000")
+    try:
+        df = stints.extend_race(spark, data_dir("sf0.01"), 24)
+        rows = df.count()
+        parts = df.rdd.getNumPartitions()
+    finally:
+        spark.conf.unset(X.ROWS_PER_TASK_CONF)
+    # the copies multiply rows after the last shuffle, so the partition count must already
+    # be sized for the output, not for the stint rows
+    assert rows > 5000 and parts >= rows // 5000
