@@ -26,15 +26,19 @@ OUTPUT_COLUMNS = ["copy_no", "seq", *SAMPLE_COLUMNS]
 # Extended rows one task should produce; a session may override it with this setting.
 ROWS_PER_TASK_CONF = "spark.stintlab.extend.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
+# Most stints whose per-stint figures (one row of about twenty numbers each) are broadcast
+# to the stint rows; past it they are shuffle-joined.
+BROADCAST_STINTS = 500_000
 
 
-def spread_for_growth(rows: DataFrame, by: Sequence[str], horizon_s: Column) -> DataFrame:
+def spread_for_growth(rows: DataFrame, by: Sequence[str], horizon_s: Column) -> tuple[DataFrame, int]:
     """Hash-partition stint rows on (by, seq) into enough partitions for their extended size.
 
     One small aggregate (a count and the longest time per stint, combined map-side)
     gives an upper bound of the extended rows, sum(rows * ceil(H / max_time)); the
     partition count is that bound over the rows one task should produce, and at least
-    the cluster's default parallelism.  Only that one number reaches the driver.
+    the cluster's default parallelism.  Only two numbers reach the driver: the bound and
+    the number of stints, which is returned so callers can check a broadcast's size.
     Hashing on seq as well spreads even a single very long stint over every partition.
     """
     by = list(by)
@@ -43,10 +47,22 @@ def spread_for_growth(rows: DataFrame, by: Sequence[str], horizon_s: Column) ->
         F.count("*").alias("_n"), F.max("time_s").alias("_t"), F.max(horizon_s).alias("_h")
     )
     copies = F.when(F.col("_t") > 0, F.greatest(F.ceil(F.try_divide(F.col("_h"), F.col("_t"))), F.lit(1))).otherwise(1)
-    bound = per_stint.agg(F.sum(F.col("_n") * copies).alias("bound")).first()["bound"] or 0
+    sizes = per_stint.agg(F.sum(F.col("_n") * copies).alias("bound"), F.count("*").alias("stints")).first()
     per_task = int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
-    parts = max(spark.sparkContext.defaultParallelism, -(-int(bound) // per_task), 1)
-    return rows.repartition(parts, *by, "seq")
+    parts = max(spark.sparkContext.defaultParallelism, -(-int(sizes["bound"] or 0) // per_task), 1)
+    return rows.repartition(parts, *by, "seq"), int(sizes["stints"])
+
+
+def _join_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str], stints: int, how: str = "inner") -> DataFrame:
+    """Join per-stint figures to the spread stint rows, keeping the rows' partitioning.
+
+    Broadcasting the figures leaves the rows where spread_for_growth put them, so the
+    copies are generated over all its partitions; without the hint, adaptive execution
+    may broadcast the rows instead when they are small.  Too many stints to broadcast
+    fall back to a shuffle join, where adaptive skew splitting handles a very long stint.
+    """
+    side = F.broadcast(figures) if stints <= BROADCAST_STINTS else figures
+    return rows.join(side, list(by), how)
 
 
 def _lit_or_col(value) -> Column:
@@ -131,7 +147,8 @@ def extend_race(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_
     by = list(by)
     base = samples.withColumns({"_H": _lit_or_col(hours).cast("double") * 3600.0, "_cut": _lit_or_col(cut)})
     base = base.filter(F.col("lap") < F.col("_cut"))
-    base = spread_for_growth(base, by, F.col("_H")).dropDuplicates([*by, "seq"])
+    base, stints = spread_for_growth(base, by, F.col("_H"))
+    base = base.dropDuplicates([*by, "seq"])
     prof = stint_profile(base, F.col("_H") / 3600.0, F.col("_cut"), by)
 
     # Highest lap left after the horizon trim, from one row per lap: the latest copy in
@@ -145,7 +162,7 @@ def extend_race(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_
     top = p.groupBy(*by).agg(F.max(F.greatest(copy0, later)).alias("_top_lap"))
     prof = prof.join(top, by, "left")
 
-    x = base.join(prof, by)
+    x = _join_figures(base, prof, by, stints)
     n_copies = F.when(F.col("passthrough"), F.lit(1)).otherwise(F.col("copies"))
     x = x.withColumn("copy_no", F.explode(F.sequence(F.lit(0), n_copies - 1)))
     x = x.filter((F.col("copy_no") == 0) | (F.col("lap") > F.col("first_lap")))
@@ -206,7 +223,8 @@ def extend_race_gapless(samples: DataFrame, hours=3, anchor: str = "second_lap")
     if anchor not in ("second_lap", "first_sample"):
         raise ValueError("anchor must be 'second_lap' or 'first_sample'")
     H = _lit_or_col(hours).cast("double") * 3600.0
-    base = spread_for_growth(samples, ["race_id"], H).dropDuplicates(["race_id", "seq"])
+    base, stints = spread_for_growth(samples, ["race_id"], H)
+    base = base.dropDuplicates(["race_id", "seq"])
     per_lap = base.groupBy("race_id", "lap").agg(
         F.min("seq").alias("_seq0"), F.min_by("fuel", "seq").alias("_fuel0"), F.max("time_s").alias("_t_max")
     )
@@ -231,12 +249,12 @@ def extend_race_gapless(samples: DataFrame, hours=3, anchor: str = "second_lap")
             "_H": H,
         }
     )
-    ok = base.join(prof.select("race_id", "_A"), "race_id").groupBy("race_id").agg(
+    ok = _join_figures(base, prof.select("race_id", "_A"), ["race_id"], stints).groupBy("race_id").agg(
         F.max(F.when(F.col("fuel") >= F.col("_A"), F.col("seq"))).alias("_ok_seq")
     )
     prof = prof.join(ok, "race_id", "left")
 
-    x = base.join(prof, "race_id")
+    x = _join_figures(base, prof, ["race_id"], stints)
     floor_fuel = ~F.col("_pass") & (F.col("_ok_seq").isNull() | (F.col("seq") > F.col("_ok_seq")))
     x = x.withColumn("fuel", F.when(floor_fuel, F.col("_A")).otherwise(F.col("fuel")))
     x = x.filter(F.col("_pass") | (F.col("lap") != F.col("first_lap")))
@@ -251,7 +269,7 @@ def extend_race_gapless(samples: DataFrame, hours=3, anchor: str = "second_lap")
     finish = x.filter(~F.col("_pass") & (F.col("time_s") < F.col("_H"))).groupBy("race_id").agg(
         F.max_by("lap", F.struct("copy_no", "seq")).alias("_F")
     )
-    x = x.join(finish, "race_id", "left")
+    x = _join_figures(x, finish, ["race_id"], stints, "left")
     x = x.filter(F.col("_pass") | (F.col("lap") <= F.col("_F")))
     return x.select("race_id", F.col("copy_no").cast("int"), "seq", *SAMPLE_COLUMNS)
 

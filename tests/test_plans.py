@@ -46,11 +46,12 @@ def test_extension_output_is_spread_by_its_size(spark):
 
     spark.conf.set(X.ROWS_PER_TASK_CONF, "5000")
     try:
-        df = stints.extend_race(spark, data_dir("sf0.01"), 24)
-        rows = df.count()
-        parts = df.rdd.getNumPartitions()
+        for job in (stints.extend_race, stints.extend_race_gapless):
+            df = job(spark, data_dir("sf0.01"), 24)
+            rows = df.count()
+            parts = df.rdd.getNumPartitions()
+            # the copies multiply rows after the last shuffle, so the partition count must
+            # already be sized for the output, not for the stint rows
+            assert rows > 5000 and parts >= rows // 5000, job.__name__
     finally:
         spark.conf.unset(X.ROWS_PER_TASK_CONF)
-    # the copies multiply rows after the last shuffle, so the partition count must already
-    # be sized for the output, not for the stint rows
-    assert rows > 5000 and parts >= rows // 5000
