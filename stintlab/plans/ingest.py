@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab.operators import ingest as I
-from stintlab.session import chunk_rows, materialize
+from stintlab.session import chunk_rows, materialize, remove_work_dirs
 from stintlab.sources.tables import Tables
 
 
@@ -28,6 +28,7 @@ class LogBatch:
         self.tokens = I.tokenize(lines)
         self._layout: DataFrame | None = None
         self._parsed: DataFrame | None = None
+        self.work_dirs: list[str] = []
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "LogBatch":
@@ -37,15 +38,20 @@ class LogBatch:
     @property
     def layout(self) -> DataFrame:
         if self._layout is None:
-            self._layout = materialize(self.spark, I.file_layout(self.tokens), "log-layout")
+            self._layout = materialize(self.spark, I.file_layout(self.tokens), "log-layout", self.work_dirs)
         return self._layout
 
     def parsed(self) -> DataFrame:
         if self._parsed is None:
             rows = I.parse_samples(self.tokens, self.layout, chunk_rows(self.spark))
-            self._parsed = materialize(self.spark, rows, "parsed-samples")
+            self._parsed = materialize(self.spark, rows, "parsed-samples", self.work_dirs)
         return self._parsed
 
+    def release(self) -> None:
+        """Remove the layout and parsed-row folders this batch wrote; use once nothing reads them."""
+        remove_work_dirs(self.spark, self.work_dirs)
+        self._layout = self._parsed = None
+
     def request_problems(self) -> DataFrame:
         return I.request_problems(self.requests, self.layout)
 

@@ -82,12 +82,15 @@ def load_races(spark: SparkSession, lines: DataFrame, requests: DataFrame, store
     load_id = uuid.uuid4().hex
     batch = LogBatch(spark, lines, requests)
     done = store.read("loaded_requests").select("request_id")
-    valid = materialize(spark, batch.valid_requests().join(done, "request_id", "left_anti"), "valid-requests")
+    made = batch.work_dirs
+    valid = materialize(spark, batch.valid_requests().join(done, "request_id", "left_anti"), "valid-requests", made)
     if valid.isEmpty():
+        batch.release()
         schema = T.StructType([T.StructField("request_id", T.LongType())] + list(EXTENDED_SAMPLES.fields))
         return spark.createDataFrame([], schema)
     tagged = I.tag_requests(batch.parsed(), valid)
-    staged = materialize(spark, I.clean_samples(tagged).join(valid.select("request_id", "cut", "hours"), "request_id"), "staged")
+    staged = I.clean_samples(tagged).join(valid.select("request_id", "cut", "hours"), "request_id")
+    staged = materialize(spark, staged, "staged", made)
     extended = X.extend_race(staged, F.col("hours"), F.col("cut"), by=("request_id", "race_id"))
 
     loaded_at = F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp")
@@ -116,6 +119,8 @@ def load_races(spark: SparkSession, lines: DataFrame, requests: DataFrame, store
         bad = I.validate_logs(batch.layout)
         tx.append("rejected_files", bad.withColumn("load_id", F.lit(load_id)))
         tx.overwrite("last_upload", valid.select("race_id").distinct())
+    # everything read from the work folders is now written to the store
+    batch.release()
     return appended
 
 

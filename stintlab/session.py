@@ -16,6 +16,8 @@ def build_session(master: str | None = None, app: str = "stintlab", **conf) -> S
 
     Adaptive execution re-plans joins and partition counts from real shuffle sizes and
     splits skewed join partitions; the session time zone is UTC because stored times are.
+    Streaming state (per race and lap, kept without a watermark so late tails still fold
+    into their lap) lives in RocksDB, off the JVM heap, since it grows with the store.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -26,6 +28,9 @@ def build_session(master: str | None = None, app: str = "stintlab", **conf) -> S
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -62,12 +67,25 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/stintlab/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(spark: SparkSession, df, label: str):
+def materialize(spark: SparkSession, df, label: str, made: list[str] | None = None):
     """Write `df` to a new folder below the shared checkpoint folder and read it back.
 
     Cuts the lineage where a result feeds several later steps, so it is computed once and
-    survives the loss of any executor.
+    survives the loss of any executor.  The folder is added to `made`, when given, so
+    the job that asked for it can remove it with remove_work_dirs once it is done.
     """
     path = new_work_dir(spark, label)
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.parquet(path)
+
+
+def remove_work_dirs(spark: SparkSession, paths: list[str]) -> None:
+    """Delete work folders this run created with materialize; callers pass only those."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+    paths.clear()

@@ -144,6 +144,7 @@ def ingest_ready(store: TableStore) -> None:
         tx.append("staged_samples", samples)
         tx.append("rejected_requests", problems)
         tx.append("ingested_requests", ready.select("request_id"))
+    batch.release()
 
 
 def run_log_ingest(lines_stream: DataFrame, requests_stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:

@@ -163,3 +163,22 @@ def test_store_derived_tables(spark):
     from stintlab.plans import stints
     assert sum(v for (t, _), v in counts.items() if t == "laps") == stints.reduce_laps(spark, folder).count()
     assert {t for t, _ in counts} == {"laps", "lap_times", "fuel_pits", "tyre_pits"}
+
+
+def test_load_leaves_no_work_folders(spark):
+    import os
+
+    from stintlab.session import shared_dir
+
+    def work_folders():
+        root = os.path.join(shared_dir(spark), "stintlab")
+        kinds = ("log-layout-", "parsed-samples-", "valid-requests-", "staged-")
+        return {n for n in (os.listdir(root) if os.path.isdir(root) else []) if n.startswith(kinds)}
+
+    before = work_folders()
+    folder = data_dir("sf0.001")
+    store = L.seeded_store(spark, folder, "test-work-folders")
+    t = Tables(spark, folder)
+    assert L.load_races(spark, t.logger_lines, t.upload_requests, store).count() > 0
+    # the intermediate tables of the load are gone once it has committed
+    assert work_folders() == before
