@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,9 +120,9 @@ class TableStore:
             with self.transaction() as tx:
                 tx.create(name, schema)
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         with self.transaction() as tx:
-            tx.append(name, df)
+            tx.append(name, df, partition_by)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         with self.transaction() as tx:
@@ -149,16 +150,23 @@ class Transaction:
         self.tables[name] = {"schema": json.loads(schema.json()), "folders": list(folders or []), "properties": {}}
         self.changed = True
 
-    def _write(self, name: str, df: DataFrame) -> str:
+    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self._new_folder(name)
-        df.write.mode("errorifexists").parquet(folder)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
         if name not in self.tables:
             self.create(name, df.schema)
         return folder
 
-    def append(self, name: str, df: DataFrame) -> str:
-        """Write `df` as a new folder of the table, listed once the transaction commits; returns the folder."""
-        folder = self._write(name, df)
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write `df` as a new folder of the table, listed once the transaction commits; returns the folder.
+
+        With `partition_by`, the folder is split into one subfolder per value of those
+        columns, so reads filtering on them skip the other subfolders.
+        """
+        folder = self._write(name, df, partition_by)
         self.tables[name]["folders"].append(folder)
         self.changed = True
         return folder

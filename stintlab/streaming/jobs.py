@@ -120,18 +120,32 @@ def stream_race_finder(spark: SparkSession, folder: str, hours: int = 3, store:
 # -- log ingest ----------------------------------------------------------------
 
 
+# Landed log lines are stored in this many folders by a hash of their file path, so a
+# trigger reads only the folders holding files that pending requests name.
+LINE_BUCKETS = 64
+
+
+def _line_bucket(path: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(path), F.lit(LINE_BUCKETS)).cast("int")
+
+
 def ingest_ready(store: TableStore) -> None:
     """Ingest every pending request whose file has arrived; requests for files not seen yet keep waiting.
 
     A file counts as arrived with its lines: the logger's exporter delivers each file
-    whole, so all lines of a file land in the same micro-batch.
+    whole, so all lines of a file land in the same micro-batch.  Only the line buckets of
+    pending requests' files are read; the bucket numbers (at most LINE_BUCKETS) are the
+    only values that reach the driver.
     """
     if not (store.exists("stream_lines") and store.exists("stream_requests")):
         return
     requests = store.read("stream_requests")
     if store.exists("ingested_requests"):
         requests = requests.join(store.read("ingested_requests").select("request_id"), "request_id", "left_anti")
-    lines = store.read("stream_lines")
+    buckets = [r[0] for r in requests.select(_line_bucket(F.col("file_path"))).distinct().collect()]
+    if not buckets:
+        return
+    lines = store.read("stream_lines").filter(F.col("_bucket").isin(buckets)).drop("_bucket")
     files = lines.select("file_path").distinct()
     ready = requests.join(files, "file_path", "left_semi")
     if ready.isEmpty():
@@ -152,7 +166,7 @@ def run_log_ingest(lines_stream: DataFrame, requests_stream: DataFrame, store: T
     store.create_if_absent("staged_samples", STAGED_SAMPLES)
 
     def on_lines(df: DataFrame, _id: int) -> None:
-        store.append("stream_lines", df)
+        store.append("stream_lines", df.withColumn("_bucket", _line_bucket(F.col("file_path"))), ["_bucket"])
         ingest_ready(store)
 
     def on_requests(df: DataFrame, _id: int) -> None:
