@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stintlab.operators import ingest as I
 from stintlab.session import chunk_rows, materialize, remove_work_dirs
+from stintlab.sources.logs import read_log_files
 from stintlab.sources.tables import Tables
 
 
@@ -95,6 +96,14 @@ def ingest_logs(spark: SparkSession, folder: str) -> DataFrame:
     return LogBatch.from_tables(spark, folder).samples()
 
 
+def ingest_log_files(spark: SparkSession, log_dir: str, requests: DataFrame) -> DataFrame:
+    """Cleaned, race-tagged samples of `requests`, reading the logs straight from a folder of exports.
+
+    Requests name files by the decoded URI that read_log_files gives each file.
+    """
+    return LogBatch(spark, read_log_files(spark, log_dir), requests).samples()
+
+
 def ingest_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     batch = LogBatch.from_tables(spark, folder)
     valid = batch.valid_requests()
