@@ -97,3 +97,33 @@ def test_ingest_from_files_equals_ingest_from_lines(spark):
     from_lines = jobs.ingest_logs(spark, data_dir("sf0.001")).drop("race_id")
     assert from_files.count() > 0
     assert sorted(from_files.collect()) == sorted(from_lines.collect())
+
+
+def test_sample_csv_keeps_file_order(spark):
+    from stintlab.sources.logs import read_samples_csv
+
+    folder = tempfile.mkdtemp(prefix="stintlab-csv-")
+    rows = [(f"r{k}", i * 0.5, i // 40 + 1, 250.0, 90.0, 150.0 + i % 7, 5.0, 5.5, 6.0, 6.5, 80.0 - i * 0.1) for k in range(2) for i in range(600)]
+    header = "ID,Time,LapNumber,MaxStraightSpeed,MinCornerSpeed,GroundSpeed,TyreWearFL,TyreWearFR,TyreWearRL,TyreWearRR,FuelLevel\n"
+    for k in range(2):
+        with open(os.path.join(folder, f"staged {k}.csv"), "w") as f:
+            f.write(header)
+            for r in rows[k * 600:(k + 1) * 600]:
+                f.write(",".join(str(v) for v in r) + "\n")
+            # odd rows: an empty cell and a non-numeric one
+            f.write(f"r{k},300.0,,1,2,3,4,5,6,7,8\n")
+            f.write(f"r{k},300.5,9,N/A,2,3,4,5,6,7,8\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = read_samples_csv(spark, folder, header=True).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_race = {}
+    for r in got:
+        by_race.setdefault(r.race_id, []).append(r)
+    for k in range(2):
+        mine = sorted(by_race[f"r{k}"], key=lambda r: r.seq)
+        assert [r.seq for r in mine] == list(range(602))
+        assert [r.time_s for r in mine[:600]] == [i * 0.5 for i in range(600)]
+        assert mine[600].lap is None and mine[601].max_straight_speed is None and mine[601].lap == 9
