@@ -11,8 +11,12 @@ from stintlab.schema import TABLE_SCHEMAS
 from stintlab.sources.store import TableStore
 from stintlab.sources.tables import table_path
 
+# Bucket folders of a table kept by upsert_by_key, fixed when the table is created; a
+# session may choose another count for new tables with this setting.
 BUCKETS = 16
+BUCKETS_CONF = "spark.stintlab.upsert.buckets"
 BUCKET_FOLDERS = "bucket_folders"
+BUCKET_COUNT = "bucket_count"
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,14 +33,21 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def upsert_by_key(store: TableStore, name: str, changes: DataFrame, keys: Sequence[str], buckets: int = BUCKETS) -> None:
+def upsert_by_key(store: TableStore, name: str, changes: DataFrame, keys: Sequence[str], buckets: int | None = None) -> None:
     """Replace the rows of `name` whose keys appear in `changes` by the changed rows, and add new keys.
 
     Rows are hashed by key into buckets, one folder each; only the buckets a batch touches
     are rewritten and swapped in one commit, so an upsert costs the touched buckets, not
-    the whole table.  Reapplying the same changes gives the same table.
+    the whole table.  The bucket count is chosen when the table is first written (the
+    argument, else the session setting, else BUCKETS) and kept with the table; a large
+    table wants more buckets, so each rewrite stays small.  Reapplying the same changes
+    gives the same table.
     """
     keys = list(keys)
+    stored = store.property(name, BUCKET_COUNT) if store.exists(name) else None
+    if stored is None:
+        stored = buckets or int(store.spark.conf.get(BUCKETS_CONF, str(BUCKETS)))
+    buckets = int(stored)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
     changes = changes.withColumn("_bucket", bucket).persist()
     try:
@@ -61,5 +72,6 @@ def upsert_by_key(store: TableStore, name: str, changes: DataFrame, keys: Sequen
             current = {b: f for b, f in current.items() if not f.startswith(target) or f.rsplit("/", 1)[1] in written}
             tx.tables[name]["folders"] = sorted(current.values())
             tx.set_property(name, BUCKET_FOLDERS, current)
+            tx.set_property(name, BUCKET_COUNT, buckets)
     finally:
         changes.unpersist()
