@@ -116,6 +116,28 @@ def fuel_stints(ranges: DataFrame, chunk_rows: int, pit_limit: float = PIT_FUEL_
     return out
 
 
+def tyre_stint_wear(ranges: DataFrame, chunk_rows: int, change_limit: float = 10.0) -> DataFrame:
+    """Split each race, in lap order, into tyre stints that end at tyre-change laps, with wear per lap.
+
+    A lap whose largest tyre range reaches `change_limit` is a tyre-change lap (wear falls
+    back to about zero within it) and ends its stint.  Per stint: first and last lap, laps,
+    whether it ends in a change, and each wheel's mean wear per lap over the stint's other
+    laps (null when it has none).
+    """
+    change = F.greatest(*[F.col(f"{t}_range") for t in TYRES]) >= change_limit
+    x = ranges.select("race_id", "lap", *[f"{t}_range" for t in TYRES]).withColumn("_change", change)
+    x = scan.with_chunk(x, "race_id", "lap", chunk_rows)
+    x = scan.running_sum(x, "race_id", "lap", F.col("_change").cast("int"), "_changes_through")
+    x = x.withColumn("stint", (F.col("_changes_through") - F.col("_change").cast("int") + 1).cast("int"))
+    return x.groupBy("race_id", "stint").agg(
+        F.min("lap").alias("first_lap"),
+        F.max("lap").alias("last_lap"),
+        F.count("*").alias("laps"),
+        F.max_by("_change", "lap").alias("ends_in_change"),
+        *[F.avg(F.when(~F.col("_change"), F.col(f"{t}_range"))).alias(f"{t}_wear_per_lap") for t in TYRES],
+    )
+
+
 def pit_stop_summary(ranges: DataFrame, tyre_edges: DataFrame, pit_limit: float = PIT_FUEL_RANGE) -> DataFrame:
     """Per race: refuelling laps, tyre changes, lap numbers and laps per refuel stint."""
     laps = ranges.groupBy("race_id").agg(
@@ -235,6 +257,19 @@ SELECT race_id, stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS
 FROM marked GROUP BY race_id, stint
 """
 
+TYRE_STINT_WEAR_SQL = _ALL_LAP_RANGES + """,
+marked AS (
+  SELECT race_id, lap, fl, fr, rl, rr, greatest(fl, fr, rl, rr) >= 10 AS change,
+         CAST(1 + coalesce(sum(CASE WHEN greatest(fl, fr, rl, rr) >= 10 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY race_id ORDER BY lap ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS stint
+  FROM lr
+)
+SELECT race_id, stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS laps, arg_max(change, lap) AS ends_in_change,
+       avg(fl) FILTER (WHERE NOT change) AS tyre_fl_wear_per_lap, avg(fr) FILTER (WHERE NOT change) AS tyre_fr_wear_per_lap,
+       avg(rl) FILTER (WHERE NOT change) AS tyre_rl_wear_per_lap, avg(rr) FILTER (WHERE NOT change) AS tyre_rr_wear_per_lap
+FROM marked GROUP BY race_id, stint
+"""
+
 PIT_STOP_SUMMARY_SQL = _ALL_LAP_RANGES + """,
 d AS (SELECT DISTINCT race_id, seq, tyre_fl AS v FROM race_samples),
 s AS (SELECT *, sign(v - lag(v) OVER (PARTITION BY race_id ORDER BY seq)) AS s FROM d),

@@ -47,6 +47,11 @@ def fuel_stints(spark: SparkSession, folder: str) -> DataFrame:
     return A.fuel_stints(R.lap_ranges(Tables(spark, folder).race_samples), chunk_rows(spark))
 
 
+def tyre_stint_wear(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored race and tyre stint: laps and each wheel's mean wear per lap."""
+    return A.tyre_stint_wear(R.lap_ranges(Tables(spark, folder).race_samples), chunk_rows(spark))
+
+
 def pit_stop_summary(spark: SparkSession, folder: str) -> DataFrame:
     samples = Tables(spark, folder).race_samples
     edges = P.tyre_pit_edges(samples, chunk_rows(spark), "fl")

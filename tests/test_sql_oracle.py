@@ -42,6 +42,7 @@ CASES = {
     "lap_time_consistency": (analytics.lap_time_consistency, ana.LAP_TIME_CONSISTENCY_SQL),
     "lap_time_trend": (analytics.lap_time_trend, ana.LAP_TIME_TREND_SQL),
     "fuel_stints": (analytics.fuel_stints, ana.FUEL_STINTS_SQL),
+    "tyre_stint_wear": (analytics.tyre_stint_wear, ana.TYRE_STINT_WEAR_SQL),
     "pit_stop_summary": (analytics.pit_stop_summary, ana.PIT_STOP_SUMMARY_SQL),
     "race_vs_baseline": (analytics.race_vs_baseline, ana.RACE_VS_BASELINE_SQL),
     "orphan_races": (analytics.orphan_races, aud.ORPHAN_RACES_SQL),
@@ -60,7 +61,7 @@ def test_query_matches_sql(spark, small_chunks, name, scale):
     assert_same_rows(job(spark, folder), duck(folder, sql))
 
 
-@pytest.mark.parametrize("name", ["extend_race", "fuel_stints", "tyre_pit_edges", "race_vs_baseline"])
+@pytest.mark.parametrize("name", ["extend_race", "fuel_stints", "tyre_stint_wear", "tyre_pit_edges", "race_vs_baseline"])
 def test_large_chunks_give_the_same_rows(spark, name):
     job, sql = CASES[name]
     folder = data_dir("sf0.001")
