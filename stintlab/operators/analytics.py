@@ -138,6 +138,18 @@ def tyre_stint_wear(ranges: DataFrame, chunk_rows: int, change_limit: float = 10
     )
 
 
+def refuel_time_loss(ranges: DataFrame, clean: DataFrame, pit_limit: float = PIT_FUEL_RANGE) -> DataFrame:
+    """Per refuelling lap (fuel range > pit_limit): its time span, the race's mean clean lap and the time lost.
+
+    Both sides are per-lap or per-race tables, so the join is on small inputs however
+    many samples a race holds.  Races without a clean lap give a null mean and loss.
+    """
+    means = clean.groupBy("race_id").agg(F.avg("lap_span_s").alias("clean_lap_mean_s"))
+    pits = ranges.filter(F.col("fuel_range") > pit_limit).select("race_id", "lap", "lap_span_s", "fuel_range")
+    out = pits.join(means, "race_id", "left")
+    return out.withColumn("time_lost_s", F.col("lap_span_s") - F.col("clean_lap_mean_s"))
+
+
 def pit_stop_summary(ranges: DataFrame, tyre_edges: DataFrame, pit_limit: float = PIT_FUEL_RANGE) -> DataFrame:
     """Per race: refuelling laps, tyre changes, lap numbers and laps per refuel stint."""
     laps = ranges.groupBy("race_id").agg(
@@ -270,6 +282,12 @@ SELECT race_id, stint, min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS
 FROM marked GROUP BY race_id, stint
 """
 
+REFUEL_TIME_LOSS_SQL = _ALL_LAP_RANGES + """
+SELECT p.race_id, p.lap, p.lap_span_s, p.fuel_range, m.clean_lap_mean_s, p.lap_span_s - m.clean_lap_mean_s AS time_lost_s
+FROM lr p LEFT JOIN (SELECT race_id, avg(lap_span_s) AS clean_lap_mean_s FROM clean GROUP BY race_id) m USING (race_id)
+WHERE p.fuel_range > 50
+"""
+
 PIT_STOP_SUMMARY_SQL = _ALL_LAP_RANGES + """,
 d AS (SELECT DISTINCT race_id, seq, tyre_fl AS v FROM race_samples),
 s AS (SELECT *, sign(v - lag(v) OVER (PARTITION BY race_id ORDER BY seq)) AS s FROM d),

@@ -52,6 +52,13 @@ def tyre_stint_wear(spark: SparkSession, folder: str) -> DataFrame:
     return A.tyre_stint_wear(R.lap_ranges(Tables(spark, folder).race_samples), chunk_rows(spark))
 
 
+def refuel_time_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Time each stored race loses on its refuelling laps against its mean clean lap."""
+    t = Tables(spark, folder)
+    ranges = R.lap_ranges(t.race_samples)
+    return A.refuel_time_loss(ranges, R.clean_laps(ranges, chunk_rows(spark)))
+
+
 def pit_stop_summary(spark: SparkSession, folder: str) -> DataFrame:
     samples = Tables(spark, folder).race_samples
     edges = P.tyre_pit_edges(samples, chunk_rows(spark), "fl")

@@ -43,6 +43,7 @@ CASES = {
     "lap_time_trend": (analytics.lap_time_trend, ana.LAP_TIME_TREND_SQL),
     "fuel_stints": (analytics.fuel_stints, ana.FUEL_STINTS_SQL),
     "tyre_stint_wear": (analytics.tyre_stint_wear, ana.TYRE_STINT_WEAR_SQL),
+    "refuel_time_loss": (analytics.refuel_time_loss, ana.REFUEL_TIME_LOSS_SQL),
     "pit_stop_summary": (analytics.pit_stop_summary, ana.PIT_STOP_SUMMARY_SQL),
     "race_vs_baseline": (analytics.race_vs_baseline, ana.RACE_VS_BASELINE_SQL),
     "orphan_races": (analytics.orphan_races, aud.ORPHAN_RACES_SQL),
