@@ -64,6 +64,23 @@ def read_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
 # The staged and extended sample CSV: race id, then the ten channels, in this order.
 SAMPLE_CSV_SCHEMA = T.StructType([T.StructField("race_id", T.StringType())] + SAMPLE_FIELDS)
+# Header names of a staged sample CSV, in column order.
+STAGING_HEADER = [
+    "ID", "Time", "LapNumber", "MaxStraightSpeed", "MinCornerSpeed", "GroundSpeed",
+    "TyreWearFL", "TyreWearFR", "TyreWearRL", "TyreWearRR", "FuelLevel",
+]
+
+
+def write_samples_csv(samples: DataFrame, path: str, header: bool = True) -> None:
+    """Write samples as sample CSV part files in (race_id, seq) order, staged names in the header.
+
+    Rows are range-partitioned on (race_id, seq), so a very long race is split over
+    several part files; part files sort by name in row order, and each holds its rows in
+    order, so read_samples_csv and a sort by (file_path, seq) give the rows back in order.
+    """
+    out = samples.repartitionByRange("race_id", "seq").sortWithinPartitions("race_id", "seq")
+    cols = [F.col(c).alias(n) for c, n in zip(SAMPLE_CSV_SCHEMA.names, STAGING_HEADER)]
+    out.select(*cols).write.option("header", header).csv(path)
 
 
 def read_samples_csv(spark: SparkSession, paths: str | Sequence[str], header: bool) -> DataFrame:

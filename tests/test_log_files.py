@@ -127,3 +127,25 @@ def test_sample_csv_keeps_file_order(spark):
         assert [r.seq for r in mine] == list(range(602))
         assert [r.time_s for r in mine[:600]] == [i * 0.5 for i in range(600)]
         assert mine[600].lap is None and mine[601].max_straight_speed is None and mine[601].lap == 9
+
+
+def test_sample_csv_round_trip_keeps_order(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from stintlab.schema import SAMPLE_COLUMNS
+    from stintlab.sources.logs import read_samples_csv, write_samples_csv
+    from stintlab.sources.tables import Tables
+
+    from .conftest import data_dir
+
+    samples = Tables(spark, data_dir("sf0.01")).stint_samples.dropDuplicates(["race_id", "seq"])
+    out = os.path.join(tempfile.mkdtemp(prefix="stintlab-csv-"), "staged")
+    write_samples_csv(samples.repartition(5), out, header=True)
+    back = read_samples_csv(spark, out, header=True)
+    w_in = Window.partitionBy("race_id").orderBy("seq")
+    w_back = Window.partitionBy("race_id").orderBy("file_path", "seq")
+    want = samples.select("race_id", F.row_number().over(w_in).alias("pos"), *SAMPLE_COLUMNS)
+    got = back.select("race_id", F.row_number().over(w_back).alias("pos"), *SAMPLE_COLUMNS)
+    assert samples.count() > 0
+    assert sorted(got.collect()) == sorted(want.collect())
