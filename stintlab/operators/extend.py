@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stintlab.operators import laps as lap_ops
 from stintlab.operators import scan
 from stintlab.schema import SAMPLE_COLUMNS
+from stintlab.session import checkpoint
 
 OUTPUT_COLUMNS = ["copy_no", "seq", *SAMPLE_COLUMNS]
 
@@ -148,7 +149,8 @@ def extend_race(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_
     base = samples.withColumns({"_H": _lit_or_col(hours).cast("double") * 3600.0, "_cut": _lit_or_col(cut)})
     base = base.filter(F.col("lap") < F.col("_cut"))
     base, stints = spread_for_growth(base, by, F.col("_H"))
-    base = base.dropDuplicates([*by, "seq"])
+    # the profile's aggregates and the copies all read these rows
+    base = checkpoint(base.dropDuplicates([*by, "seq"]))
     prof = stint_profile(base, F.col("_H") / 3600.0, F.col("_cut"), by)
 
     # Highest lap left after the horizon trim, from one row per lap: the latest copy in
@@ -224,7 +226,7 @@ def extend_race_gapless(samples: DataFrame, hours=3, anchor: str = "second_lap")
         raise ValueError("anchor must be 'second_lap' or 'first_sample'")
     H = _lit_or_col(hours).cast("double") * 3600.0
     base, stints = spread_for_growth(samples, ["race_id"], H)
-    base = base.dropDuplicates(["race_id", "seq"])
+    base = checkpoint(base.dropDuplicates(["race_id", "seq"]))
     per_lap = base.groupBy("race_id", "lap").agg(
         F.min("seq").alias("_seq0"), F.min_by("fuel", "seq").alias("_fuel0"), F.max("time_s").alias("_t_max")
     )

@@ -62,6 +62,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpoint(df):
+    """Compute `df` once and keep it in the shared checkpoint folder, with its partitioning.
+
+    Used where several branches of one plan read the same shuffled rows: they then read
+    the checkpoint instead of repeating the scan and shuffle, and the lineage stops here.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of one job."""
     return f"{shared_dir(spark)}/stintlab/{label}-{uuid.uuid4().hex[:12]}"
