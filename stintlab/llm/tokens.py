@@ -6,6 +6,7 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 
@@ -17,6 +18,9 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """Path of a vocabulary file in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
+# A mark after letters is a token group of its own, so "word," has the ids of "word" and of ",".
+_CLOSING = (",", ".")
+
 
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer and remembers the words it has met.
@@ -29,11 +33,17 @@ class Encoder:
     words that come again are taken over.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_file(path)
+        # For a space and letters, which are one group, so the search for groups can be left out.
+        self._one_group = Tokenizer.from_file(path)
+        self._one_group.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        marks = self._tokenizer.encode_batch_fast(list(_CLOSING), add_special_tokens=False)
+        self._marks = {mark: np.array(e.ids, self.dtype).tobytes() for mark, e in zip(_CLOSING, marks)}
         self._max_words = max_words
         self._known: dict[str | tuple[str], bytes] = {}
         self._older: dict[str | tuple[str], bytes] = {}
@@ -42,17 +52,29 @@ class Encoder:
         """Make sure that `words` are in the younger generation."""
         if len(self._known) + len(words) > self._max_words:
             self._known, self._older = {}, self._known
-        new = []
-        for word in words.difference(self._known):
-            ids = self._older.get(word)
-            if ids is None:
-                new.append(word)
+        known, older = self._known, self._older
+        other, plain, closed = [], set(), []
+        for word in words.difference(known):
+            if (ids := older.get(word)) is not None:
+                known[word] = ids
+            elif not isinstance(word, str):
+                other.append(word)
+            elif word.isalpha():
+                plain.add(word)
+            elif word[-1:] in _CLOSING and word[:-1].isalpha():
+                closed.append(word)
+                if (bare := word[:-1]) not in known:
+                    plain.add(bare)
             else:
-                self._known[word] = ids
-        written = [" " + w if isinstance(w, str) else w[0] for w in new]
-        encoded = self._tokenizer.encode_batch_fast(written, add_special_tokens=False)
+                other.append(word)
+        self._encode_new(self._tokenizer, other, lambda w: w[0] if isinstance(w, tuple) else " " + w)
+        self._encode_new(self._one_group, list(plain), " ".__add__)
+        known.update((word, known[word[:-1]] + self._marks[word[-1]]) for word in closed)
+
+    def _encode_new(self, tokenizer, words: list, written: Callable) -> None:
+        encoded = tokenizer.encode_batch_fast(list(map(written, words)), add_special_tokens=False)
         code = "H" if self.dtype.itemsize == 2 else "I"
-        self._known.update((w, array(code, e.ids).tobytes()) for w, e in zip(new, encoded, strict=True))
+        self._known.update((w, array(code, e.ids).tobytes()) for w, e in zip(words, encoded, strict=True))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each whole text, without added special tokens; none for a null or empty text."""
