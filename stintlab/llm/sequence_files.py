@@ -206,7 +206,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                 if rows:
                     yield _rows_batch(rows)
 
-    found = files.repartitionByRange(max(1, files.count()), "part").mapInArrow(
+    found = files.repartitionById(max(1, files.count()), F.col("part").cast("int")).mapInArrow(
         read, "part long, doc_id long, start_in_file long, n_tokens long, ids_crc32 long"
     )
     found = materialize(files.sparkSession, found, "sequence-index")
