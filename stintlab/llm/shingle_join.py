@@ -82,36 +82,58 @@ def shingle_rows(docs: DataFrame, words: int = 5) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+#: Cells dealt out in few rows: for each block, the rows (sets) with their sizes, and the cells of each in turn.
+#: A count says how many rows have the cell's column, or 0 if that is not known yet.
+CELLS = "block int, sets array<long>, sizes array<long>, lengths array<long>, cells array<long>, counts array<int>"
+_MANY = np.iinfo(np.int32).max
+
+
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
+
+
+def _pack(block: np.ndarray, rows: np.ndarray, cells: np.ndarray, counts: np.ndarray, names, sizes) -> pa.RecordBatch:
+    """CELLS of the given cells; `rows` index `names` and `sizes`, and ascend."""
+    order = np.argsort(block, kind="stable")
+    block, rows, cells, counts = (x[order] for x in (block, rows, cells, counts))
+    new_row = np.flatnonzero((np.diff(block, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0))
+    new_block = np.flatnonzero(np.diff(block[new_row], prepend=-1))
+    row_ends = np.append(new_block, len(new_row))[1:]
+    cell_ends = np.append(new_row, len(cells))[row_ends]
+    columns = [
+        pa.array(block[new_row][new_block], pa.int32()),
+        _lists(names[rows[new_row]], row_ends),
+        _lists(sizes[rows[new_row]], row_ends),
+        _lists(np.diff(np.append(new_row, len(cells))), row_ends),
+        _lists(cells.view(np.int64), cell_ends),
+        _lists(counts.astype(np.int32), cell_ends),
+    ]
+    return pa.record_batch(columns, names=[c.split()[0] for c in CELLS.split(", ")])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...] | None:
+    """rows, cells, counts, names, sizes of all `batches`, as _pack takes them but in any order; None without cells."""
+    parts = [[batch[i].flatten().to_numpy() for i in range(1, 6)] for batch in batches]
+    if not parts:
+        return None
+    sets, sizes, lengths, cells, counts = map(np.concatenate, zip(*parts))
+    names, row = np.unique(sets, return_inverse=True)
+    size = np.zeros(len(names), np.int64)
+    size[row] = sizes
+    return np.repeat(row.astype(np.int32), lengths), cells, counts, names, size
 
 
 def column_blocks(docs: DataFrame, common: np.ndarray, blocks: int, words: int) -> DataFrame:
-    """The matrix dealt out by column: rows' names and sizes, and their columns in one block."""
+    """CELLS of all documents dealt out by column; the cells of `common` columns stay together by row."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def dealt(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
-        names = np.array(list(sets), np.int64)
-        sizes = np.array([len(s) for s in sets.values()])
+        names, sizes = np.array(list(sets), np.int64), np.array([len(s) for s in sets.values()])
         cells, rows = np.concatenate(list(sets.values())), np.repeat(np.arange(len(sets)), sizes)
-        # A common column's cells stay with their row: they go to blocks by row, marked as common.
         is_common = np.isin(cells, shared.value)
-        block = np.where(is_common, blocks + names[rows] % blocks, (cells >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32))
-        order = np.argsort(block, kind="stable")
-        block, rows, cells = block[order].astype(np.int64), rows[order], cells[order]
-        new_row = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(rows, prepend=-1))
-        new_block = np.flatnonzero(np.diff(block[new_row], prepend=-1))
-        row_ends = np.append(new_block[1:], len(new_row))
-        lengths = np.diff(np.append(new_row, len(cells)))
-        return pa.record_batch(
-            {
-                "block": pa.array(block[new_row][new_block]),
-                "sets": _lists(names[rows[new_row]], row_ends),
-                "sizes": _lists(sizes[rows[new_row]], row_ends),
-                "lengths": _lists(lengths, row_ends),
-                "cells": _lists(cells.view(np.int64), np.append(new_row[new_block[1:]], len(cells))),
-            }
-        )
+        by_column = ((cells >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+        block = np.where(is_common, names[rows] % blocks, by_column)
+        return _pack(block, rows, cells, np.where(is_common, _MANY, 0), names, sizes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,58 +149,51 @@ def column_blocks(docs: DataFrame, common: np.ndarray, blocks: int, words: int)
             if sets:
                 yield dealt(sets)
 
-    schema = "block long, sets array<long>, sizes array<long>, lengths array<long>, cells array<long>"
-    return docs.select("text").mapInArrow(run, schema)
+    return docs.select("text").mapInArrow(run, CELLS)
 
 
 def shared_columns(dealt: DataFrame, blocks: int) -> DataFrame:
-    """The columns that each row shares with another: set_id, n_shingles, columns, counts (rows with the column)."""
+    """The rows that share enough columns with others to be similar to any: set_id, n_shingles, and
+    the shared columns with their counts."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in batches:
-            common = np.repeat(batch["block"].to_numpy() >= blocks, pa.compute.list_value_length(batch["sets"]))
-            flat = [batch[c].flatten().to_numpy() for c in ("sets", "sizes", "lengths", "cells")]
-            parts.append([*flat, common])
-        if not parts:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (found := _unpack(batches)) is None:
             return
-        sets, sizes, lengths, cells, common = map(np.concatenate, zip(*parts))
-        parts.clear()
-        names, row = np.unique(sets, return_inverse=True)
-        size = np.zeros(len(names), np.int64)
-        size[row] = sizes
-        rows, common = np.repeat(row, lengths), np.repeat(common, lengths)
+        rows, cells, counts, names, sizes = found
         order = np.lexsort((rows, cells))
-        rows, cells, common = rows[order], cells[order], common[order]
-        first = np.append(True, (cells[1:] != cells[:-1]) | (rows[1:] != rows[:-1]))
-        rows, cells, common = rows[first], cells[first], common[first]
-        _, column, counts = np.unique(cells, return_inverse=True, return_counts=True)
-        counts = np.where(common, np.iinfo(np.int32).max, counts[column])
-        rows, cells, counts = rows[counts > 1], cells[counts > 1], counts[counts > 1]
-        order = np.argsort(rows, kind="stable")
         rows, cells, counts = rows[order], cells[order], counts[order]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        ends = np.append(starts[1:], len(rows))[: len(starts)]
-        for at in range(0, len(starts), 20_000):
-            some = slice(at, at + 20_000)
-            if len(starts):
-                lo, hi = starts[at], ends[some][-1]
-                yield pa.record_batch(
-                    {
-                        "set_id": pa.array(names[rows[starts[some]]]),
-                        "n_shingles": pa.array(size[rows[starts[some]]]),
-                        "columns": _lists(cells[lo:hi], ends[some] - lo),
-                        "counts": _lists(counts[lo:hi], ends[some] - lo),
-                    }
-                )
-
-    found = dealt.repartition(blocks, "block").mapInArrow(
-        run, "set_id long, n_shingles long, columns array<long>, counts array<long>"
-    )
-    return found.groupBy("set_id").agg(
-        F.first("n_shingles").alias("n_shingles"),
-        F.flatten(F.collect_list("columns")).alias("columns"),
-        F.flatten(F.collect_list("counts")).alias("counts"),
+        first = np.append(True, (cells[1:] != cells[:-1]) | (rows[1:] != rows[:-1]))
+        rows, cells, counts = rows[first], cells[first], counts[first]
+        starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+        own = np.diff(np.append(starts, len(cells)))
+        counts = np.maximum(counts, np.repeat(own, own))
+        several = np.flatnonzero(counts > 1)
+        several = several[np.argsort(rows[several], kind="stable")]
+        rows = rows[several]
+        yield _pack(names[rows] % blocks, rows, cells[several], counts[several], names, sizes)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (found := _unpack(batches)) is None:
+            return
+        rows, cells, counts, names, sizes = found
+        held = np.bincount(rows, minlength=len(names))
+        able = 100 * held >= SIMILARITY * sizes
+        order = np.flatnonzero(able[rows])
+        order = order[np.argsort(rows[order], kind="stable")]
+        ends = np.cumsum(held[able])
+        yield pa.record_batch(
+            {
+                "set_id": pa.array(names[able]),
+                "n_shingles": pa.array(sizes[able]),
+                "columns": _lists(cells[order], ends),
+                "counts": _lists(counts[order], ends),
+            }
+        )
+
+    # By number, not by hash, so that each task gets one block.
+    counted = dealt.repartitionById(blocks, "block").mapInArrow(count, CELLS)
+    return counted.repartitionById(blocks, "block").mapInArrow(
+        gather, "set_id long, n_shingles long, columns array<long>, counts array<int>"
     )
 
 
@@ -212,12 +227,11 @@ def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
 def set_links(rows: DataFrame) -> DataFrame:
     """Links (a, b) that join similar rows of shared_columns into their groups."""
     needed = F.expr(f"(n_shingles * {SIMILARITY} + 99) div 100")
-    able = rows.where(F.size("columns") >= needed)
     ordered = F.array_sort(F.arrays_zip("counts", "columns"))
     keys = F.expr("int(size(columns))") - needed.cast("int") + 1
     able = materialize(
         rows.sparkSession,
-        able.select(
+        rows.select(
             "set_id",
             "n_shingles",
             "columns",
@@ -294,6 +308,17 @@ def similar_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     )
 
 
+def keep_one(docs: DataFrame) -> DataFrame:
+    """`docs` with one document of each group of near copies, the one with the smallest doc_id.
+
+    Of rows with the same doc_id one stays.  Rows without a doc_id all stay.
+    """
+    groups = similar_groups(docs)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return docs.join(copies, "doc_id", "left_anti").withColumn("_own", own).dropDuplicates(["doc_id", "_own"]).drop("_own")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return similar_groups(spark.read.parquet(table_path(folder, "documents")))
