@@ -60,7 +60,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     total = int(lengths @ counts)
     if total <= budget:
         return counts.copy()
-    taken = np.floor(counts * (budget / total)).astype(np.int64)
+    # What the knapsack can cover is left to it whole.
+    taken = np.floor(counts * (max(0, budget - KNAPSACK_WORDS) / total)).astype(np.int64)
     gap = budget - int(lengths @ taken)
     for i in np.argsort(-lengths, kind="stable"):
         if gap <= KNAPSACK_WORDS:
