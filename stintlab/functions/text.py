@@ -9,12 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One CSV cell at the line start or after a comma: a double-quoted run (which may hold
-# commas) or anything up to the next comma.  Matching cells left to right keeps the
-# split linear in the line length.
-CSV_CELL = r'(?:^|,)("[^"]*"|[^,]*)'
-# The first cell only.
-CSV_FIRST_CELL = r'^("[^"]*"|[^,]*)'
+# A CSV cell: text without commas and double-quoted runs, which may hold commas, in any order; a
+# quote that is never closed runs to the end.  Each part is taken once, so the split is linear in
+# the line length.
+_CELL = r'((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+# A cell with the comma before it; the line gets one in front of its first cell.
+CSV_CELL = "," + _CELL
+CSV_FIRST_CELL = "^" + _CELL
+NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
 
 def strip_cr(line: Column) -> Column:
@@ -29,7 +31,7 @@ def unquote(s: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """Cells of a logger line: split on commas outside quotes, quotes removed, trailing CR ignored."""
-    return F.transform(F.regexp_extract_all(strip_cr(line), F.lit(CSV_CELL), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), strip_cr(line)), F.lit(CSV_CELL), 1), unquote)
 
 
 def first_cell(line: Column) -> Column:
@@ -37,24 +39,19 @@ def first_cell(line: Column) -> Column:
     return unquote(F.regexp_extract(strip_cr(line), CSV_FIRST_CELL, 1))
 
 
-def channel_name(s: Column) -> Column:
-    """A staging column name: the cell without quotes and spaces."""
-    return F.regexp_replace(s, '[" ]', "")
-
-
 def config_name(path: Column) -> Column:
     """The file name after the last slash, up to its first dot: the car setup's name."""
     return F.substring_index(F.substring_index(path, "/", -1), ".", 1)
 
 
 def to_double(cell: Column) -> Column:
-    """A cell as a number, null when empty or not numeric."""
-    return cell.try_cast("double")
+    """A cell as a number, null when empty or not numeric; type suffixes, NaN and infinity are not numeric."""
+    return F.when(cell.rlike(NUMBER), cell.try_cast("double"))
 
 
 def to_lap(cell: Column) -> Column:
     """A lap cell read as a number and truncated to an integer; null when missing."""
-    return cell.try_cast("double").try_cast("int")
+    return to_double(cell).try_cast("int")
 
 
 def parse_log_date(cell: Column) -> Column:

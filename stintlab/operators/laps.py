@@ -30,8 +30,9 @@ Reducer = str | Callable[[str], Column]
 def reducer_column(channel: str, reducer: Reducer, order: str = "seq") -> Column:
     """The aggregate for one channel.
 
-    A reducer is a name (max, min, first, last, avg) or a function from the channel's
-    column name to an aggregate Column; "first" and "last" follow sample order.
+    A reducer is a name (max, min, first, last, avg), a grouped-aggregate Pandas UDF, or a function
+    from the channel's column name to an aggregate Column of built-in functions; "first"
+    and "last" follow sample order.
     """
     if callable(reducer):
         return reducer(channel)
@@ -77,8 +78,8 @@ def reduce_runs(runs: DataFrame, rules: Mapping[str, Reducer] | None = None) ->
     builtin, pandas_aggs = {}, {}
     for channel in SAMPLE_COLUMNS:
         col = reducer_column(channel, rules[channel])
-        is_pandas = callable(rules[channel]) and _is_pandas_aggregate(col)
-        (pandas_aggs if is_pandas else builtin)[channel] = col
+        # Spark marks every UDF with its kind
+        (pandas_aggs if hasattr(rules[channel], "evalType") else builtin)[channel] = col
     keys = ["race_id", "run"]
     out = runs.groupBy(*keys).agg(*[c.alias(n) for n, c in builtin.items()])
     for name, col in pandas_aggs.items():
@@ -86,11 +87,6 @@ def reduce_runs(runs: DataFrame, rules: Mapping[str, Reducer] | None = None) ->
     return out.select(*keys, *[F.col(c) for c in SAMPLE_COLUMNS])
 
 
-def _is_pandas_aggregate(col: Column) -> bool:
-    text = str(col)
-    return "pandas_udf" in text.lower() or "<lambda>(" in text
-
-
 def reduce_laps(samples: DataFrame, chunk_rows: int, rules: Mapping[str, Reducer] | None = None) -> DataFrame:
     """One row per race and lap run, the final partial lap included, with per-channel reducers."""
     reduced = reduce_runs(segment_lap_runs(samples, chunk_rows), rules)
