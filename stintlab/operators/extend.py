@@ -6,7 +6,7 @@ to one task.  The repeated copies come from ``explode(sequence(...))`` next to t
 and the trim at the end is worked out on the per-lap table, so the multiplied rows are
 produced once, filtered, and never shuffled.  Because the copies multiply rows after the
 last shuffle, the stint rows are first spread over as many partitions as the extended
-output needs (see spread_for_growth); adaptive execution would otherwise size that
+output needs (see output_partitions); adaptive execution would otherwise size that
 shuffle by its small input and leave each task a many-fold larger output.
 """
 
@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintlab.operators import laps as lap_ops
 from stintlab.operators import scan
 from stintlab.schema import SAMPLE_COLUMNS
 from stintlab.session import checkpoint
@@ -27,43 +26,33 @@ OUTPUT_COLUMNS = ["copy_no", "seq", *SAMPLE_COLUMNS]
 # Extended rows one task should produce; a session may override it with this setting.
 ROWS_PER_TASK_CONF = "spark.stintlab.extend.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
-# Most stints whose per-stint figures (one row of about twenty numbers each) are broadcast
-# to the stint rows; past it they are shuffle-joined.
-BROADCAST_STINTS = 500_000
 
 
-def spread_for_growth(rows: DataFrame, by: Sequence[str], horizon_s: Column) -> tuple[DataFrame, int]:
-    """Hash-partition stint rows on (by, seq) into enough partitions for their extended size.
+def output_partitions(rows: DataFrame, by: Sequence[str], horizon_s: Column) -> int:
+    """How many partitions the extended rows of `rows` need.
 
     One small aggregate (a count and the longest time per stint, combined map-side)
     gives an upper bound of the extended rows, sum(rows * ceil(H / max_time)); the
     partition count is that bound over the rows one task should produce, and at least
-    the cluster's default parallelism.  Only two numbers reach the driver: the bound and
-    the number of stints, which is returned so callers can check a broadcast's size.
-    Hashing on seq as well spreads even a single very long stint over every partition.
+    the cluster's default parallelism.  Only the bound reaches the driver.
     """
-    by = list(by)
     spark = rows.sparkSession
     per_stint = rows.groupBy(*by).agg(
         F.count("*").alias("_n"), F.max("time_s").alias("_t"), F.max(horizon_s).alias("_h")
     )
     copies = F.when(F.col("_t") > 0, F.greatest(F.ceil(F.try_divide(F.col("_h"), F.col("_t"))), F.lit(1))).otherwise(1)
-    sizes = per_stint.agg(F.sum(F.col("_n") * copies).alias("bound"), F.count("*").alias("stints")).first()
+    bound = per_stint.agg(F.sum(F.col("_n") * copies)).first()[0]
     per_task = int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
-    parts = max(spark.sparkContext.defaultParallelism, -(-int(sizes["bound"] or 0) // per_task), 1)
-    return rows.repartition(parts, *by, "seq"), int(sizes["stints"])
+    return max(spark.sparkContext.defaultParallelism, -(-int(bound or 0) // per_task), 1)
 
 
-def _join_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str], stints: int, how: str = "inner") -> DataFrame:
-    """Join per-stint figures to the spread stint rows, keeping the rows' partitioning.
+def _with_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+    """Join per-stint figures to the stint rows and spread the result for the copies to come.
 
-    Broadcasting the figures leaves the rows where spread_for_growth put them, so the
-    copies are generated over all its partitions; without the hint, adaptive execution
-    may broadcast the rows instead when they are small.  Too many stints to broadcast
-    fall back to a shuffle join, where adaptive skew splitting handles a very long stint.
+    How the join runs is left to Spark; the partitioning that counts is the one set after
+    it.  Hashing on seq as well spreads even a single very long stint over every partition.
     """
-    side = F.broadcast(figures) if stints <= BROADCAST_STINTS else figures
-    return rows.join(side, list(by), how)
+    return rows.join(figures, list(by)).repartition(parts, *by, "seq")
 
 
 def _lit_or_col(value) -> Column:
@@ -148,7 +137,7 @@ def extend_race(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_
     by = list(by)
     base = samples.withColumns({"_H": _lit_or_col(hours).cast("double") * 3600.0, "_cut": _lit_or_col(cut)})
     base = base.filter(F.col("lap") < F.col("_cut"))
-    base, stints = spread_for_growth(base, by, F.col("_H"))
+    parts = output_partitions(base, by, F.col("_H"))
     # the profile's aggregates and the copies all read these rows
     base = checkpoint(base.dropDuplicates([*by, "seq"]))
     prof = stint_profile(base, F.col("_H") / 3600.0, F.col("_cut"), by)
@@ -164,7 +153,7 @@ def extend_race(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_
     top = p.groupBy(*by).agg(F.max(F.greatest(copy0, later)).alias("_top_lap"))
     prof = prof.join(top, by, "left")
 
-    x = _join_figures(base, prof, by, stints)
+    x = _with_figures(base, prof, by, parts)
     n_copies = F.when(F.col("passthrough"), F.lit(1)).otherwise(F.col("copies"))
     x = x.withColumn("copy_no", F.explode(F.sequence(F.lit(0), n_copies - 1)))
     x = x.filter((F.col("copy_no") == 0) | (F.col("lap") > F.col("first_lap")))
@@ -225,8 +214,8 @@ def extend_race_gapless(samples: DataFrame, hours=3, anchor: str = "second_lap")
     if anchor not in ("second_lap", "first_sample"):
         raise ValueError("anchor must be 'second_lap' or 'first_sample'")
     H = _lit_or_col(hours).cast("double") * 3600.0
-    base, stints = spread_for_growth(samples, ["race_id"], H)
-    base = checkpoint(base.dropDuplicates(["race_id", "seq"]))
+    parts = output_partitions(samples, ["race_id"], H)
+    base = checkpoint(samples.dropDuplicates(["race_id", "seq"]))
     per_lap = base.groupBy("race_id", "lap").agg(
         F.min("seq").alias("_seq0"), F.min_by("fuel", "seq").alias("_fuel0"), F.max("time_s").alias("_t_max")
     )
@@ -251,12 +240,19 @@ def extend_race_gapless(samples: DataFrame, hours=3, anchor: str = "second_lap")
             "_H": H,
         }
     )
-    ok = _join_figures(base, prof.select("race_id", "_A"), ["race_id"], stints).groupBy("race_id").agg(
+    ok = base.join(prof.select("race_id", "_A"), "race_id").groupBy("race_id").agg(
         F.max(F.when(F.col("fuel") >= F.col("_A"), F.col("seq"))).alias("_ok_seq")
     )
     prof = prof.join(ok, "race_id", "left")
 
-    x = _join_figures(base, prof, ["race_id"], stints)
+    # The last lap to finish is that of the latest row before H, which lies in the latest copy
+    # that has a row before H; each row's own latest such copy is worked out without the copies.
+    laps = base.join(prof.filter(~F.col("_pass")), "race_id").filter(F.col("lap") != F.col("first_lap"))
+    latest = _last_copy_before(F.col("time_s"), F.lit(0), F.col("_period"), F.col("_H"), F.col("_copies") - 1)
+    finish = laps.withColumn("_i", latest).filter(F.col("_i").isNotNull()).groupBy("race_id").agg(
+        F.max_by(F.col("lap") + F.col("_i") * F.col("lap_span"), F.struct("_i", "seq")).alias("_F")
+    )
+    x = _with_figures(base, prof.join(finish, "race_id", "left"), ["race_id"], parts)
     floor_fuel = ~F.col("_pass") & (F.col("_ok_seq").isNull() | (F.col("seq") > F.col("_ok_seq")))
     x = x.withColumn("fuel", F.when(floor_fuel, F.col("_A")).otherwise(F.col("fuel")))
     x = x.filter(F.col("_pass") | (F.col("lap") != F.col("first_lap")))
@@ -268,10 +264,6 @@ def extend_race_gapless(samples: DataFrame, hours=3, anchor: str = "second_lap")
             "lap": (F.col("lap") + i * F.col("lap_span")).cast("int"),
         }
     )
-    finish = x.filter(~F.col("_pass") & (F.col("time_s") < F.col("_H"))).groupBy("race_id").agg(
-        F.max_by("lap", F.struct("copy_no", "seq")).alias("_F")
-    )
-    x = _join_figures(x, finish, ["race_id"], stints, "left")
     x = x.filter(F.col("_pass") | (F.col("lap") <= F.col("_F")))
     return x.select("race_id", F.col("copy_no").cast("int"), "seq", *SAMPLE_COLUMNS)
 
@@ -289,11 +281,6 @@ def fuel_and_lap_time(extended: DataFrame, by: Sequence[str] = ("race_id",), fue
     )
 
 
-def reduce_and_extend_laps(samples: DataFrame, hours, chunk_rows: int) -> DataFrame:
-    """extend_laps over the lap table reduce_laps builds from `samples`."""
-    return extend_laps(lap_ops.reduce_laps(samples, chunk_rows), hours, chunk_rows)
-
-
 # Reference SQL (DuckDB dialect) over the stint_samples table: the extension written
 # out by brute force, exploding every copy and trimming with a window over the result.
 

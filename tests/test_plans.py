@@ -3,6 +3,7 @@
 import re
 
 from stintlab.plans import reports, stints
+from stintlab.sources.tables import Tables
 
 from .conftest import data_dir
 
@@ -44,10 +45,11 @@ def test_filters_reach_the_scan(spark):
 def test_extension_output_is_spread_by_its_size(spark):
     from stintlab.operators import extend as X
 
+    samples = Tables(spark, data_dir("sf0.01")).stint_samples
     spark.conf.set(X.ROWS_PER_TASK_CONF, "5000")
     try:
-        for job in (stints.extend_race, stints.extend_race_gapless):
-            df = job(spark, data_dir("sf0.01"), 24)
+        for job in (X.extend_race, X.extend_race_gapless):
+            df = job(samples, 24)
             rows = df.count()
             parts = df.rdd.getNumPartitions()
             # the copies multiply rows after the last shuffle, so the partition count must
