@@ -17,7 +17,7 @@ from stintlab.schema import TYRES
 from stintlab.session import chunk_rows, materialize
 from stintlab.sources.tables import Tables
 
-PANEL_COLUMNS = ["panel", "race_id", "lap", "metric", "value"]
+PANEL_COLUMNS = ["panel", "race_id", "lap", "metric", "value", "text"]
 
 
 def lap_table(samples: DataFrame) -> DataFrame:
@@ -81,15 +81,20 @@ def panels(laps: DataFrame, chunk: int, lap_km: float = rep.DEFAULT_LAP_KM) -> D
 
 
 def refresh(spark: SparkSession, samples: DataFrame, selection: DataFrame, meta: DataFrame) -> DataFrame:
-    """Scope once, build and write the per-lap table once, derive every panel and the metadata panel."""
+    """Scope once, build and write the per-lap table once, derive every panel and the metadata panel.
+
+    The metadata panel has one row per race and fact (setup, track, vehicle, driver, date, time) in `text`.
+    """
     laps = materialize(spark, lap_table(rep.scope(samples, selection)), "dashboard-laps")
     data = panels(laps, chunk_rows(spark))
     info = rep.comparison_metadata(rep.scope(meta, selection))
-    info_long = info.select(
+    facts = [c for c in info.columns if c != "race_id"]
+    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("string").alias("text")) for c in facts]))
+    info_long = info.select("race_id", texts.alias("fact")).select(
         F.lit("comparison_metadata").alias("panel"), "race_id", F.lit(None).cast("int").alias("lap"),
-        F.lit("config_name").alias("metric"), F.lit(None).cast("double").alias("value"),
+        "fact.metric", F.lit(None).cast("double").alias("value"), "fact.text",
     )
-    return data.unionByName(info_long)
+    return data.withColumn("text", F.lit(None).cast("string")).unionByName(info_long)
 
 
 def comparison_dashboard(spark: SparkSession, folder: str) -> DataFrame:

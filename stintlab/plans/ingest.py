@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlab.operators import ingest as I
-from stintlab.session import chunk_rows, materialize, remove_work_dirs
+from stintlab.schema import RACE_META
+from stintlab.session import chunk_rows, materialize, new_work_dir, remove_work_dirs
 from stintlab.sources.logs import read_log_files
+from stintlab.sources.store import TableStore
 from stintlab.sources.tables import Tables
 
 
@@ -65,12 +67,6 @@ class LogBatch:
     def samples(self) -> DataFrame:
         return I.clean_samples(self.tagged())
 
-    def race_meta(self) -> DataFrame:
-        """One metadata row per accepted request: the file's header values under the request's race id."""
-        header = I.session_header(self.layout)
-        accepted = self.valid_requests().select("request_id", "race_id", "file_path")
-        return accepted.join(header, "file_path", "left").drop("file_path")
-
 
 def extract_session_header(spark: SparkSession, folder: str) -> DataFrame:
     return I.session_header(LogBatch.from_tables(spark, folder).layout)
@@ -92,8 +88,28 @@ def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     return LogBatch.from_tables(spark, folder).request_problems()
 
 
-def ingest_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return LogBatch.from_tables(spark, folder).samples()
+def stage_logs(batch: LogBatch, store: TableStore) -> None:
+    """Ingest a batch into `store` in one commit.
+
+    Appends the cleaned samples (staged_samples), one race_meta row per accepted request, and the
+    requests and files that were rejected, with their reasons.  The batch's work tables are removed.
+    """
+    tx = store.begin()
+    valid = materialize(batch.spark, batch.valid_requests(), "valid-requests", batch.work_dirs)
+    tx.append("staged_samples", I.clean_samples(I.tag_requests(batch.parsed(), valid)))
+    meta = valid.select("race_id", "file_path").join(I.session_header(batch.layout), "file_path", "left")
+    tx.append("race_meta", meta.withColumn("loaded_at", F.current_timestamp()).select(*RACE_META.names))
+    tx.append("rejected_requests", batch.request_problems())
+    tx.append("rejected_files", I.validate_logs(batch.layout))
+    tx.commit()
+    batch.release()
+
+
+def ingest_logs(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Ingest every valid request into `store` (a new one by default) and return the staged samples."""
+    store = store or TableStore(spark, new_work_dir(spark, "ingest"))
+    stage_logs(LogBatch.from_tables(spark, folder), store)
+    return store.read("staged_samples")
 
 
 def ingest_log_files(spark: SparkSession, log_dir: str, requests: DataFrame) -> DataFrame:
@@ -108,7 +124,3 @@ def ingest_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     batch = LogBatch.from_tables(spark, folder)
     valid = batch.valid_requests()
     return I.drop_report(I.tag_requests(batch.parsed(), valid), valid)
-
-
-def accepted_race_meta(spark: SparkSession, folder: str) -> DataFrame:
-    return LogBatch.from_tables(spark, folder).race_meta().withColumn("loaded_at", F.current_timestamp())

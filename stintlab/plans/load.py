@@ -76,15 +76,27 @@ def load_races(spark: SparkSession, lines: DataFrame, requests: DataFrame, store
     """Load every valid request not loaded before; returns the extended rows appended by this run.
 
     Each request's samples are extended with the request's own hours and cut.  The rows
-    appended to race_samples carry a stored seq of copy_no * 2^32 + seq.
+    appended to race_samples carry a stored seq of copy_no * 2^32 + seq.  Requests and files
+    that cannot be loaded are recorded once, also when nothing else is loaded.  The load
+    commits only onto the version whose loaded requests it has read: of two loads that overlap, the
+    later one to finish raises CommitConflict and can simply run again.
     """
     create_store_tables(store)
     load_id = uuid.uuid4().hex
     batch = LogBatch(spark, lines, requests)
-    done = store.read("loaded_requests").select("request_id")
+    tx = store.begin()
+    done = store.read("loaded_requests", tx.base).select("request_id")
     made = batch.work_dirs
     valid = materialize(spark, batch.valid_requests().join(done, "request_id", "left_anti"), "valid-requests", made)
+    known = store.read("rejected_requests", tx.base).select("request_id")
+    problems = batch.request_problems().join(known, "request_id", "left_anti")
+    known = store.read("rejected_files", tx.base).select("file_path")
+    bad = I.validate_logs(batch.layout).join(known, "file_path", "left_anti")
+    for name, rejects in (("rejected_requests", problems), ("rejected_files", bad)):
+        if not rejects.isEmpty():
+            tx.append(name, rejects.withColumn("load_id", F.lit(load_id)))
     if valid.isEmpty():
+        tx.commit()
         batch.release()
         schema = T.StructType([T.StructField("request_id", T.LongType())] + list(EXTENDED_SAMPLES.fields))
         return spark.createDataFrame([], schema)
@@ -94,31 +106,28 @@ def load_races(spark: SparkSession, lines: DataFrame, requests: DataFrame, store
     extended = X.extend_race(staged, F.col("hours"), F.col("cut"), by=("request_id", "race_id"))
 
     loaded_at = F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp")
-    with store.transaction() as tx:
-        rows = extended.select(
-            "race_id",
-            (F.col("copy_no").cast("long") * SEQ_STRIDE + F.col("seq")).alias("seq"),
-            *SAMPLE_COLUMNS,
-            loaded_at.alias("loaded_at"),
-            "request_id",
-            "copy_no",
-            F.col("seq").alias("input_seq"),
-        )
-        folder = tx.append("race_samples", rows)
-        appended = spark.read.parquet(folder).select(
-            "request_id", "race_id", "copy_no", F.col("input_seq").alias("seq"), *SAMPLE_COLUMNS
-        )
-        counts = appended.groupBy("request_id").agg(F.count("*").alias("samples"))
-        header = I.session_header(batch.layout)
-        meta = valid.select("request_id", "race_id", "file_path").join(header, "file_path", "left")
-        tx.append("race_meta", meta.drop("request_id").withColumn("loaded_at", loaded_at).select(*RACE_META.names))
-        log = valid.select("request_id", "race_id").join(counts, "request_id", "left")
-        log = log.withColumn("samples", F.coalesce("samples", F.lit(0).cast("long")))
-        tx.append("loaded_requests", log.withColumns({"load_id": F.lit(load_id), "loaded_at": loaded_at}))
-        tx.append("rejected_requests", batch.request_problems().withColumn("load_id", F.lit(load_id)))
-        bad = I.validate_logs(batch.layout)
-        tx.append("rejected_files", bad.withColumn("load_id", F.lit(load_id)))
-        tx.overwrite("last_upload", valid.select("race_id").distinct())
+    rows = extended.select(
+        "race_id",
+        (F.col("copy_no").cast("long") * SEQ_STRIDE + F.col("seq")).alias("seq"),
+        *SAMPLE_COLUMNS,
+        loaded_at.alias("loaded_at"),
+        "request_id",
+        "copy_no",
+        F.col("seq").alias("input_seq"),
+    )
+    folder = tx.append("race_samples", rows)
+    appended = spark.read.parquet(folder).select(
+        "request_id", "race_id", "copy_no", F.col("input_seq").alias("seq"), *SAMPLE_COLUMNS
+    )
+    counts = appended.groupBy("request_id").agg(F.count("*").alias("samples"))
+    header = I.session_header(batch.layout)
+    meta = valid.select("request_id", "race_id", "file_path").join(header, "file_path", "left")
+    tx.append("race_meta", meta.drop("request_id").withColumn("loaded_at", loaded_at).select(*RACE_META.names))
+    log = valid.select("request_id", "race_id").join(counts, "request_id", "left")
+    log = log.withColumn("samples", F.coalesce("samples", F.lit(0).cast("long")))
+    tx.append("loaded_requests", log.withColumns({"load_id": F.lit(load_id), "loaded_at": loaded_at}))
+    tx.overwrite("last_upload", valid.select("race_id").distinct())
+    tx.commit()
     # everything read from the work folders is now written to the store
     batch.release()
     return appended

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,14 +120,15 @@ def update_race_totals(store: TableStore, samples: DataFrame) -> bool:
     """
     store.create_if_absent("race_totals_state", TOTALS_STATE)
     mark = store.property("race_totals_state", HIGH_WATER)
-    new_rows = samples if mark is None else samples.filter(F.col("loaded_at") > F.lit(mark).cast("timestamp"))
-    top = new_rows.agg(F.max("loaded_at")).first()[0]
+    # The mark is kept in microseconds since 1970, which no time zone changes.
+    new_rows = samples if mark is None else samples.filter(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+    top = new_rows.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
     if top is None:
         return False
     merged = merge_totals(store.read("race_totals_state"), totals_delta(new_rows))
     with store.transaction() as tx:
         tx.overwrite("race_totals_state", merged)
-        tx.set_property("race_totals_state", HIGH_WATER, top.isoformat(sep=" "))
+        tx.set_property("race_totals_state", HIGH_WATER, top)
     return True
 
 
@@ -151,20 +154,27 @@ def incremental_race_totals(spark: SparkSession, folder: str, store: TableStore
 
 
 def store_derived_tables(spark: SparkSession, folder: str, store: TableStore | None = None, csv_dir: str | None = None) -> DataFrame:
-    """Append each stint's laps, lap times and pit events as store tables, and the lap tables as headerless CSV."""
+    """Append each stint's laps, lap times and pit events as store tables, and the lap tables as headerless CSV.
+
+    Stints whose laps are stored already are left out, so a rerun appends nothing twice.  Each run
+    writes its CSV files to a folder of its own below `csv_dir`.
+    """
     store = store or TableStore(spark, new_work_dir(spark, "derived"))
-    csv_dir = csv_dir or f"{store.root}/csv"
+    csv_dir = f"{csv_dir or f'{store.root}/csv'}/run-{uuid.uuid4().hex[:12]}"
     n = chunk_rows(spark)
     stints = Tables(spark, folder).stint_samples
+    tx = store.begin()
+    if "laps" in tx.tables:
+        stints = stints.join(store.read("laps", tx.base).select("race_id").distinct(), "race_id", "left_anti")
     laps = L.reduce_laps(stints, n)
-    with store.transaction() as tx:
-        laps_folder = tx.append("laps", laps)
-        stored_laps = spark.read.parquet(laps_folder)
-        tx.append("lap_times", L.lap_times(stored_laps, n))
-        tx.append("fuel_pits", P.fuel_pit_edges(stints, n))
-        tx.append("tyre_pits", P.tyre_pit_edges(stints, n, "fl"))
+    laps_folder = tx.append("laps", laps)
+    stored_laps = spark.read.parquet(laps_folder)
+    times_folder = tx.append("lap_times", L.lap_times(stored_laps, n))
+    tx.append("fuel_pits", P.fuel_pit_edges(stints, n))
+    tx.append("tyre_pits", P.tyre_pit_edges(stints, n, "fl"))
+    tx.commit()
     stored_laps.write.option("header", False).csv(f"{csv_dir}/laps")
-    store.read("lap_times").write.option("header", False).csv(f"{csv_dir}/lap_times")
+    spark.read.parquet(times_folder).write.option("header", False).csv(f"{csv_dir}/lap_times")
     counts = None
     for name in ("laps", "lap_times", "fuel_pits", "tyre_pits"):
         c = store.read(name).groupBy("race_id").agg(F.count("*").alias("rows")).select(
@@ -191,6 +201,6 @@ def metadata_json_export(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or new_work_dir(spark, "metadata-json")
     docs = exports.metadata_documents(Tables(spark, folder).race_meta)
     exports.write_metadata_documents(docs, out_dir)
-    written = spark.read.text(out_dir, wholetext=True).select(F.col("value").alias("json"))
+    written = spark.read.text(out_dir, wholetext=True).select(F.regexp_replace("value", r"\n\z", "").alias("json"))
     parsed = F.from_json(F.col("json"), exports.META_JSON_SCHEMA, {"multiLine": "true"})
     return written.select(parsed.getField("UUID").alias("race_id"), "json")

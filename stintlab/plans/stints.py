@@ -9,7 +9,8 @@ from stintlab.operators import extend as X
 from stintlab.operators import laps as L
 from stintlab.operators import pits as P
 from stintlab.schema import OFFERED_HOURS
-from stintlab.session import chunk_rows
+from stintlab.session import chunk_rows, new_work_dir
+from stintlab.sources.store import TableStore
 from stintlab.sources.tables import Tables
 
 
@@ -17,8 +18,18 @@ def stint_profile(spark: SparkSession, folder: str, hours: int = 3, cut: int = 7
     return X.stint_profile(Tables(spark, folder).stint_samples, hours, cut)
 
 
-def extend_race(spark: SparkSession, folder: str, hours: int = 3, cut: int = 70) -> DataFrame:
-    return X.extend_race(Tables(spark, folder).stint_samples, hours, cut)
+def _stored(spark: SparkSession, store: TableStore | None, name: str, rows: DataFrame) -> DataFrame:
+    """Replace table `name` of `store` (a new one by default) by `rows` and return it as stored."""
+    store = store or TableStore(spark, new_work_dir(spark, name))
+    store.overwrite(name, rows)
+    return store.read(name)
+
+
+def extend_race(
+    spark: SparkSession, folder: str, hours: int = 3, cut: int = 70, store: TableStore | None = None
+) -> DataFrame:
+    """Extend every staged stint to `hours` and store the result as the extended_samples table."""
+    return _stored(spark, store, "extended_samples", X.extend_race(Tables(spark, folder).stint_samples, hours, cut))
 
 
 def extend_laps(spark: SparkSession, folder: str, hours: int = 3) -> DataFrame:
@@ -78,13 +89,16 @@ def lap_times(spark: SparkSession, folder: str) -> DataFrame:
     return L.lap_times(L.reduce_laps(Tables(spark, folder).stint_samples, n), n)
 
 
-def fuel_pit_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return P.fuel_pit_edges(Tables(spark, folder).race_samples, chunk_rows(spark))
+def fuel_pit_edges(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """The fuel pit stops of all stored races, stored as the fuel_pits table."""
+    return _stored(spark, store, "fuel_pits", P.fuel_pit_edges(Tables(spark, folder).race_samples, chunk_rows(spark)))
 
 
 def refuel_edges(spark: SparkSession, folder: str) -> DataFrame:
     return P.refuel_edges(Tables(spark, folder).race_samples, chunk_rows(spark))
 
 
-def tyre_pit_edges(spark: SparkSession, folder: str, wheel: str = "fl") -> DataFrame:
-    return P.tyre_pit_edges(Tables(spark, folder).race_samples, chunk_rows(spark), wheel)
+def tyre_pit_edges(spark: SparkSession, folder: str, wheel: str = "fl", store: TableStore | None = None) -> DataFrame:
+    """The tyre changes of all stored races, stored as the tyre_pits table."""
+    edges = P.tyre_pit_edges(Tables(spark, folder).race_samples, chunk_rows(spark), wheel)
+    return _stored(spark, store, "tyre_pits", edges)

@@ -97,7 +97,10 @@ def shortest_number_text(values: pd.Series) -> pd.Series:
 
 
 def metadata_documents(meta: DataFrame) -> DataFrame:
-    """One indented JSON document per distinct metadata row, every scalar a string, nulls as JSON null."""
+    """One indented JSON document per distinct metadata row, every scalar a string, nulls as JSON null.
+
+    Returns race_id, doc (a hash of the whole row) and json.
+    """
     distinct = meta.distinct()
     doc = F.struct(
         F.col("race_id").alias("UUID"),
@@ -111,13 +114,13 @@ def metadata_documents(meta: DataFrame) -> DataFrame:
         shortest_number_text(F.col("duration_s")).alias("duration-seconds"),
         F.col("config_name").alias("config-name"),
     )
-    return distinct.select("race_id", F.to_json(doc, {"pretty": "true", "ignoreNullFields": "false"}).alias("json"))
+    row = F.sha2(F.to_json(F.struct(*meta.columns)), 256)
+    return distinct.select("race_id", row.alias("doc"), F.to_json(doc, {"pretty": "true", "ignoreNullFields": "false"}).alias("json"))
 
 
 def write_metadata_documents(docs: DataFrame, path: str) -> None:
-    """Write each document as its own file, one folder per document, keyed by a hash of its text."""
-    keyed = docs.withColumn("doc", F.sha2(F.col("json"), 256))
-    keyed.repartition("doc").select("doc", "json").write.partitionBy("doc").text(path)
+    """Write each document as its own file, one folder per metadata row."""
+    docs.repartition("doc").select("doc", "json").write.partitionBy("doc").text(path)
 
 
 def read_metadata_documents(spark: SparkSession, path: str) -> DataFrame:

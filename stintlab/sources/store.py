@@ -1,8 +1,9 @@
 """A folder of Parquet tables whose changes commit atomically, across tables.
 
 Each change writes new Parquet folders that no reader sees yet; one commit then creates
-the next numbered manifest, which lists every table's folders.  The manifest is created
-with overwrite off, so two writers never both commit the same version, and a run that
+the next numbered manifest, which lists every table's folders.  The manifest is written
+under a name that no reader looks for and then renamed with overwrite off, so it appears whole
+or not at all, two writers never both commit the same version, and a run that
 stops before its commit leaves only unlisted folders that every reader ignores.  Readers
 pin the manifest version they started with, so a replaced table's old files keep
 serving them until the switch.  Tables may also adopt existing Parquet folders without
@@ -13,9 +14,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,6 +32,7 @@ class _FS:
         jvm = spark._jvm
         self._jvm = jvm
         self._conf = spark._jsc.hadoopConfiguration()
+        self._new_array = spark.sparkContext._gateway.new_array
         self.root = root.rstrip("/")
         self._fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self._conf)
 
@@ -38,15 +40,21 @@ class _FS:
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{rel}")
 
     def create_new(self, rel: str, text: str) -> bool:
-        p = self.path(rel)
-        if self._fs.exists(p):
-            return False
-        try:
-            out = self._fs.create(p, False)
-        except Exception:
-            return False
+        """Write a new file in one step; False if it is there already."""
+        folder, name = rel.rsplit("/", 1)
+        written = self.path(f"{folder}/.{name}.{uuid.uuid4().hex}")
+        out = self._fs.create(written, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.path(rel).toUri(), self._conf)
+        rename = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        try:
+            files.rename(written, self.path(rel), self._new_array(rename, 0))
+        except Py4JJavaError as error:
+            self._fs.delete(written, False)
+            if "FileAlreadyExistsException" in str(error.java_exception.getClass()):
+                return False
+            raise
         return True
 
     def read(self, rel: str) -> str:
@@ -120,9 +128,9 @@ class TableStore:
             with self.transaction() as tx:
                 tx.create(name, schema)
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, name: str, df: DataFrame) -> None:
         with self.transaction() as tx:
-            tx.append(name, df, partition_by)
+            tx.append(name, df)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         with self.transaction() as tx:
@@ -150,23 +158,16 @@ class Transaction:
         self.tables[name] = {"schema": json.loads(schema.json()), "folders": list(folders or []), "properties": {}}
         self.changed = True
 
-    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, name: str, df: DataFrame) -> str:
         folder = self._new_folder(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
+        df.write.mode("errorifexists").parquet(folder)
         if name not in self.tables:
             self.create(name, df.schema)
         return folder
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write `df` as a new folder of the table, listed once the transaction commits; returns the folder.
-
-        With `partition_by`, the folder is split into one subfolder per value of those
-        columns, so reads filtering on them skip the other subfolders.
-        """
-        folder = self._write(name, df, partition_by)
+    def append(self, name: str, df: DataFrame) -> str:
+        """Write `df` as a new folder of the table, listed once the transaction commits; returns the folder."""
+        folder = self._write(name, df)
         self.tables[name]["folders"].append(folder)
         self.changed = True
         return folder

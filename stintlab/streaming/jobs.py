@@ -120,58 +120,63 @@ def stream_race_finder(spark: SparkSession, folder: str, hours: int = 3, store:
 # -- log ingest ----------------------------------------------------------------
 
 
-# Landed log lines are stored in this many folders by a hash of their file path, so a
-# trigger reads only the folders holding files that pending requests name.
+# Landed log lines carry a bucket by a hash of their file path, and are stored sorted by it, so a
+# trigger skips the row groups without files that it needs.
 LINE_BUCKETS = 64
+LAST_BATCH = "last_batch"
 
 
 def _line_bucket(path: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(path), F.lit(LINE_BUCKETS)).cast("int")
 
 
-def ingest_ready(store: TableStore) -> None:
-    """Ingest every pending request whose file has arrived; requests for files not seen yet keep waiting.
+def _land(store: TableStore, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch once: its number commits with its rows, and a replay of it is skipped."""
+    if store.exists(name) and batch_id <= store.property(name, LAST_BATCH, -1):
+        return
+    with store.transaction() as tx:
+        tx.append(name, rows)
+        tx.set_property(name, LAST_BATCH, batch_id)
+
 
-    A file counts as arrived with its lines: the logger's exporter delivers each file
-    whole, so all lines of a file land in the same micro-batch.  Only the line buckets of
-    pending requests' files are read; the bucket numbers (at most LINE_BUCKETS) are the
-    only values that reach the driver.
+def ingest_files(store: TableStore, files: DataFrame) -> None:
+    """Ingest the requests for `files` (file_path) from all their lines landed so far.
+
+    Results of an earlier ingest of the same requests are replaced, so a file may arrive in parts and
+    in any order, and a repeated call changes nothing.  Requests whose file has not arrived wait.
+    Only bucket numbers (at most LINE_BUCKETS) reach the driver.
     """
     if not (store.exists("stream_lines") and store.exists("stream_requests")):
         return
-    requests = store.read("stream_requests")
-    if store.exists("ingested_requests"):
-        requests = requests.join(store.read("ingested_requests").select("request_id"), "request_id", "left_anti")
+    requests = store.read("stream_requests").join(files, "file_path", "left_semi")
     buckets = [r[0] for r in requests.select(_line_bucket(F.col("file_path"))).distinct().collect()]
     if not buckets:
         return
     lines = store.read("stream_lines").filter(F.col("_bucket").isin(buckets)).drop("_bucket")
-    files = lines.select("file_path").distinct()
-    ready = requests.join(files, "file_path", "left_semi")
-    if ready.isEmpty():
+    lines = lines.join(requests.select("file_path"), "file_path", "left_semi")
+    requests = requests.join(lines.select("file_path"), "file_path", "left_semi")
+    if requests.isEmpty():
         return
-    batch = LogBatch(store.spark, lines.join(ready.select("file_path").distinct(), "file_path", "left_semi"), ready)
-    problems = batch.request_problems()
-    valid = batch.valid_requests()
-    samples = I.clean_samples(I.tag_requests(batch.parsed(), valid))
-    with store.transaction() as tx:
-        tx.append("staged_samples", samples)
-        tx.append("rejected_requests", problems)
-        tx.append("ingested_requests", ready.select("request_id"))
+    batch = LogBatch(store.spark, lines, requests)
+    samples = I.clean_samples(I.tag_requests(batch.parsed(), batch.valid_requests()))
+    upsert_by_key(store, "staged_samples", samples, ["request_id"], replaced=requests)
+    upsert_by_key(store, "rejected_requests", batch.request_problems(), ["request_id"], replaced=requests)
+    upsert_by_key(store, "rejected_files", I.validate_logs(batch.layout), ["file_path"], replaced=requests)
     batch.release()
 
 
 def run_log_ingest(lines_stream: DataFrame, requests_stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
-    """Append staged samples per request as soon as both the request and its file have arrived."""
+    """Keep the staged samples of every request current as its file's lines and the request itself arrive."""
     store.create_if_absent("staged_samples", STAGED_SAMPLES)
 
-    def on_lines(df: DataFrame, _id: int) -> None:
-        store.append("stream_lines", df.withColumn("_bucket", _line_bucket(F.col("file_path"))), ["_bucket"])
-        ingest_ready(store)
+    def on_lines(df: DataFrame, batch_id: int) -> None:
+        landed = df.withColumn("_bucket", _line_bucket(F.col("file_path"))).sortWithinPartitions("_bucket")
+        _land(store, "stream_lines", landed, batch_id)
+        ingest_files(store, df.select("file_path").distinct())
 
-    def on_requests(df: DataFrame, _id: int) -> None:
-        store.append("stream_requests", df)
-        ingest_ready(store)
+    def on_requests(df: DataFrame, batch_id: int) -> None:
+        _land(store, "stream_requests", df, batch_id)
+        ingest_files(store, df.select("file_path").distinct())
 
     _run(lines_stream, f"{checkpoint}/lines", on_lines, mode="append")
     _run(requests_stream, f"{checkpoint}/requests", on_requests, mode="append")

@@ -33,9 +33,18 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def upsert_by_key(store: TableStore, name: str, changes: DataFrame, keys: Sequence[str], buckets: int | None = None) -> None:
+def upsert_by_key(
+    store: TableStore,
+    name: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    buckets: int | None = None,
+    replaced: DataFrame | None = None,
+) -> None:
     """Replace the rows of `name` whose keys appear in `changes` by the changed rows, and add new keys.
 
+    `replaced` may name the keys to replace instead, so that keys without changed rows lose theirs.
+
     Rows are hashed by key into buckets, one folder each; only the buckets a batch touches
     are rewritten and swapped in one commit, so an upsert costs the touched buckets, not
     the whole table.  The bucket count is chosen when the table is first written (the
@@ -50,8 +59,9 @@ def upsert_by_key(store: TableStore, name: str, changes: DataFrame, keys: Sequen
     buckets = int(stored)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
     changes = changes.withColumn("_bucket", bucket).persist()
+    replaced = changes.select(*keys) if replaced is None else replaced.select(*keys)
     try:
-        touched = sorted(r[0] for r in changes.select("_bucket").distinct().collect())
+        touched = sorted(r[0] for r in replaced.select(bucket).distinct().collect())
         if not touched:
             return
         store.create_if_absent(name, changes.drop("_bucket").schema)
@@ -60,7 +70,7 @@ def upsert_by_key(store: TableStore, name: str, changes: DataFrame, keys: Sequen
         old_folders = [current[str(b)] for b in touched if str(b) in current]
         if old_folders:
             old = store.spark.read.schema(data.schema).parquet(*old_folders)
-            kept = old.join(data.select(*keys), keys, "left_anti")
+            kept = old.join(replaced, keys, "left_anti")
             data = kept.unionByName(data)
         with store.transaction() as tx:
             target = tx._new_folder(name)
