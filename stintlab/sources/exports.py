@@ -125,4 +125,4 @@ def write_metadata_documents(docs: DataFrame, path: str) -> None:
 
 def read_metadata_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read the documents back with the fixed schema (multi-line JSON, one document per file)."""
-    return spark.read.schema(META_JSON_SCHEMA).option("multiLine", "true").json(path)
+    return spark.read.schema(META_JSON_SCHEMA).option("multiLine", "true").json(path).select(*[F.col(f"`{c}`") for c in META_JSON_SCHEMA.names])
