@@ -12,6 +12,7 @@ from stintlab.operators import extend as X
 from stintlab.operators import pits as P
 from stintlab.operators import ranges as R
 from stintlab.operators import reports as rep
+from stintlab.schema import OFFERED_HOURS
 from stintlab.session import chunk_rows
 from stintlab.sources.tables import Tables, table_path
 
@@ -25,6 +26,15 @@ def setup_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return A.setup_comparison(R.lap_ranges(t.race_samples), t.race_meta)
 
 
+def setup_fuel_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per setup and offered race length, the refuelling stops and fuel that its practice stints project."""
+    t = Tables(spark, folder)
+    repeatable = X.stint_profile(t.stint_samples).filter(~F.col("passthrough")).select("race_id")
+    every = t.stint_samples.withColumn("hours", F.explode(F.array(*[F.lit(h) for h in OFFERED_HOURS])))
+    extended = X.extend_race(every, F.col("hours"), 70, by=("race_id", "hours")).join(repeatable, "race_id", "left_semi")
+    return A.setup_fuel_forecast(extended, t.race_meta)
+
+
 def driver_best_laps(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return A.driver_best_laps(_all_clean_laps(spark, t), t.race_meta)
