@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHUNK_CONF = "spark.stintlab.scan.chunkRows"
 DEFAULT_CHUNK_ROWS = 1 << 20
+# Work tables of this process that lazy results may still read.
+_kept: list[str] = []
 
 
 def build_session(master: str | None = None, app: str = "stintlab", **conf) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
+    Checkpoint files go when nothing refers to them any more.
+
     Adaptive execution re-plans joins and partition counts from real shuffle sizes and
     splits skewed join partitions; the session time zone is UTC because stored times are.
     Streaming state (per race and lap, kept without a watermark so late tails still fold
@@ -31,6 +36,7 @@ def build_session(master: str | None = None, app: str = "stintlab", **conf) -> S
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -84,15 +90,30 @@ def materialize(spark: SparkSession, df, label: str, made: list[str] | None = No
 
     Cuts the lineage where a result feeds several later steps, so it is computed once and
     survives the loss of any executor.  The folder is added to `made`, when given, so
-    the job that asked for it can remove it with remove_work_dirs once it is done.
+    the job that asked for it can remove it with remove_work_dirs once it is done; others
+    stay for the lazy results that read them, until a passing_work_tables block ends.
     """
     path = new_work_dir(spark, label)
     df.write.parquet(path)
-    if made is not None:
-        made.append(path)
+    (_kept if made is None else made).append(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def passing_work_tables(spark: SparkSession):
+    """Remove the work tables written inside the block when it ends.
+
+    For callers who save or collect a job's result inside the block.
+    """
+    before = len(_kept)
+    try:
+        yield
+    finally:
+        made = _kept[before:]
+        del _kept[before:]
+        remove_work_dirs(spark, made)
+
+
 def remove_work_dirs(spark: SparkSession, paths: list[str]) -> None:
     """Delete work folders this run created with materialize; callers pass only those."""
     jvm = spark._jvm
