@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintlab.llm import mixing, packing, quality_model, quality_rules, shingle_join
 from stintlab.llm.tokens import tokenizer_file
-from stintlab.session import new_work_dir
+from stintlab.session import new_work_dir, passing_work_tables
 from stintlab.sources.tables import table_path
 
 
@@ -53,6 +53,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(table_path(folder, "documents"))
     work = new_work_dir(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{work}/{name}")
+        with passing_work_tables(spark):
+            stage(spark, docs, folder).write.parquet(f"{work}/{name}")
         docs = spark.read.parquet(f"{work}/{name}")
     return docs
