@@ -161,7 +161,7 @@ def mix(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = WEIGHTS,
     return (
         whole.unionByName(cut)
         .alias("t")
-        .join(F.broadcast(sources).alias("s"), F.col("t.source").eqNullSafe(F.col("s.source")))
+        .join(sources.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source")))
         .select("doc_id", "t.source", "size", "source_size", "target", taken)
     )
 
