@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
 from array import array
@@ -10,8 +11,6 @@ from collections.abc import Callable
 
 import numpy as np
 
-# White space that touches white space or an end of the text: there a space need not start a token.
-_LOOSE_SPACE = re.compile(r"\s\s|^\s|\s$")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -33,7 +32,7 @@ class Encoder:
     words that come again are taken over.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 550_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -78,10 +77,17 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each whole text, without added special tokens; none for a null or empty text."""
-        split = [_words(text) for text in texts]
-        self._learn(set().union(*split))
-        ids = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(ids, words)), self.dtype) for words in split]
+        # Nothing here forms cycles, and the collector would walk through all words again and again.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            split = [_words(text) for text in texts]
+            self._learn(set().union(*split))
+            ids = self._known.__getitem__
+            return [np.frombuffer(b"".join(map(ids, words)), self.dtype) for words in split]
+        finally:
+            if collecting:
+                gc.enable()
 
 
 def _words(text: str | None) -> list[str | tuple[str]]:
@@ -91,7 +97,9 @@ def _words(text: str | None) -> list[str | tuple[str]]:
     """
     if not text:
         return []
-    words = re.split(r"(?<=\S) (?=\S)", text) if _LOOSE_SPACE.search(text) else text.split(" ")
+    # White space beside white space or at an end need not start a token; most texts have none.
+    plain = text.replace("\n", " ") == " ".join(text.split())
+    words = text.split(" ") if plain else re.split(r"(?<=\S) (?=\S)", text)
     words[0] = (words[0],)
     return words
 
