@@ -7,7 +7,8 @@ smoothed over neighbouring paths in page order, fused by multiplication and held
 threshold taken from their spread on the page.  The paths above it mark the content; the
 element around them is the article, and all its blocks are its text, short headings and
 paragraphs included.  Elements that never hold article text (menus, forms, adverts, comments and
-the like, by tag, class, id or role) are left out from the start.
+the like, by tag, class, id or role) are left out from the start, unless the article stands in them:
+some pages are one form, and others name their frame after a side bar.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _INLINE = {
 }
 _NEVER_TEXT = {
     *("head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video"),
-    *("nav", "menu", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog"),
+    *("nav", "menu", "header", "footer", "aside", "button", "select", "textarea", "dialog"),
 }
 #: Words in class, id or role that mark an element as something else than article text.
 _OTHER_PARTS = re.compile(
@@ -39,7 +40,13 @@ _OTHER_PARTS = re.compile(
     r"|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Such a word after one of these tells what a page has or lacks, not what the element is: has-sidebar, no-comments.
+_STATES = re.compile(r"(?<![^\W_])(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
 _ARTICLE = {"article", "main"}
+#: Elements that their class, id and role never mark as something else.
+_FRAMES = {"html", "body", *_ARTICLE}
+#: What an open head can hold; anything else ends it.
+_IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: A start tag closes an open element of its row's kind, as far as the nearest of the given containers.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -54,11 +61,17 @@ _PUNCTUATION = re.compile(r"[^\w\s]")
 
 
 class PageReader(HTMLParser):
-    """Collects text blocks as (elements around the block, text); elements are (number, tag)."""
+    """Collects text blocks as (elements around the block, text); elements are (number, tag).
+
+    `named` and `forms` are the numbers of the elements that look like other parts of the page by
+    their names, and of the forms.  Their blocks are collected too.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple[tuple[int, str], ...], str]] = []
+        self.named: set[int] = set()
+        self.forms: set[int] = set()
         self._open: list[tuple[int, str, bool]] = []
         self._text: list[str] = []
         self._seen = 0
@@ -77,7 +90,17 @@ class PageReader(HTMLParser):
             if self._open[k][1] in within:
                 return
 
+    def _end_head(self) -> None:
+        if self._open and self._open[-1][1] == "head":
+            self._text.clear()
+            self._open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self._end_block()
+            self._close({"head"}, set())
+        elif tag not in _IN_HEAD:
+            self._end_head()
         if tag == "br":
             self._text.append(" ")
         if tag not in _INLINE:
@@ -87,12 +110,18 @@ class PageReader(HTMLParser):
                 self._close(*_CLOSES[tag])
         if tag in _EMPTY:
             return
-        other = tag in _NEVER_TEXT or any(
-            value and key in ("class", "id", "role") and _OTHER_PARTS.search(value) for key, value in attrs
+        named = tag not in _FRAMES and any(
+            value and key in ("class", "id", "role") and _OTHER_PARTS.search(value) and _OTHER_PARTS.search(_STATES.sub("", value))
+            for key, value in attrs
         )
+        other = tag in _NEVER_TEXT or (named and tag in _INLINE)
         if other and tag in _INLINE:
             self._end_block()
         self._seen += 1
+        if named:
+            self.named.add(self._seen)
+        if tag == "form":
+            self.forms.add(self._seen)
         self._open.append((self._seen, tag, other or bool(self._open and self._open[-1][2])))
 
     def handle_endtag(self, tag: str) -> None:
@@ -106,6 +135,8 @@ class PageReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         self._text.append(data)
 
     def close(self) -> None:
@@ -113,6 +144,42 @@ class PageReader(HTMLParser):
         self._end_block()
 
 
+def article_blocks(reader: PageReader) -> list[tuple[tuple[tuple[int, str], ...], str]]:
+    """The blocks outside the forms and the elements named as other parts of the page.
+
+    A named element stays if it holds the page's main element, or most of its running text together with all its
+    articles (a top heading where the page has none).  A form stays if it holds a main element, an article or
+    most of the running text.
+    """
+    blocks = reader.blocks
+    for numbers, is_form in ((reader.named, False), (reader.forms, True)):
+        if not numbers:
+            continue
+        # Squared, so that one paragraph outweighs many labels.
+        weights = [len(text) ** 2 for _, text in blocks]
+        total = sum(weights)
+        articles = {element for elements, _ in blocks for element in elements if element[1] == "article"}
+        held: dict[int, tuple[list[int], set[tuple[int, str]]]] = {}
+        for (elements, _), weight in zip(blocks, weights):
+            for k, (number, _) in enumerate(elements):
+                if number in numbers:
+                    sums, marks = held.setdefault(number, ([0], set()))
+                    sums[0] += weight
+                    marks.update(element for element in elements[k + 1 :] if element[1] in {*_ARTICLE, "h1"})
+        left_out = set()
+        for number, (sums, marks) in held.items():
+            tags = {tag for _, tag in marks}
+            most = 2 * sums[0] > total
+            if is_form:
+                stays = most or "article" in tags
+            else:
+                stays = most and (articles <= marks if articles else "h1" in tags)
+            if not stays and "main" not in tags:
+                left_out.add(number)
+        blocks = [block for block in blocks if not any(number in left_out for number, _ in block[0])]
+    return blocks
+
+
 def content_paths(blocks: list[tuple[tuple[tuple[int, str], ...], str]]) -> set[tuple[str, ...]]:
     """The tag paths whose fused ratio of text and punctuation to blocks is above the page's threshold."""
     paths: dict[tuple[str, ...], list[int]] = {}
@@ -138,7 +205,7 @@ def main_text(html: str | None) -> str:
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
-    blocks = reader.blocks
+    blocks = article_blocks(reader)
     if not blocks:
         return ""
     content = content_paths(blocks)

@@ -38,6 +38,36 @@ def test_odd_pages(html, text):
     assert main_text(html).startswith(text) if html and "broken" in html else main_text(html) == text
 
 
+TEXT = "<h1>Title</h1><p>First, a long paragraph, with text.</p><p>And a second one, also long.</p>"
+LINES = "Title\nFirst, a long paragraph, with text.\nAnd a second one, also long."
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<html class='no-widget'><body class='home has-sidebar'><div>{TEXT}</div><div class='sidebar'>Other, things.</div>",
+        f"<body><article class='post no-comments'>{TEXT}</article><div class='comments'><article>Nice, post.</article></div>",
+        f"<main id='search'>{TEXT}</main>",
+        f"<div class='page with-sidebar'>{TEXT}</div>",
+        f"<div class='sidebar left'><article>{TEXT}</article><div class='sidebar'>Other, things.</div></div>",
+        f"<div class='header'><h1>Site</h1></div><div class='page sidebar-left'>{TEXT}</div>",
+        f"<div class='menu'><a href=/>Home</a></div><div class='banner page'><main>{TEXT}</main></div>",
+        f"<html><head><title>t</title><meta charset=utf-8><body><div>{TEXT}</div></body></html>",
+        f"<html><head><title>t</title><noscript><p>Scripts, please.</p></noscript><div>{TEXT}</div></html>",
+        f"<body><a href=#c>Skip</a><form id=aspnetForm><div class=menu>Menu</div><div>{TEXT}</div></form>",
+        f"<body><form><article>{TEXT}</article></form>{'<p>Other, text.</p>' * 30}",
+    ],
+)
+def test_article_in_elements_that_look_like_other_parts(html):
+    assert main_text(html) == LINES
+
+
+def test_forms_beside_the_text_are_left_out():
+    fields = "".join(f"<p><label>Field {n}:</label><input></p>" for n in range(20))
+    assert main_text(f"<div>{TEXT}<form>{fields}</form></div>") == LINES
+    assert main_text("<div class='cookie-notice'><p>We, too, use cookies.</p></div>") == ""
+
+
 def test_extract_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>é!</p>", "y")], "page_id long, url string, html string, text string")
     got = page_text.extract(pages)
