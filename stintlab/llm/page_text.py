@@ -6,7 +6,8 @@ running text has long blocks with punctuation, menus and labels do not.  Both ra
 smoothed over neighbouring paths in page order, fused by multiplication and held against a
 threshold taken from their spread on the page.  The paths above it mark the content; the
 element around them is the article, and all its blocks are its text, short headings and
-paragraphs included.  Elements that never hold article text (menus, forms, adverts, comments and
+paragraphs included.  Where no article or main element marks it, titles, leads and lists often stand
+beside that element, and belong to the text as far as the page's menus.  Elements that never hold article text (menus, forms, adverts, comments and
 the like, by tag, class, id or role) are left out from the start, unless the article stands in them:
 some pages are one form, and others name their frame after a side bar.
 """
@@ -58,10 +59,14 @@ _CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 _PUNCTUATION = re.compile(r"[^\w\s]")
+_HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
+
+#: The elements around a text block, each a number and a tag; its text; the length of the link text in it.
+Block = tuple[tuple[tuple[int, str], ...], str, int]
 
 
 class PageReader(HTMLParser):
-    """Collects text blocks as (elements around the block, text); elements are (number, tag).
+    """Collects the text blocks of a page.
 
     `named` and `forms` are the numbers of the elements that look like other parts of the page by
     their names, and of the forms.  Their blocks are collected too.
@@ -69,18 +74,21 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[tuple[int, str], ...], str]] = []
+        self.blocks: list[Block] = []
         self.named: set[int] = set()
         self.forms: set[int] = set()
         self._open: list[tuple[int, str, bool]] = []
         self._text: list[str] = []
+        self._links: set[int] = set()
+        self._linked = 0
         self._seen = 0
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._text).split())
+        text, linked = " ".join("".join(self._text).split()), self._linked
         self._text.clear()
+        self._linked = 0
         if text and not (self._open and self._open[-1][2]):
-            self.blocks.append((tuple((n, tag) for n, tag, _ in self._open if tag not in _INLINE), text))
+            self.blocks.append((tuple((n, tag) for n, tag, _ in self._open if tag not in _INLINE), text, linked))
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         for k in range(len(self._open) - 1, -1, -1):
@@ -122,6 +130,8 @@ class PageReader(HTMLParser):
             self.named.add(self._seen)
         if tag == "form":
             self.forms.add(self._seen)
+        if tag == "a" and any(key == "href" for key, _ in attrs):
+            self._links.add(self._seen)
         self._open.append((self._seen, tag, other or bool(self._open and self._open[-1][2])))
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,6 +147,8 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not data.isspace():
             self._end_head()
+            if self._links and any(number in self._links for number, _, _ in self._open):
+                self._linked += len(data.strip())
         self._text.append(data)
 
     def close(self) -> None:
@@ -144,7 +156,7 @@ class PageReader(HTMLParser):
         self._end_block()
 
 
-def article_blocks(reader: PageReader) -> list[tuple[tuple[tuple[int, str], ...], str]]:
+def article_blocks(reader: PageReader) -> list[Block]:
     """The blocks outside the forms and the elements named as other parts of the page.
 
     A named element stays if it holds the page's main element, or most of its running text together with all its
@@ -156,11 +168,11 @@ def article_blocks(reader: PageReader) -> list[tuple[tuple[tuple[int, str], ...]
         if not numbers:
             continue
         # Squared, so that one paragraph outweighs many labels.
-        weights = [len(text) ** 2 for _, text in blocks]
+        weights = [len(text) ** 2 for _, text, _ in blocks]
         total = sum(weights)
-        articles = {element for elements, _ in blocks for element in elements if element[1] == "article"}
+        articles = {element for elements, _, _ in blocks for element in elements if element[1] == "article"}
         held: dict[int, tuple[list[int], set[tuple[int, str]]]] = {}
-        for (elements, _), weight in zip(blocks, weights):
+        for (elements, _, _), weight in zip(blocks, weights):
             for k, (number, _) in enumerate(elements):
                 if number in numbers:
                     sums, marks = held.setdefault(number, ([0], set()))
@@ -180,10 +192,10 @@ def article_blocks(reader: PageReader) -> list[tuple[tuple[tuple[int, str], ...]
     return blocks
 
 
-def content_paths(blocks: list[tuple[tuple[tuple[int, str], ...], str]]) -> set[tuple[str, ...]]:
+def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     """The tag paths whose fused ratio of text and punctuation to blocks is above the page's threshold."""
     paths: dict[tuple[str, ...], list[int]] = {}
-    for elements, text in blocks:
+    for elements, text, _ in blocks:
         sums = paths.setdefault(tuple(tag for _, tag in elements), [0, 0, 0])
         sums[0] += len(text)
         sums[1] += len(_PUNCTUATION.findall(text))
@@ -209,12 +221,52 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     content = content_paths(blocks)
-    chosen = [elements for elements, _ in blocks if tuple(tag for _, tag in elements) in content]
+    chosen = [elements for elements, _, _ in blocks if tuple(tag for _, tag in elements) in content]
     marked = [elements for elements in chosen if any(tag in _ARTICLE for _, tag in elements)]
     around = _common(marked or chosen)
     article = next((k for k, (_, tag) in enumerate(around) if tag in _ARTICLE), None)
     around = around if article is None else around[: article + 1]
-    return "\n".join(text for elements, text in blocks if elements[: len(around)] == around)
+    if not marked:
+        return "\n".join(blocks[k][1] for k in _with_beside(blocks, around))
+    return "\n".join(text for elements, text, _ in blocks if elements[: len(around)] == around)
+
+
+def _rank(block: Block) -> int:
+    return min((_HEADINGS.get(tag, 7) for _, tag in block[0]), default=7)
+
+
+def _is_menu(part: list[Block]) -> bool:
+    """Whether `part` is mostly links; a single heading may link to its own page."""
+    if len(part) == 1 and _rank(part[0]) < 7:
+        return False
+    return 2 * sum(linked for _, _, linked in part) > sum(len(text) for _, text, _ in part)
+
+
+def _with_beside(blocks: list[Block], around: tuple[tuple[int, str], ...]) -> list[int]:
+    """The places of the blocks in `around` and of those beside it that belong to the same text.
+
+    From `around` outwards, each element adds its other parts.  From the first one with a menu on, parts are
+    added only up to a title: a heading before the text that outranks all headings in it.  Menus are left out.
+    """
+    levels: dict[int, list[int]] = {}
+    for k, (elements, _, _) in enumerate(blocks):
+        differs = (n for n, (a, b) in enumerate(zip(elements, around)) if a != b)
+        levels.setdefault(next(differs, min(len(elements), len(around))), []).append(k)
+    taken, waiting, menus = levels.pop(len(around)), [], False
+    first, top = taken[0], min(_rank(blocks[k]) for k in taken)
+    for level in sorted(levels, reverse=True):
+        parts: dict[object, list[int]] = {}
+        for k in levels[level]:
+            parts.setdefault(blocks[k][0][level : level + 1] or k, []).append(k)
+        texts = [part for part in parts.values() if not _is_menu([blocks[k] for k in part])]
+        menus = menus or len(texts) < len(parts)
+        added = [k for part in texts for k in part]
+        waiting += added
+        if not menus or any(k < first and _rank(blocks[k]) < top for k in added):
+            taken += waiting
+            first, top = min([first, *waiting]), min([top, *(_rank(blocks[k]) for k in waiting)])
+            waiting = []
+    return sorted(taken)
 
 
 def _common(paths: list[tuple[tuple[int, str], ...]]) -> tuple[tuple[int, str], ...]:

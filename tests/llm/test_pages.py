@@ -68,6 +68,24 @@ def test_forms_beside_the_text_are_left_out():
     assert main_text("<div class='cookie-notice'><p>We, too, use cookies.</p></div>") == ""
 
 
+BODY = "<div class=body><p>First, a long paragraph, with text.</p><p>And a second one, also long.</p></div>"
+MENU = "<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul>"
+
+
+@pytest.mark.parametrize(
+    "html, before, after",
+    [
+        (f"<div id=content><h1>Title</h1>{BODY}<ul><li>short</li></ul></div>", ["Title"], ["short"]),
+        (f"<div>{MENU}</div><div id=content><h1><a href=/1>Title</a></h1><div>A lead</div>{BODY}</div>", ["Title", "A lead"], []),
+        (f"<div><h1>Title</h1><div>By <a href=/j>Joe Smith</a></div>{BODY}</div>", ["Title"], []),
+        (f"<div><h1>Title</h1><div><div><a href=/j>Joe</a></div><p>A lead</p>{BODY}</div></div>", ["Title", "A lead"], []),
+        (f"<div>{MENU}<div><h1>Title</h1>{BODY}</div><div>Imprint</div></div><div>Contact</div>", ["Title"], []),
+    ],
+)
+def test_titles_and_lists_beside_the_text(html, before, after):
+    assert main_text(html).split("\n") == [*before, *LINES.split("\n")[1:], *after]
+
+
 def test_extract_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>é!</p>", "y")], "page_id long, url string, html string, text string")
     got = page_text.extract(pages)
