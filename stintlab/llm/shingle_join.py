@@ -51,8 +51,8 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0].view(np.int64))
 
 
-def shingle_rows(docs: DataFrame, words: int = 5) -> DataFrame:
-    """Name and size of each document's shingle set: doc_id, n_shingles, set_id (null without words).
+def shingle_rows(docs: DataFrame, words: int = 5, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Name and size of each document's shingle set: the `keys` (long), n_shingles, set_id (null without words).
 
     The first row of each batch also lists the shingles that are common in that batch.
     """
@@ -70,7 +70,7 @@ def shingle_rows(docs: DataFrame, words: int = 5) -> DataFrame:
                 common[0], shares[0] = columns[often].view(np.int64), counts[often].astype(np.int64)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    **{key: batch[key] for key in keys},
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
                     "set_id": pa.array(names, pa.int64()),
                     "common": pa.array(common, pa.list_(pa.int64())),
@@ -78,8 +78,8 @@ def shingle_rows(docs: DataFrame, words: int = 5) -> DataFrame:
                 }
             )
 
-    schema = "doc_id long, n_shingles long, set_id long, common array<long>, shares array<long>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = "n_shingles long, set_id long, common array<long>, shares array<long>"
+    return docs.select(*keys, "text").mapInArrow(run, ", ".join([*(f"{key} long" for key in keys), schema]))
 
 
 #: Cells dealt out in few rows: for each block, the rows (sets) with their sizes, and the cells of each in turn.
@@ -270,16 +270,10 @@ def set_links(rows: DataFrame) -> DataFrame:
     )
 
 
-def similar_groups(docs: DataFrame, words: int = 5) -> DataFrame:
-    """Group the documents of `docs` (doc_id, text) that links of similar shingle sets join.
-
-    Returns one row per row of `docs`: doc_id, n_shingles and component_id, the smallest
-    doc_id in its group.  Equal sets are linked, so repeated rows share a group.  A null text
-    or one without words has no shingles and is alone.  A null doc_id takes part in links but
-    names no group.  Sets and shingles are compared by 64-bit hashes.
-    """
+def linked_sets(docs: DataFrame, words: int = 5, keys: tuple[str, ...] = ("doc_id",)) -> tuple[DataFrame, DataFrame]:
+    """The shingle_rows of `docs`, and the component of each set (node) that is similar to others."""
     spark = docs.sparkSession
-    rows = materialize(spark, shingle_rows(docs, words), "shingle-sets")
+    rows = materialize(spark, shingle_rows(docs, words, keys), "shingle-sets")
     total = rows.agg(F.count("*"), F.sum("n_shingles")).first()
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total[1] or 0) // BLOCK_CELLS)
     common = (
@@ -293,7 +287,18 @@ def similar_groups(docs: DataFrame, words: int = 5) -> DataFrame:
         .view(np.uint64)
     )
     links = set_links(shared_columns(column_blocks(docs, np.sort(common), blocks, words), blocks))
-    joined = components(links)
+    return rows, components(links)
+
+
+def similar_groups(docs: DataFrame, words: int = 5) -> DataFrame:
+    """Group the documents of `docs` (doc_id, text) that links of similar shingle sets join.
+
+    Returns one row per row of `docs`: doc_id, n_shingles and component_id, the smallest
+    doc_id in its group.  Equal sets are linked, so repeated rows share a group.  A null text
+    or one without words has no shingles and is alone.  A null doc_id takes part in links but
+    names no group.  Sets and shingles are compared by 64-bit hashes.
+    """
+    rows, joined = linked_sets(docs, words)
     sets = (
         rows.where("set_id is not null")
         .groupBy("set_id")
@@ -311,12 +316,21 @@ def similar_groups(docs: DataFrame, words: int = 5) -> DataFrame:
 def keep_one(docs: DataFrame) -> DataFrame:
     """`docs` with one document of each group of near copies, the one with the smallest doc_id.
 
-    Of rows with the same doc_id one stays.  Rows without a doc_id all stay.
+    Every row is a document of its own, also if its doc_id is null or repeated.  One with a doc_id
+    goes before one without.  Rows without words all stay.
     """
-    groups = similar_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_own", own).dropDuplicates(["doc_id", "_own"]).drop("_own")
+    numbered = materialize(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows, joined = linked_sets(numbered, keys=("doc_id", "_row"))
+    # By set first, so that no join meets all copies of one text.
+    sets = (
+        rows.where("set_id is not null")
+        .groupBy("set_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+        .join(joined, F.col("set_id") == F.col("node"), "left")
+    )
+    kept = sets.groupBy(F.coalesce("component", "set_id")).agg(F.min("first").alias("first")).select("first._row")
+    kept = kept.union(rows.where("set_id is null").select("_row"))
+    return numbered.join(kept, "_row", "left_semi").drop("_row")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

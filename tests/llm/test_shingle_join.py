@@ -59,10 +59,20 @@ def test_odd_rows(spark):
     assert {g[2] for g in got if g[0] >= 6} == {6}
     kept = shingle_join.keep_one(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 6]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [1, 2, 3, 4, 6]
     assert shingle_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_one_copy_stays_where_ids_repeat_or_are_missing(spark):
+    rng = random.Random(2)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, d), (None, d + " end"), (None, "x y z"), (None, "x y z"), (4, None), (4, None)]
+    kept = shingle_join.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, a), (2, b), (3, c), (3, d), (None, "x y z"), (4, None), (4, None)], key=str
+    )
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (95, 90)]
     got = components(spark.createDataFrame(chain, "a long, b long"))
