@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -34,18 +35,26 @@ from stintlab.sources.tables import table_path
 
 _SLICE = 256
 _FAN_IN = 16
+# Words that a task remembers twice over (see WordMemory), a few hundred bytes each.
+MOST_WORDS = 300_000
+_RUN = 64
+_AFTER_ANY = re.compile(r"[ \n]\S(?:.*\S)?", re.DOTALL)
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 )
 
 
-class AlignedWord(NamedTuple):
-    """A word's ids under both tokenizers, cut into groups, and its linked pairs."""
+class Alignment(NamedTuple):
+    """Aligned words: per word the ids of both tokenizers and where its links end, then all links and groups.
 
-    n_a: int
-    n_b: int
-    groups: str
-    links: tuple[int, ...]
+    `groups` holds the words' groups as text, each group closed by a semicolon.
+    """
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    link_end: np.ndarray
+    links: np.ndarray
+    groups: list[str]
 
 
 class Aligner:
@@ -55,7 +64,7 @@ class Aligner:
     integer, a * `width` + b.
     """
 
-    def __init__(self, bpe_path: str, piece_path: str, most_words: int = 250_000):
+    def __init__(self, bpe_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -65,11 +74,14 @@ class Aligner:
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_file=piece_path)
         as_byte = _byte_letters()
-        size = self._a.get_vocab_size()
+        size, self.width = self._a.get_vocab_size(), self._b.get_piece_size()
         self._a_bytes = [_letters_to_bytes(self._a.id_to_token(i) or "", as_byte) for i in range(size)]
-        self.width = self._b.get_piece_size()
         self._b_bytes = [self._piece_bytes(i) for i in range(self.width)]
-        self._memory = WordMemory(self._align, most_words)
+        self._a_sizes = np.fromiter(map(len, self._a_bytes), np.int64, size)
+        self._b_sizes = np.fromiter(map(len, self._b_bytes), np.int64, self.width)
+        # An id as text with the mark behind it: within and at the end of a group, for A and then for B.
+        self._texts = [f"{i}{mark}" for n, marks in ((size, ",|"), (self.width, ",;")) for mark in marks for i in range(n)]
+        self._text_sizes = np.fromiter(map(len, self._texts), np.int64, len(self._texts))
 
     def _piece_bytes(self, piece_id: int) -> bytes:
         piece = self._b.id_to_piece(piece_id)
@@ -77,49 +89,58 @@ class Aligner:
             return bytes([int(piece[3:-1], 16)])
         return piece.replace("▁", " ").encode()
 
-    def words(self, texts: list[str | None]) -> tuple[list[list[Word]], dict[Word, AlignedWord]]:
-        """The words of each text and what is known of them; no words for a text that cannot be aligned.
-
-        Those are null and empty texts, and texts whose bytes one of the tokenizers does not keep.
-        """
-        split = [cut_words(text, space_first=True) if text else [] for text in texts]
-        known = self._memory.values(split)
-        changed = {word for word in set(chain.from_iterable(split)) if known[word] is None}
-        if changed:
-            split = [words if changed.isdisjoint(words) else [] for words in split]
-        return split, known
-
-    def _align(self, words: list[Word]) -> Iterator[AlignedWord | None]:
+    def align(self, words: list[Word]) -> tuple[list[str], Alignment]:
+        """The alignment of `words`, and the texts of those in it: all that both tokenizers keep byte by byte."""
         texts = list(map(spelled, words))
-        a = self._a.encode_batch_fast(texts, add_special_tokens=False)
-        own = [text[:1] == " " for text in texts]
-        b = self._b.encode([text[has:] for text, has in zip(texts, own)], num_threads=1)
-        for text, encoded, pieces, has in zip(texts, a, b, own):
-            # without a space of the word's own, the first piece is the one that the library wrote
-            yield self._align_word(text.encode(), encoded.ids, pieces if has else pieces[1:])
-
-    def _align_word(self, text: bytes, a: list[int], b: list[int]) -> AlignedWord | None:
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            return None
-        groups, links = [], []
-        i = j = from_i = from_j = 0
-        end_a, end_b = len(a_bytes[0]), len(b_bytes[0])
-        while True:
-            if end_a == end_b:
-                links.append(a[i] * self.width + b[j])
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                if i == len(a):
-                    return AlignedWord(len(a), len(b), ";".join(groups), tuple(links))
-                from_i, from_j = i, j
-                end_a, end_b = end_a + len(a_bytes[i]), end_b + len(b_bytes[j])
-            elif end_a < end_b:
-                i += 1
-                end_a += len(a_bytes[i])
-            else:
-                j += 1
-                end_b += len(b_bytes[j])
+        # Words that start anew after any other word are encoded many at a time.
+        free = [_AFTER_ANY.fullmatch(text) is not None for text in texts]
+        joined = list(compress(texts, free))
+        runs = [joined[at : at + _RUN] for at in range(0, len(joined), _RUN)]
+        kept, a, b = self._encode(runs + [[text] for text, is_free in zip(texts, free) if not is_free])
+        return kept, self._link(kept, np.array(a, np.int64), np.array(b, np.int64))
+
+    def _encode(self, runs: list[list[str]]) -> tuple[list[str], list[int], list[int]]:
+        """Encode each run as one text; a run whose bytes change is halved until the words at fault stand alone."""
+        wholes = ["".join(run) for run in runs]
+        encoded = self._a.encode_batch_fast(wholes, add_special_tokens=False)
+        own = [whole[:1] == " " for whole in wholes]
+        pieces = self._b.encode([whole[has:] for whole, has in zip(wholes, own)], num_threads=1)
+        kept, a, b = [], [], []
+        for run, whole, a_ids, b_ids, has in zip(runs, wholes, encoded, pieces, own):
+            # without a space of the run's own, the first piece is the one that the library wrote
+            found = run, a_ids.ids, b_ids if has else b_ids[1:]
+            if not self._same_bytes(whole.encode(), found[1], found[2]):
+                half = len(run) // 2
+                found = self._encode([run[:half], run[half:]]) if half else ([], [], [])
+            for total, part in zip((kept, a, b), found):
+                total += part
+        return kept, a, b
+
+    def _same_bytes(self, whole: bytes, a: list[int], b: list[int]) -> bool:
+        return b"".join(map(self._a_bytes.__getitem__, a)) == whole == b"".join(map(self._b_bytes.__getitem__, b))
+
+    def _link(self, texts: list[str], a_ids: np.ndarray, b_ids: np.ndarray) -> Alignment:
+        """Link the ids of all words at once, as if the words were one text."""
+        a_ends, b_ends = self._a_sizes[a_ids].cumsum(), self._b_sizes[b_ids].cumsum()
+        text_ends = np.fromiter((len(text.encode()) for text in texts), np.int64, len(texts)).cumsum()
+        a_stops, b_stops = (np.searchsorted(ends, text_ends, "right") for ends in (a_ends, b_ends))
+        beside = np.searchsorted(b_ends, a_ends)
+        linked = b_ends[beside] == a_ends if len(a_ends) else np.zeros(0, bool)
+        closes = np.zeros(len(b_ids), bool)
+        closes[beside[linked]] = True
+        # Each group's A ids come before its B ids; a group's number is how many links lie before it.
+        codes = np.concatenate([a_ids + linked * len(self._a_bytes), b_ids + closes * self.width + 2 * len(self._a_bytes)])
+        group = np.concatenate([2 * (linked.cumsum() - linked), 2 * (closes.cumsum() - closes) + 1])
+        codes = codes[np.argsort(group, kind="stable")]
+        text = "".join(map(self._texts.__getitem__, codes.tolist()))
+        ends = np.concatenate([[0], self._text_sizes[codes].cumsum()])[a_stops + b_stops].tolist()
+        return Alignment(
+            np.diff(a_stops, prepend=0),
+            np.diff(b_stops, prepend=0),
+            np.concatenate([[0], linked.cumsum()])[a_stops],
+            a_ids[linked] * self.width + b_ids[beside[linked]],
+            [text[start:end] for start, end in zip([0, *ends], ends)],
+        )
 
 
 def _byte_letters() -> dict[str, int]:
@@ -140,6 +161,18 @@ def aligner(bpe_path: str, piece_path: str) -> Aligner:
     return Aligner(bpe_path, piece_path)
 
 
+def _split(texts: list[str | None], memory: WordMemory) -> tuple[list[list[Word]], dict]:
+    """The words of each text and their values in `memory`; no words for a text that cannot be aligned.
+
+    Those are null and empty texts, and texts with a word whose value is None.
+    """
+    split = [cut_words(text, space_first=True) if text else [] for text in texts]
+    known = memory.values(split)
+    if memory.empty:
+        split = [words if memory.empty.isdisjoint(words) else [] for words in split]
+    return split, known
+
+
 class LinkCounts:
     """How often each pair of ids is linked in the corpus, by the pair's perfect hash."""
 
@@ -150,11 +183,14 @@ class LinkCounts:
         self._best = counts == highest[numbers.keys % width]
 
     def look_up(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each link's count, and whether no other id is linked with its second id more often."""
+        """Each link's count, and whether no other id is linked with its second id more often.
+
+        Pairs that were never counted have neither; only texts that cannot be aligned hold some.
+        """
         at = self._numbers.number(links)
-        if (at < 0).any():
-            raise KeyError("a pair of ids that was not counted; did the documents change?")
-        return self._counts[at], self._best[at]
+        if not len(self._counts):
+            return np.zeros(len(at), np.int64), at >= 0
+        return np.where(at < 0, 0, self._counts[at]), (at >= 0) & self._best[at]
 
 
 def count_links(docs: DataFrame, bpe_path: str, piece_path: str) -> LinkCounts:
@@ -162,13 +198,21 @@ def count_links(docs: DataFrame, bpe_path: str, piece_path: str) -> LinkCounts:
     spark = docs.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = aligner(bpe_path, piece_path)
+        align = aligner(bpe_path, piece_path).align
+
+        def links_of(words: list[Word]) -> Iterator[list[int] | None]:
+            texts, found = align(words)
+            links, ends = found.links.tolist(), found.link_end.tolist()
+            each = dict(zip(texts, (links[start:end] for start, end in zip([0, *ends], ends))))
+            return map(each.get, map(spelled, words))
+
+        memory = WordMemory(links_of, MOST_WORDS)
         total: Counter[int] = Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
-                split, known = align.words(batch.column(0).slice(at, _SLICE).to_pylist())
+                split, known = _split(batch.column(0).slice(at, _SLICE).to_pylist(), memory)
                 for word, times in Counter(chain.from_iterable(split)).items():
-                    for pair in known[word].links:
+                    for pair in known[word]:
                         total[pair] += times
         yield pa.record_batch([pa.array(total, pa.int64()), pa.array(total.values(), pa.int64())], ["pair", "links"])
 
@@ -210,13 +254,25 @@ def align(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(count_links(docs, bpe_path, piece_path))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = aligner(bpe_path, piece_path)
+        align, counts = aligner(bpe_path, piece_path).align, shared.value
+
+        def totals_of(words: list[Word]) -> Iterator[tuple | None]:
+            texts, found = align(words)
+            if not texts:
+                return map({}.get, words)
+            count, best = counts.look_up(found.links)
+            starts = np.concatenate([[0], found.link_end[:-1]])
+            n_best, count_sum = np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(count, starts)
+            figures = (found.n_a, found.n_b, found.link_end - starts, n_best, count_sum)
+            each = dict(zip(texts, zip(*[column.tolist() for column in figures], found.groups)))
+            return map(each.get, map(spelled, words))
+
+        memory = WordMemory(totals_of, MOST_WORDS)
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
                 some = batch.slice(at, _SLICE)
-                split, known = align.words(some.column(1).to_pylist())
-                sums = _word_sums(set(chain.from_iterable(split)), known, shared.value)
-                rows = [_totals([sums[word] for word in words]) for words in split]
+                split, known = _split(some.column(1).to_pylist(), memory)
+                rows = [_totals(list(map(known.__getitem__, words))) for words in split]
                 columns = [pa.array(c, pa.int64()) for c in list(zip(*rows))[:-1]]
                 yield pa.record_batch([some.column(0), *columns, pa.array([r[-1] for r in rows])], names)
 
@@ -224,26 +280,13 @@ def align(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(look_up, ALIGNED)
 
 
-def _word_sums(words: set[Word], known: dict[Word, AlignedWord], counts: LinkCounts) -> dict[Word, tuple]:
-    """Per word: ids of both tokenizers, links, links that are the best of their second id, summed counts, groups."""
-    listed = [(word, known[word]) for word in words]
-    if not listed:
-        return {}
-    sizes = np.array([len(found.links) for _, found in listed])
-    count, best = counts.look_up(np.fromiter(chain.from_iterable(f.links for _, f in listed), np.int64, sizes.sum()))
-    starts = np.cumsum(sizes) - sizes
-    total, bests = np.add.reduceat(count, starts).tolist(), np.add.reduceat(best.astype(np.int64), starts).tolist()
-    return {
-        word: (f.n_a, f.n_b, len(f.links), b, t, f.groups) for (word, f), b, t in zip(listed, bests, total)
-    }
-
-
 def _totals(words: list[tuple]) -> tuple:
+    """A document's figures from those of its words."""
     if not words:
         return 0, 0, 0, 0, 0, 0, ""
     n_a, n_b, links, best, counts, groups = zip(*words)
     n_links = sum(links)  # two tokens that end together end one group
-    return sum(n_a), sum(n_b), n_links, n_links, sum(best), sum(counts), ";".join(groups)
+    return sum(n_a), sum(n_b), n_links, n_links, sum(best), sum(counts), "".join(groups)[:-1]
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,8 @@ class WordMemory:
     `values_of` gets all new words of a batch at a time.  At most two generations of `most`
     words are kept: when the younger one is full it becomes the older one, from which only
     words that come again are taken over.  Words of over LONG characters, such as whole
-    texts of languages without spaces, are forgotten after their batch.
+    texts of languages without spaces, are forgotten after their batch.  `empty` holds the
+    known words whose value is None.
     """
 
     LONG = 48
@@ -61,15 +62,18 @@ class WordMemory:
         self._known: dict = {}
         self._older: dict = {}
         self._passing: list[Word] = []
+        self.empty: set[Word] = set()
 
     def values(self, texts: Sequence[list[Word]]) -> dict:
         """A mapping that holds the value of every word in `texts` until the next call."""
         words = set(chain.from_iterable(texts))
         for word in self._passing:
             self._known.pop(word, None)
+        self.empty.difference_update(self._passing)
         new = words.difference(self._known)
         if len(self._known) + len(new) > self._most:
             self._known, self._older, new = {}, self._known, words
+            self.empty.intersection_update(self._older)
         known, older = self._known, self._older
         if older:
             known.update((w, older[w]) for w in new.intersection(older))
@@ -77,4 +81,5 @@ class WordMemory:
         listed = list(new)
         self._passing = [w for w in listed if len(w[0] if isinstance(w, tuple) else w) > self.LONG]
         known.update(zip(listed, self._values_of(listed), strict=True))
+        self.empty.update(word for word in listed if known[word] is None)
         return known
