@@ -42,6 +42,27 @@ def reupload_groups(samples: DataFrame) -> DataFrame:
     return identical_groups(prints, "race_id", "samples")
 
 
+def surplus_races(groups: DataFrame, meta: DataFrame) -> DataFrame:
+    """Races of reupload_groups that another race of their group replaces: race_id and kept_id.
+
+    Each group keeps its smallest race_id that has metadata, or its smallest if none has.
+    """
+    known = meta.select("race_id", F.lit(0).alias("_unknown")).distinct()
+    rows = groups.join(known, "race_id", "left").withColumn("_unknown", F.coalesce("_unknown", F.lit(1)))
+    kept = rows.groupBy("group_id").agg(F.min(F.struct("_unknown", "race_id")).getField("race_id").alias("kept_id"))
+    return groups.join(kept, "group_id").where("race_id <> kept_id").select("race_id", "kept_id")
+
+
+def redirected(selection: DataFrame, surplus: DataFrame) -> DataFrame:
+    """`selection` (race_id) with surplus races replaced by the races kept for them, each named once.
+
+    Ids that have nothing to do with a replaced one stay as they are, repeated ones included.
+    """
+    named = selection.join(surplus, "race_id").select(F.col("kept_id").alias("race_id")).distinct()
+    gone = surplus.select("race_id").unionByName(named)
+    return selection.join(gone, "race_id", "left_anti").select("race_id").unionByName(named)
+
+
 def duplicate_log_files(lines: DataFrame) -> DataFrame:
     """Raw log files whose lines, in line order, are identical to another file's (a trailing CR counts)."""
     prints = lines.groupBy("file_path").agg(*content_fingerprint([F.col("line_no"), F.col("line")]))

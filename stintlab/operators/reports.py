@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintlab.operators.ranges import clean_laps
-from stintlab.schema import OFFERED_HOURS, TYRES, WHEELS
+from stintlab.schema import OFFERED_HOURS, RACE_META, TYRES, WHEELS
 
 META_TEN = [
     "race_id", "track", "vehicle_class", "vehicle_name", "driver",
@@ -123,6 +123,14 @@ def comparison_metadata(meta: DataFrame) -> DataFrame:
     )
 
 
+def current_races(meta: DataFrame) -> DataFrame:
+    """One row per race_id of `meta`: the latest loaded_at, ties broken by the greatest remaining columns."""
+    cols = RACE_META.names
+    rank = F.struct(F.col("loaded_at"), *[F.col(c) for c in cols if c != "loaded_at"])
+    best = meta.groupBy("race_id").agg(F.max(F.struct(rank.alias("_k"), F.struct(*cols).alias("_row"))).alias("_b"))
+    return best.select(*[F.col("_b._row").getField(c).alias(c) for c in cols])
+
+
 def race_lengths(samples: DataFrame) -> DataFrame:
     """Per race, T = max time_s (combined map-side)."""
     return samples.groupBy("race_id").agg(F.max("time_s").alias("total_time_s"))

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stintlab.operators import audit as aud
 from stintlab.operators import laps as L
 from stintlab.operators import pits as P
 from stintlab.operators import reports as rep
+from stintlab.operators.reports import current_races
 from stintlab.plans.load import seeded_store
-from stintlab.schema import RACE_META, RACE_SAMPLES, SAMPLE_COLUMNS
-from stintlab.session import chunk_rows, new_work_dir
+from stintlab.schema import RACE_IDS, RACE_META, RACE_SAMPLES, SAMPLE_COLUMNS
+from stintlab.session import chunk_rows, materialize, new_work_dir
 from stintlab.sources import exports
 from stintlab.sources.store import TableStore
-from stintlab.sources.tables import Tables
+from stintlab.sources.tables import Tables, table_path
 
 # -- compaction ----------------------------------------------------------------
 
@@ -46,11 +48,7 @@ def compact_race_samples(spark: SparkSession, folder: str, store: TableStore | N
 
 def merge_race_meta(current: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per race_id: the row with the latest loaded_at, ties broken by the greatest remaining columns."""
-    cols = RACE_META.names
-    rank = F.struct(F.col("loaded_at"), *[F.col(c) for c in cols if c != "loaded_at"])
-    rows = current.select(*cols).unionByName(changes.select(*cols))
-    best = rows.groupBy("race_id").agg(F.max(F.struct(rank.alias("_k"), F.struct(*cols).alias("_row"))).alias("_b"))
-    return best.select(*[F.col("_b._row").getField(c).alias(c) for c in cols])
+    return current_races(current.select(*RACE_META.names).unionByName(changes.select(*RACE_META.names)))
 
 
 def upsert_race_meta(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
@@ -73,6 +71,42 @@ def set_comparison(spark: SparkSession, folder: str, hours: int = 3, store: Tabl
     return store.read("comparison")
 
 
+# -- repeated uploads ----------------------------------------------------------
+
+
+def remove_reuploads(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Keep one race of each group with equal samples, and point the selections to it.
+
+    Samples, metadata and both selections change in one commit, so a stopped run leaves the store as it
+    was, and a second run finds nothing left to remove.  Returns one row for each removed race.
+    """
+    if store is None:
+        store = seeded_store(spark, folder, "reuploads")
+        for name in ("comparison", "last_upload"):
+            store.adopt(name, table_path(folder, name), RACE_IDS)
+    tx = store.begin()
+    samples, meta = store.read("race_samples", tx.base), store.read("race_meta", tx.base)
+    selections = {name: store.read(name, tx.base) for name in ("comparison", "last_upload")}
+    surplus = materialize(spark, aud.surplus_races(aud.reupload_groups(samples), meta), "surplus-races")
+
+    def rows_of(table: DataFrame, name: str) -> DataFrame:
+        return table.join(surplus, "race_id", "left_semi").groupBy("race_id").agg(F.count("*").alias(name))
+
+    picked = selections["comparison"].unionByName(selections["last_upload"]).distinct()
+    removed = surplus.join(rows_of(samples, "sample_rows"), "race_id", "left").join(rows_of(meta, "meta_rows"), "race_id", "left")
+    removed = removed.join(picked.withColumn("was_selected", F.lit(True)), "race_id", "left")
+    removed = removed.select("race_id", "kept_id", "sample_rows", "meta_rows", "was_selected")
+    removed = removed.na.fill(0, ["sample_rows", "meta_rows"]).na.fill(False, ["was_selected"])
+    removed = materialize(spark, removed, "removed-races")
+    if not removed.isEmpty():
+        tx.delete("race_samples", surplus, "race_id")
+        tx.delete("race_meta", surplus, "race_id")
+        for name, selection in selections.items():
+            tx.overwrite(name, aud.redirected(selection, surplus))
+        tx.commit()
+    return removed
+
+
 # -- incremental totals --------------------------------------------------------
 
 TOTALS_STATE = T.StructType(

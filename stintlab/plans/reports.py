@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintlab.operators import ranges as R
 from stintlab.operators import reports as rep
+from stintlab.operators import sections as sec
 from stintlab.session import chunk_rows
 from stintlab.sources.tables import Tables
 
@@ -58,6 +59,15 @@ def tyre_wear_by_lap(spark: SparkSession, folder: str, fuel_limit: float = 5.0)
     return rep.tyre_wear_by_lap(_scoped_ranges(spark, folder), fuel_limit)
 
 
+def lap_section_times(spark: SparkSession, folder: str, sections: int = 10) -> DataFrame:
+    """Each compared race's mean time per lap section beside the best on its track, over its whole clean laps."""
+    t = Tables(spark, folder)
+    samples = rep.scope(t.race_samples, t.comparison)
+    laps = sec.whole_clean_laps(R.lap_ranges(samples), chunk_rows(spark))
+    borders = sec.border_times(samples.join(laps, ["race_id", "lap"], "left_semi"), sections)
+    return sec.lap_section_times(borders, rep.current_races(t.race_meta))
+
+
 def lap_time_series(spark: SparkSession, folder: str) -> DataFrame:
     return rep.lap_time_series(clean_lap_times(spark, folder))
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stintlab.operators import extend as X
 from stintlab.operators import laps as L
 from stintlab.operators import pits as P
+from stintlab.operators import standings as S
+from stintlab.operators.reports import current_races
 from stintlab.schema import OFFERED_HOURS
 from stintlab.session import chunk_rows, new_work_dir
 from stintlab.sources.store import TableStore
@@ -68,6 +70,13 @@ def pit_stop_forecast(spark: SparkSession, folder: str, hours: int = 3) -> DataF
     )
 
 
+def projected_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Who would win each offered race length if every practice stint were repeated for the whole race."""
+    t = Tables(spark, folder)
+    laps = S.whole_laps(L.reduce_laps(t.stint_samples, chunk_rows(spark)))
+    return S.projected_standings(S.projected_finish(laps), current_races(t.race_meta))
+
+
 def segment_lap_runs(spark: SparkSession, folder: str) -> DataFrame:
     runs = L.segment_lap_runs(Tables(spark, folder).stint_samples, chunk_rows(spark))
     return runs.select("race_id", "seq", "lap", "run")

@@ -13,11 +13,13 @@ copying them; the store never deletes or rewrites files it did not write.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFESTS = "_manifests"
@@ -71,6 +73,16 @@ class _FS:
         return [s.getPath().getName() for s in self._fs.listStatus(p)]
 
 
+def _folder_of(file: str, folders: list[str]) -> Column:
+    """Which of `folders` the file named by column `file` lies in; Spark writes file names as encoded URIs."""
+    path = F.url_decode(F.replace(F.regexp_replace(file, "^[a-z0-9]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    found = F.lit(None).cast("string")
+    for folder in folders:
+        plain = re.sub("^[a-z0-9]+:(//[^/]*)?", "", folder)
+        found = F.when((path == plain) | path.startswith(f"{plain}/"), folder).otherwise(found)
+    return found
+
+
 class TableStore:
     """Named Parquet tables under `root` with atomic, versioned commits."""
 
@@ -180,6 +192,21 @@ class Transaction:
         self.changed = True
         return folder
 
+    def delete(self, name: str, keys: DataFrame, on: str) -> None:
+        """Take out every row whose `on` is among `keys`; only the folders that hold such rows are written anew."""
+        spark, entry = self.store.spark, self.tables[name]
+        rows = spark.read.schema(T.StructType.fromJson(entry["schema"]))
+        if not entry["folders"]:
+            return
+        found = rows.parquet(*entry["folders"]).select(on, F.input_file_name().alias("_file"))
+        found = found.join(keys.select(on), on, "left_semi").select(_folder_of("_file", entry["folders"]).alias("folder"))
+        touched = {row.folder for row in found.distinct().collect()}
+        if touched:
+            held = rows.parquet(*sorted(touched)).join(keys.select(on), on, "left_anti")
+            folder = self._write(name, held.select(*[f["name"] for f in entry["schema"]["fields"]]))
+            entry["folders"] = [f for f in entry["folders"] if f not in touched] + [folder]
+            self.changed = True
+
     def set_property(self, name: str, key: str, value) -> None:
         self.tables[name].setdefault("properties", {})[key] = value
         self.changed = True
