@@ -11,8 +11,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintlab.operators import forecast as fc
 from stintlab.operators import ranges as R
 from stintlab.schema import TYRES
+from stintlab.session import chunk_rows
 from stintlab.sources.tables import Tables
 
 LAP_FEATURES = ["lap_span_s", "fuel_range", "tyre_range"]
@@ -104,3 +106,9 @@ def lap_time_model(spark: SparkSession, folder: str) -> DataFrame:
     frame = model_frame(t.race_samples, t.race_meta).withColumn("lap_d", F.col("lap").cast("double"))
     model = fit_lap_time_model(frame)
     return model.transform(frame).select("race_id", "lap", "config_name", "lap_span_s", "predicted_s")
+
+
+def lap_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each setup's expected clean lap time at every offered race length, driven there or not."""
+    t = Tables(spark, folder)
+    return fc.forecast(t.race_samples, t.race_meta, chunk_rows(spark))
