@@ -15,7 +15,10 @@ some pages are one form, and others name their frame after a side bar.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,6 +44,12 @@ _OTHER_PARTS = re.compile(
     r"|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Classes that tell a single paragraph, heading or phrase from the article around it.
+_OTHER_LINES = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|newsletter|cookies?|consent|share|sharing|subscribe|comments?)(?:$|\s)",
+    re.IGNORECASE,
+)
+_LINES = {"p", "blockquote", "pre", "li", "dt", "dd", "td", "th", "caption", "figcaption", *(f"h{n}" for n in range(1, 7))}
 #: Such a word after one of these tells what a page has or lacks, not what the element is: has-sidebar, no-comments.
 _STATES = re.compile(r"(?<![^\W_])(?:has|no|with|without)[_-]\S+", re.IGNORECASE)
 _ARTICLE = {"article", "main"}
@@ -61,47 +70,99 @@ _CLOSES = {
 _PUNCTUATION = re.compile(r"[^\w\s]")
 _HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
 
-#: The elements around a text block, each a number and a tag; its text; the length of the link text in it.
-Block = tuple[tuple[tuple[int, str], ...], str, int]
+
+class Element:
+    """An element of the page that is no mere phrase.
+
+    `first` and `end` span the places of its blocks, `number` and `last` those of the elements in it, so what
+    it holds is found without a walk through the page.  `path` numbers the tags from the root to it, `rank`
+    is that of the highest heading around, and `in_article` tells whether an article or main element is.
+    """
+
+    __slots__ = ("tag", "parent", "path", "rank", "in_article", "number", "last", "first", "end")
+
+    def __init__(self, tag: str, parent: Element | None, path: int, number: int, first: int):
+        self.tag, self.parent, self.path, self.number, self.first = tag, parent, path, number, first
+        self.last = self.end = -1
+        self.rank = min(_HEADINGS.get(tag, 7), parent.rank if parent else 7)
+        self.in_article = tag in _ARTICLE or bool(parent and parent.in_article)
+
+
+class Block(NamedTuple):
+    """A text block: the element that it stands in, its text, and the length of the link text in it."""
+
+    element: Element
+    text: str
+    linked: int
+
+
+class _Open(NamedTuple):
+    tag: str
+    element: Element
+    left_out: bool
+    is_link: bool
 
 
 class PageReader(HTMLParser):
-    """Collects the text blocks of a page.
+    """Collects the text blocks of a page, which must be fed whole.
 
-    `named` and `forms` are the numbers of the elements that look like other parts of the page by
-    their names, and of the forms.  Their blocks are collected too.
+    `named` and `forms` are the elements that look like other parts of the page by their names, and the
+    forms.  Their blocks are collected too.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.named: set[int] = set()
-        self.forms: set[int] = set()
-        self._open: list[tuple[int, str, bool]] = []
+        self.named: list[Element] = []
+        self.forms: list[Element] = []
+        self.elements: list[Element] = [Element("", None, 0, 0, 0)]
+        self._paths: dict[tuple[int, str], int] = {}
+        self._open = [_Open("", self.elements[0], False, False)]
+        self._tags: Counter[str] = Counter()
+        self._links = 0
         self._text: list[str] = []
-        self._links: set[int] = set()
         self._linked = 0
-        self._seen = 0
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment that nothing closes reaches to the end of the page."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read sections such as <![if x]> as comments up to the next bracket."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
 
     def _end_block(self) -> None:
         text, linked = " ".join("".join(self._text).split()), self._linked
         self._text.clear()
         self._linked = 0
-        if text and not (self._open and self._open[-1][2]):
-            self.blocks.append((tuple((n, tag) for n, tag, _ in self._open if tag not in _INLINE), text, linked))
+        if text and not self._open[-1].left_out:
+            self.blocks.append(Block(self._open[-1].element, text, linked))
+
+    def _close_from(self, k: int) -> None:
+        """Close the open elements from the k-th on."""
+        for tag, element, _, is_link in self._open[k:]:
+            self._tags[tag] -= 1
+            self._links -= is_link
+            if tag not in _INLINE:
+                element.end, element.last = len(self.blocks), len(self.elements) - 1
+        del self._open[k:]
 
     def _close(self, tags: set[str], within: set[str]) -> None:
-        for k in range(len(self._open) - 1, -1, -1):
-            if self._open[k][1] in tags:
-                del self._open[k:]
+        if not any(self._tags[tag] for tag in tags):
+            return
+        for k in range(len(self._open) - 1, 0, -1):
+            if self._open[k].tag in tags:
+                self._close_from(k)
                 return
-            if self._open[k][1] in within:
+            if self._open[k].tag in within:
                 return
 
     def _end_head(self) -> None:
-        if self._open and self._open[-1][1] == "head":
+        if self._open[-1].tag == "head":
             self._text.clear()
-            self._open.pop()
+            self._close_from(len(self._open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -118,85 +179,93 @@ class PageReader(HTMLParser):
                 self._close(*_CLOSES[tag])
         if tag in _EMPTY:
             return
-        named = tag not in _FRAMES and any(
-            value and key in ("class", "id", "role") and _OTHER_PARTS.search(value) and _OTHER_PARTS.search(_STATES.sub("", value))
-            for key, value in attrs
-        )
-        other = tag in _NEVER_TEXT or (named and tag in _INLINE)
-        if other and tag in _INLINE:
+        inline, around = tag in _INLINE, self._open[-1]
+        named = tag not in _FRAMES and _looks_like_another_part(attrs, _OTHER_LINES if inline or tag in _LINES else _OTHER_PARTS)
+        other = tag in _NEVER_TEXT or (named and inline)
+        if other and inline:
             self._end_block()
-        self._seen += 1
-        if named:
-            self.named.add(self._seen)
-        if tag == "form":
-            self.forms.add(self._seen)
-        if tag == "a" and any(key == "href" for key, _ in attrs):
-            self._links.add(self._seen)
-        self._open.append((self._seen, tag, other or bool(self._open and self._open[-1][2])))
+        element = around.element
+        if not inline:
+            path = self._paths.setdefault((element.path, tag), len(self._paths) + 1)
+            element = Element(tag, element, path, len(self.elements), len(self.blocks))
+            self.elements.append(element)
+            if named:
+                self.named.append(element)
+            if tag == "form":
+                self.forms.append(element)
+        is_link = tag == "a" and any(key == "href" for key, _ in attrs)
+        self._links += is_link
+        self._tags[tag] += 1
+        self._open.append(_Open(tag, element, other or around.left_out, is_link))
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self._open) - 1, -1, -1):
-            if self._open[k][1] == tag:
-                if tag not in _INLINE or self._open[k][2] != (k > 0 and self._open[k - 1][2]):
+        if not self._tags[tag]:
+            return
+        for k in range(len(self._open) - 1, 0, -1):
+            if self._open[k].tag == tag:
+                if tag not in _INLINE or self._open[k].left_out != self._open[k - 1].left_out:
                     self._end_block()
-                del self._open[k:]
+                self._close_from(k)
                 return
-            if tag in _INLINE and self._open[k][1] not in _INLINE:
+            if tag in _INLINE and self._open[k].tag not in _INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
         if not data.isspace():
             self._end_head()
-            if self._links and any(number in self._links for number, _, _ in self._open):
+            if self._links:
                 self._linked += len(data.strip())
         self._text.append(data)
 
     def close(self) -> None:
         super().close()
         self._end_block()
+        self._close_from(0)
+
+
+def _looks_like_another_part(attrs: list[tuple[str, str | None]], words: re.Pattern[str]) -> bool:
+    return any(
+        value and key in ("class", "id", "role") and words.search(value) and words.search(_STATES.sub("", value))
+        for key, value in attrs
+    )
 
 
-def article_blocks(reader: PageReader) -> list[Block]:
-    """The blocks outside the forms and the elements named as other parts of the page.
+def article_blocks(reader: PageReader) -> list[int]:
+    """The places of the blocks outside the forms and the elements named as other parts of the page.
 
     A named element stays if it holds the page's main element, or most of its running text together with all its
     articles (a top heading where the page has none).  A form stays if it holds a main element, an article or
     most of the running text.
     """
-    blocks = reader.blocks
-    for numbers, is_form in ((reader.named, False), (reader.forms, True)):
-        if not numbers:
+    # Squared, so that one paragraph outweighs many labels.
+    weights = np.array([len(block.text) ** 2 for block in reader.blocks], float)
+    for parts, is_form in ((reader.named, False), (reader.forms, True)):
+        if not parts:
             continue
-        # Squared, so that one paragraph outweighs many labels.
-        weights = [len(text) ** 2 for _, text, _ in blocks]
-        total = sum(weights)
-        articles = {element for elements, _, _ in blocks for element in elements if element[1] == "article"}
-        held: dict[int, tuple[list[int], set[tuple[int, str]]]] = {}
-        for (elements, _, _), weight in zip(blocks, weights):
-            for k, (number, _) in enumerate(elements):
-                if number in numbers:
-                    sums, marks = held.setdefault(number, ([0], set()))
-                    sums[0] += weight
-                    marks.update(element for element in elements[k + 1 :] if element[1] in {*_ARTICLE, "h1"})
-        left_out = set()
-        for number, (sums, marks) in held.items():
-            tags = {tag for _, tag in marks}
-            most = 2 * sums[0] > total
+        sums = np.concatenate([[0.0], weights.cumsum()])
+        # per tag, how many such elements with text come before each element of the page
+        before = {
+            tag: np.cumsum([0] + [e.tag == tag and sums[e.end] > sums[e.first] for e in reader.elements])
+            for tag in ("main", "article", "h1")
+        }
+        for part in parts:
+            held = {tag: counts[part.last + 1] - counts[part.number + 1] for tag, counts in before.items()}
+            articles = before["article"][-1]
+            most = 2 * (sums[part.end] - sums[part.first]) > sums[-1]
             if is_form:
-                stays = most or "article" in tags
+                stays = most or held["article"]
             else:
-                stays = most and (articles <= marks if articles else "h1" in tags)
-            if not stays and "main" not in tags:
-                left_out.add(number)
-        blocks = [block for block in blocks if not any(number in left_out for number, _ in block[0])]
-    return blocks
+                stays = most and (held["article"] == articles if articles else held["h1"])
+            if not stays and not held["main"]:
+                weights[part.first : part.end] = 0
+    return np.flatnonzero(weights).tolist()
 
 
-def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
+def content_paths(blocks: list[Block]) -> set[int]:
     """The tag paths whose fused ratio of text and punctuation to blocks is above the page's threshold."""
-    paths: dict[tuple[str, ...], list[int]] = {}
-    for elements, text, _ in blocks:
-        sums = paths.setdefault(tuple(tag for _, tag in elements), [0, 0, 0])
+    paths: dict[int, list[int]] = {}
+    for element, text, _ in blocks:
+        sums = paths.setdefault(element.path, [0, 0, 0])
         sums[0] += len(text)
         sums[1] += len(_PUNCTUATION.findall(text))
         sums[2] += 1
@@ -217,65 +286,76 @@ def main_text(html: str | None) -> str:
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
-    blocks = article_blocks(reader)
-    if not blocks:
+    blocks, kept = reader.blocks, article_blocks(reader)
+    if not kept:
         return ""
-    content = content_paths(blocks)
-    chosen = [elements for elements, _, _ in blocks if tuple(tag for _, tag in elements) in content]
-    marked = [elements for elements in chosen if any(tag in _ARTICLE for _, tag in elements)]
-    around = _common(marked or chosen)
-    article = next((k for k, (_, tag) in enumerate(around) if tag in _ARTICLE), None)
-    around = around if article is None else around[: article + 1]
+    content = content_paths([blocks[k] for k in kept])
+    chosen = [k for k in kept if blocks[k].element.path in content]
+    marked = [k for k in chosen if blocks[k].element.in_article]
+    sizes = {k: len(blocks[k].text) for k in chosen}
+    longest = max(chosen, key=sizes.get)
+    if marked and not blocks[longest].element.in_article and 2 * sum(map(sizes.get, marked)) < sum(sizes.values()):
+        # the articles are teasers beside the text
+        kept, chosen, marked = ([k for k in ks if not blocks[k].element.in_article] for ks in (kept, chosen, ()))
+    around = _common(blocks, marked or chosen)
     if not marked:
-        return "\n".join(blocks[k][1] for k in _with_beside(blocks, around))
-    return "\n".join(text for elements, text, _ in blocks if elements[: len(around)] == around)
-
-
-def _rank(block: Block) -> int:
-    return min((_HEADINGS.get(tag, 7) for _, tag in block[0]), default=7)
+        return "\n".join(blocks[k].text for k in _with_beside(reader, kept, around))
+    if around.in_article:
+        while around.parent.in_article:
+            around = around.parent
+        while around.tag not in _ARTICLE:
+            around = around.parent
+    return "\n".join(blocks[k].text for k in kept if around.first <= k < around.end)
 
 
 def _is_menu(part: list[Block]) -> bool:
     """Whether `part` is mostly links; a single heading may link to its own page."""
-    if len(part) == 1 and _rank(part[0]) < 7:
+    if len(part) == 1 and part[0].element.rank < 7:
         return False
-    return 2 * sum(linked for _, _, linked in part) > sum(len(text) for _, text, _ in part)
+    return 2 * sum(block.linked for block in part) > sum(len(block.text) for block in part)
 
 
-def _with_beside(blocks: list[Block], around: tuple[tuple[int, str], ...]) -> list[int]:
-    """The places of the blocks in `around` and of those beside it that belong to the same text.
+def _with_beside(reader: PageReader, kept: list[int], around: Element) -> list[int]:
+    """The places of the `kept` blocks in `around` and of those beside it that belong to the same text.
 
     From `around` outwards, each element adds its other parts.  From the first one with a menu on, parts are
     added only up to a title: a heading before the text that outranks all headings in it.  Menus are left out.
     """
-    levels: dict[int, list[int]] = {}
-    for k, (elements, _, _) in enumerate(blocks):
-        differs = (n for n, (a, b) in enumerate(zip(elements, around)) if a != b)
-        levels.setdefault(next(differs, min(len(elements), len(around))), []).append(k)
-    taken, waiting, menus = levels.pop(len(around)), [], False
-    first, top = taken[0], min(_rank(blocks[k]) for k in taken)
-    for level in sorted(levels, reverse=True):
-        parts: dict[object, list[int]] = {}
-        for k in levels[level]:
-            parts.setdefault(blocks[k][0][level : level + 1] or k, []).append(k)
-        texts = [part for part in parts.values() if not _is_menu([blocks[k] for k in part])]
+    blocks = reader.blocks
+
+    def within(start: int, end: int) -> list[int]:
+        return kept[bisect_left(kept, start) : bisect_left(kept, end)]
+
+    children: dict[int, list[Element]] = {}
+    for element in reader.elements[1:]:
+        children.setdefault(element.parent.number, []).append(element)
+    taken, waiting, menus = within(around.first, around.end), [], False
+    first, top = taken[0], min(blocks[k].element.rank for k in taken)
+    while inner := around.parent and around:
+        around = inner.parent
+        beside = within(around.first, inner.first) + within(inner.end, around.end)
+        parts = [[k] for k in beside if blocks[k].element is around]
+        parts += [within(c.first, c.end) for c in children[around.number] if c is not inner] if beside else []
+        parts = [part for part in parts if part]
+        texts = [part for part in parts if not _is_menu([blocks[k] for k in part])]
         menus = menus or len(texts) < len(parts)
         added = [k for part in texts for k in part]
         waiting += added
-        if not menus or any(k < first and _rank(blocks[k]) < top for k in added):
+        if not menus or any(k < first and blocks[k].element.rank < top for k in added):
             taken += waiting
-            first, top = min([first, *waiting]), min([top, *(_rank(blocks[k]) for k in waiting)])
+            first, top = min([first, *waiting]), min([top, *(blocks[k].element.rank for k in waiting)])
             waiting = []
     return sorted(taken)
 
 
-def _common(paths: list[tuple[tuple[int, str], ...]]) -> tuple[tuple[int, str], ...]:
-    """The elements around all of `paths`."""
-    first, last = min(paths), max(paths)
-    n = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
-    around = first[:n]
+def _common(blocks: list[Block], places: list[int]) -> Element:
+    """The element around all of `places`."""
+    around = blocks[places[0]].element
+    while not around.first <= places[-1] < around.end:
+        around = around.parent
     # A lone paragraph is no container: its heading stands beside it.
-    return around[:-1] if len(around) > 1 and around[-1][1] not in {*_ARTICLE, "section", "div", "body"} else around
+    contains = around.tag in {*_ARTICLE, "section", "div", "body"}
+    return around if contains or not around.parent or not around.parent.parent else around.parent
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

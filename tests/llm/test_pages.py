@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from stintlab.llm import host_reputation, page_text
@@ -62,6 +64,44 @@ def test_article_in_elements_that_look_like_other_parts(html):
     assert main_text(html) == LINES
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<![foo[bar]]><article>{TEXT}</article>",
+        f"<article>{TEXT}</article><!-- left open <p>Other, text. And, more.</p>",
+        f"<body><div>{TEXT}</div><article class=teaser><p>Read, this.</p></article>",
+        "<article><h2 class='header'>Title</h2><p class='share-price'>First, a long paragraph, with text.</p>"
+        "<p>And a second one, <span class='menu-item'>also long</span>.</p><p class='ad'>Buy, now.</p></article>",
+    ],
+)
+def test_no_article_text_is_lost_or_added(html):
+    assert main_text(html) == LINES
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    deep = "<div><p>Some text, with commas.</p><a href=/x>more</a>" * 20_000
+    assert main_text(deep).count("Some text") == 20_000
+
+
+def test_any_markup_is_read():
+    """Random pieces of markup, made up for this test: no page may stop a job."""
+    rng = random.Random(6)
+    bits = ["<div>", "</div>", "<![a[b]]>", "<![CDATA[x]]>", "<!--", "-->", "<!x", "<?y", "</", "<", ">", "&amp", "&#x110000;", "\0"]
+    bits += ["<p>", "<a href=x>", "</a>", "words, here.", "<article>", "</article>", "<li>", "<table>", "<td>", "<script>", "<b class=ad>"]
+    for _ in range(3000):
+        assert isinstance(main_text("".join(rng.choices(bits, k=rng.randint(1, 25)))), str)
+
+
+def test_threshold_of_tag_paths_decides(monkeypatch):
+    """On a page that marks no article, only paths above the threshold lead to the text."""
+    prices = "".join(f"<tr><td>Part {n}</td></tr>" for n in range(30))
+    text = f"<section><h1>Title</h1><p>{'Words, and more. ' * 20}</p></section>"
+    page = f"{MENU}<div><h2>Shop</h2><table>{prices}</table></div>{text}"
+    assert "Part" not in main_text(page) and "Words" in main_text(page)
+    monkeypatch.setattr(page_text, "content_paths", lambda blocks: {b.element.path for b in blocks})
+    assert "Part 29" in main_text(page)
+
+
 def test_forms_beside_the_text_are_left_out():
     fields = "".join(f"<p><label>Field {n}:</label><input></p>" for n in range(20))
     assert main_text(f"<div>{TEXT}<form>{fields}</form></div>") == LINES
