@@ -92,15 +92,26 @@ def stage_logs(batch: LogBatch, store: TableStore) -> None:
     """Ingest a batch into `store` in one commit.
 
     Appends the cleaned samples (staged_samples), one race_meta row per accepted request, and the
-    requests and files that were rejected, with their reasons.  The batch's work tables are removed.
+    requests and files that were rejected, with their reasons.  Requests that the store has accepted
+    before are left out, and so are rejects that it lists already, so a repeated call adds nothing.
+    The batch's work tables are removed.
     """
     tx = store.begin()
+
+    def unknown(rows: DataFrame, name: str, key: str) -> DataFrame:
+        if name not in tx.tables:
+            return rows
+        return rows.join(store.read(name, tx.base).select(key), key, "left_anti").select(*rows.columns)
+
+    batch.requests = unknown(batch.requests, "accepted_requests", "request_id")
     valid = materialize(batch.spark, batch.valid_requests(), "valid-requests", batch.work_dirs)
-    tx.append("staged_samples", I.clean_samples(I.tag_requests(batch.parsed(), valid)))
-    meta = valid.select("race_id", "file_path").join(I.session_header(batch.layout), "file_path", "left")
-    tx.append("race_meta", meta.withColumn("loaded_at", F.current_timestamp()).select(*RACE_META.names))
-    tx.append("rejected_requests", batch.request_problems())
-    tx.append("rejected_files", I.validate_logs(batch.layout))
+    if not valid.isEmpty() or "staged_samples" not in tx.tables:
+        tx.append("staged_samples", I.clean_samples(I.tag_requests(batch.parsed(), valid)))
+        meta = valid.select("race_id", "file_path").join(I.session_header(batch.layout), "file_path", "left")
+        tx.append("race_meta", meta.withColumn("loaded_at", F.current_timestamp()).select(*RACE_META.names))
+        tx.append("accepted_requests", valid.select("request_id"))
+    tx.append("rejected_requests", unknown(batch.request_problems(), "rejected_requests", "request_id"))
+    tx.append("rejected_files", unknown(I.validate_logs(batch.layout), "rejected_files", "file_path"))
     tx.commit()
     batch.release()
 

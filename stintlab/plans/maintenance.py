@@ -206,9 +206,10 @@ def store_derived_tables(spark: SparkSession, folder: str, store: TableStore | N
     times_folder = tx.append("lap_times", L.lap_times(stored_laps, n))
     tx.append("fuel_pits", P.fuel_pit_edges(stints, n))
     tx.append("tyre_pits", P.tyre_pit_edges(stints, n, "fl"))
-    tx.commit()
+    # A rerun leaves stored stints out, so their files must be there before the tables are.
     stored_laps.write.option("header", False).csv(f"{csv_dir}/laps")
     spark.read.parquet(times_folder).write.option("header", False).csv(f"{csv_dir}/lap_times")
+    tx.commit()
     counts = None
     for name in ("laps", "lap_times", "fuel_pits", "tyre_pits"):
         c = store.read(name).groupBy("race_id").agg(F.count("*").alias("rows")).select(

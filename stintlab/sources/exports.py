@@ -114,7 +114,9 @@ def metadata_documents(meta: DataFrame) -> DataFrame:
         shortest_number_text(F.col("duration_s")).alias("duration-seconds"),
         F.col("config_name").alias("config-name"),
     )
-    row = F.sha2(F.to_json(F.struct(*meta.columns)), 256)
+    # JSON text has times in milliseconds only
+    exact = [F.unix_micros(f.name).alias(f.name) if f.dataType == T.TimestampType() else F.col(f.name) for f in meta.schema]
+    row = F.sha2(F.to_json(F.struct(*exact)), 256)
     return distinct.select("race_id", row.alias("doc"), F.to_json(doc, {"pretty": "true", "ignoreNullFields": "false"}).alias("json"))
 
 

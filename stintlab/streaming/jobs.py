@@ -3,6 +3,9 @@ from its checkpoint; a restart resumes after the last committed micro-batch and
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,13 +133,26 @@ def _line_bucket(path: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(path), F.lit(LINE_BUCKETS)).cast("int")
 
 
-def _land(store: TableStore, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch once: its number commits with its rows, and a replay of it is skipped."""
-    if store.exists(name) and batch_id <= store.property(name, LAST_BATCH, -1):
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint folder; a new folder has a new one."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _land(store: TableStore, name: str, rows: DataFrame, batch_id: int, checkpoint: str, key: Sequence[str]) -> None:
+    """Append a micro-batch once: its number commits with its rows, and a replay of it is skipped.
+
+    Batch numbers start anew with each checkpoint, and so does the reading of the source.  Where the table
+    holds rows that came by another checkpoint, rows whose `key` it has are left out.
+    """
+    stream = _checkpoint_id(store.spark, checkpoint)
+    last = store.property(name, LAST_BATCH, {}) if store.exists(name) else {}
+    if batch_id <= last.get(stream, -1):
         return
+    if set(last) - {stream}:
+        rows = rows.join(store.read(name).select(*key), list(key), "left_anti").select(*rows.columns)
     with store.transaction() as tx:
         tx.append(name, rows)
-        tx.set_property(name, LAST_BATCH, batch_id)
+        tx.set_property(name, LAST_BATCH, {**last, stream: batch_id})
 
 
 def ingest_files(store: TableStore, files: DataFrame) -> None:
@@ -171,11 +187,11 @@ def run_log_ingest(lines_stream: DataFrame, requests_stream: DataFrame, store: T
 
     def on_lines(df: DataFrame, batch_id: int) -> None:
         landed = df.withColumn("_bucket", _line_bucket(F.col("file_path"))).sortWithinPartitions("_bucket")
-        _land(store, "stream_lines", landed, batch_id)
+        _land(store, "stream_lines", landed, batch_id, f"{checkpoint}/lines", ["file_path", "line_no"])
         ingest_files(store, df.select("file_path").distinct())
 
     def on_requests(df: DataFrame, batch_id: int) -> None:
-        _land(store, "stream_requests", df, batch_id)
+        _land(store, "stream_requests", df, batch_id, f"{checkpoint}/requests", ["request_id"])
         ingest_files(store, df.select("file_path").distinct())
 
     _run(lines_stream, f"{checkpoint}/lines", on_lines, mode="append")

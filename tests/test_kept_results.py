@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from stintlab.operators import extend as X
 from stintlab.operators import laps as L
-from stintlab.plans import dashboard, maintenance, stints
+from stintlab.plans import dashboard, ingest, maintenance, stints
 from stintlab.schema import RACE_META
 from stintlab.sources import exports
-from stintlab.sources.store import TableStore
+from stintlab.sources.store import TableStore, Transaction
 from stintlab.sources.tables import Tables
 
 from .conftest import data_dir
@@ -92,3 +92,47 @@ def test_one_long_stint_is_spread(spark):
     finally:
         spark.conf.unset(X.ROWS_PER_TASK_CONF)
     assert len(sizes) >= 4 and max(s["count"] for s in sizes) < 0.6 * sum(s["count"] for s in sizes)
+
+
+def test_times_without_a_zone_are_utc(spark):
+    """Totals updated from the stored tables in one zone and then in another count every sample once."""
+    folder, store = data_dir("sf0.001"), new_store(spark)
+    want = spark_rows(maintenance.incremental_race_totals(spark, folder))
+    maintenance.incremental_race_totals(spark, folder, store)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark_rows(maintenance.incremental_race_totals(spark, folder, store)) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_metadata_rows_a_microsecond_apart(spark, tmp_path):
+    meta = Tables(spark, data_dir("sf0.001")).race_meta.limit(1)
+    meta = spark.createDataFrame(meta.collect(), meta.schema)
+    meta = meta.unionByName(meta.withColumn("loaded_at", F.col("loaded_at") + F.expr("interval 1 microsecond")))
+    exports.write_metadata_documents(exports.metadata_documents(meta), str(tmp_path / "json"))
+    assert exports.read_metadata_documents(spark, str(tmp_path / "json")).count() == 2
+
+
+def test_repeated_ingest_adds_nothing(spark):
+    folder, store = data_dir("sf0.001"), new_store(spark)
+    first = spark_rows(ingest.ingest_logs(spark, folder, store))
+    counts = {name: store.read(name).count() for name in store.tables()}
+    assert first and spark_rows(ingest.ingest_logs(spark, folder, store)) == first
+    assert {name: store.read(name).count() for name in store.tables()} == counts
+
+
+def test_lap_files_are_whole_after_a_stop(spark, monkeypatch, tmp_path):
+    folder, store = data_dir("sf0.001"), new_store(spark)
+
+    def stop(self):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Transaction, "commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            maintenance.store_derived_tables(spark, folder, store, str(tmp_path / "stopped"))
+    maintenance.store_derived_tables(spark, folder, store, str(tmp_path / "csv"))
+    for name in ("laps", "lap_times"):
+        stored = store.read(name)
+        assert spark_rows(spark.read.schema(stored.schema).csv(f"{tmp_path}/csv/*/{name}")) == spark_rows(stored)

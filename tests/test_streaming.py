@@ -92,3 +92,18 @@ def test_log_ingest_stream(spark, requests_first):
     got = jobs.run_log_ingest(read_stream(spark, base, "logger_lines"), read_stream(spark, base, "upload_requests"), store, cp)
     want = ingest_jobs.ingest_logs(spark, folder)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_log_ingest_with_a_new_checkpoint(spark):
+    """New files count, and files read before don't count twice."""
+    folder = data_dir("sf0.001")
+    lines, l_chunks = landing(folder, "logger_lines", 2)
+    reqs, r_chunks = landing(folder, "upload_requests", 1)
+    base = os.path.dirname(lines)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="stintlab-stream-"))
+    publish(base + "/upload_requests.parquet", r_chunks, 1)
+    for checkpoint, files in (("one", 1), ("two", 2)):
+        publish(lines, l_chunks, files)
+        streams = [read_stream(spark, base, name) for name in ("logger_lines", "upload_requests")]
+        got = jobs.run_log_ingest(*streams, store, f"{store.root}/_{checkpoint}")
+    assert spark_rows(got) == spark_rows(ingest_jobs.ingest_logs(spark, folder))
