@@ -36,7 +36,7 @@ from stintlab.sources.tables import table_path
 _SLICE = 256
 _FAN_IN = 16
 # Words that a task remembers twice over (see WordMemory), a few hundred bytes each.
-MOST_WORDS = 300_000
+MOST_WORDS = 250_000
 _RUN = 64
 _AFTER_ANY = re.compile(r"[ \n]\S(?:.*\S)?", re.DOTALL)
 ALIGNED = (
@@ -161,6 +161,20 @@ def aligner(bpe_path: str, piece_path: str) -> Aligner:
     return Aligner(bpe_path, piece_path)
 
 
+@functools.lru_cache(maxsize=1)
+def link_memory(bpe_path: str, piece_path: str) -> WordMemory:
+    """The linked pairs of each word, kept in a Python worker from task to task."""
+    align = aligner(bpe_path, piece_path).align
+
+    def links_of(words: list[Word]) -> Iterator[list[int] | None]:
+        texts, found = align(words)
+        links, ends = found.links.tolist(), found.link_end.tolist()
+        each = dict(zip(texts, (links[start:end] for start, end in zip([0, *ends], ends))))
+        return map(each.get, map(spelled, words))
+
+    return WordMemory(links_of, MOST_WORDS)
+
+
 def _split(texts: list[str | None], memory: WordMemory) -> tuple[list[list[Word]], dict]:
     """The words of each text and their values in `memory`; no words for a text that cannot be aligned.
 
@@ -181,6 +195,7 @@ class LinkCounts:
         highest = np.zeros(width, np.int64)
         np.maximum.at(highest, numbers.keys % width, counts)
         self._best = counts == highest[numbers.keys % width]
+        self._word_totals: WordMemory | None = None
 
     def look_up(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each link's count, and whether no other id is linked with its second id more often.
@@ -193,20 +208,34 @@ class LinkCounts:
         return np.where(at < 0, 0, self._counts[at]), (at >= 0) & self._best[at]
 
 
+    def word_totals(self, aligner: Aligner) -> WordMemory:
+        """Per word: ids of both tokenizers, links, links that are the best of their second id, summed counts, groups.
+
+        Kept with these counts in a Python worker, from task to task.
+        """
+        if self._word_totals is None:
+
+            def totals_of(words: list[Word]) -> Iterator[tuple | None]:
+                texts, found = aligner.align(words)
+                if not texts:
+                    return map({}.get, words)
+                count, best = self.look_up(found.links)
+                starts = np.concatenate([[0], found.link_end[:-1]])
+                n_best, count_sum = np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(count, starts)
+                figures = (found.n_a, found.n_b, found.link_end - starts, n_best, count_sum)
+                each = dict(zip(texts, zip(*[column.tolist() for column in figures], found.groups)))
+                return map(each.get, map(spelled, words))
+
+            self._word_totals = WordMemory(totals_of, MOST_WORDS)
+        return self._word_totals
+
+
 def count_links(docs: DataFrame, bpe_path: str, piece_path: str) -> LinkCounts:
     """Count every linked pair of ids in the texts of `docs`."""
     spark = docs.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = aligner(bpe_path, piece_path).align
-
-        def links_of(words: list[Word]) -> Iterator[list[int] | None]:
-            texts, found = align(words)
-            links, ends = found.links.tolist(), found.link_end.tolist()
-            each = dict(zip(texts, (links[start:end] for start, end in zip([0, *ends], ends))))
-            return map(each.get, map(spelled, words))
-
-        memory = WordMemory(links_of, MOST_WORDS)
+        memory = link_memory(bpe_path, piece_path)
         total: Counter[int] = Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
@@ -254,20 +283,8 @@ def align(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(count_links(docs, bpe_path, piece_path))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, counts = aligner(bpe_path, piece_path).align, shared.value
-
-        def totals_of(words: list[Word]) -> Iterator[tuple | None]:
-            texts, found = align(words)
-            if not texts:
-                return map({}.get, words)
-            count, best = counts.look_up(found.links)
-            starts = np.concatenate([[0], found.link_end[:-1]])
-            n_best, count_sum = np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(count, starts)
-            figures = (found.n_a, found.n_b, found.link_end - starts, n_best, count_sum)
-            each = dict(zip(texts, zip(*[column.tolist() for column in figures], found.groups)))
-            return map(each.get, map(spelled, words))
-
-        memory = WordMemory(totals_of, MOST_WORDS)
+        link_memory.cache_clear()
+        memory = shared.value.word_totals(aligner(bpe_path, piece_path))
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
                 some = batch.slice(at, _SLICE)
