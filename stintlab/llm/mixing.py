@@ -177,8 +177,8 @@ def take(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = WEIGHTS
         .groupBy(F.col("doc_id").alias("taken_id"))
         .agg(F.max(F.expr("int(taken div size)")).alias("times"))
     )
-    again = F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("_again")
-    return docs.join(times, docs.doc_id.eqNullSafe(times.taken_id)).select(*[docs[c] for c in docs.columns], again).drop("_again")
+    repeats = times.select("taken_id", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
+    return docs.join(repeats, docs.doc_id.eqNullSafe(repeats.taken_id)).select(*[docs[c] for c in docs.columns])
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,9 +44,9 @@ RULES = (
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """`rules` ordered by rejections per second on at most `sample_rows` texts of `docs`.
+    """`rules` ordered by rejections per second on about `sample_rows` random texts of `docs`.
 
-    The sample is the start of a random tenth of the table, so few files are opened.
+    Each task measures the texts of the sample that it reads itself, so no text moves.
     """
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,7 +59,7 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000)
                 rows.append((rule.name, time.thread_time() - began, rejected))
             yield pd.DataFrame(rows, columns=["rule", "seconds", "rejected"])
 
-    sample = docs.select("text").sample(0.1, seed=7).limit(sample_rows)
+    sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=7)
     found = sample.mapInPandas(measure, "rule string, seconds double, rejected long").toPandas()
     totals = found.groupby("rule").sum()
     rate = (totals["rejected"] / totals["seconds"].clip(lower=1e-9)).to_dict()

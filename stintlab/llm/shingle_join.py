@@ -319,18 +319,19 @@ def keep_one(docs: DataFrame) -> DataFrame:
     Every row is a document of its own, also if its doc_id is null or repeated.  One with a doc_id
     goes before one without.  Rows without words all stay.
     """
-    numbered = materialize(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    rows, joined = linked_sets(numbered, keys=("doc_id", "_row"))
+    row = "_row" + "_" * max(map(len, docs.columns)) if "_row" in docs.columns else "_row"
+    numbered = materialize(docs.sparkSession, docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    rows, joined = linked_sets(numbered, keys=("doc_id", row))
     # By set first, so that no join meets all copies of one text.
     sets = (
         rows.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first"))
         .join(joined, F.col("set_id") == F.col("node"), "left")
     )
-    kept = sets.groupBy(F.coalesce("component", "set_id")).agg(F.min("first").alias("first")).select("first._row")
-    kept = kept.union(rows.where("set_id is null").select("_row"))
-    return numbered.join(kept, "_row", "left_semi").drop("_row")
+    kept = sets.groupBy(F.coalesce("component", "set_id")).agg(F.min("first").alias("first")).select(f"first.{row}")
+    kept = kept.union(rows.where("set_id is null").select(row))
+    return numbered.join(kept, row, "left_semi").drop(row)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stintlab.llm import mixing
+from stintlab.llm import mixing, quality_rules, shingle_join
 from tests.conftest import data_dir
 from tests.llm.documents import odd_table
 
@@ -49,3 +50,13 @@ def test_odd_rows(spark):
     taken = mixing.take(docs)
     assert taken.columns == docs.columns and taken.count() > 0
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_own_columns_pass_through_unchanged(spark):
+    """Columns named like those that the operators work with are data like any other."""
+    docs = odd_table(spark)
+    for name in ("times", "taken_id", "_row", "_again"):
+        docs = docs.withColumn(name, F.coalesce("doc_id", F.lit(-1)) * 3)
+    for kept in (mixing.take(docs), shingle_join.keep_one(docs), quality_rules.keep_good(docs)):
+        assert kept.columns == docs.columns
+        assert all(r.times == r.taken_id == r._row == r._again == 3 * (-1 if r.doc_id is None else r.doc_id) for r in kept.collect())
