@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 from stintlab.plans import maintenance
+from stintlab.plans.analytics import reupload_groups
 from stintlab.plans.load import create_store_tables
 from stintlab.schema import RACE_IDS, RACE_META, RACE_SAMPLES
 from stintlab.sources.store import TableStore, Transaction
@@ -78,9 +79,6 @@ def test_a_stopped_run_changes_nothing(spark, store, monkeypatch):
 def test_given_tables_stay_as_they_are(spark):
     folder = data_dir("sf0.001")
     removed = {r.race_id: r.kept_id for r in maintenance.remove_reuploads(spark, folder).collect()}
-    groups = spark.createDataFrame(list(removed.items()), "race_id string, kept_id string")
-    from stintlab.plans.analytics import reupload_groups
-
     found = {r.race_id: r.group_id for r in reupload_groups(spark, folder).collect()}
-    assert groups.count() == len(found) - len(set(found.values())) > 0
+    assert len(removed) == len(found) - len(set(found.values())) > 0
     assert all(found[race] == found[kept] for race, kept in removed.items())
