@@ -41,14 +41,13 @@ def setup_comparison(ranges: DataFrame, meta: DataFrame) -> DataFrame:
     )
 
 
-def setup_fuel_forecast(extended: DataFrame, meta: DataFrame, limit: float = 50.0) -> DataFrame:
-    """Mean refuelling stops and total fuel per setup and race length, from stints extended to `hours`.
+def setup_fuel_forecast(laps: DataFrame, meta: DataFrame, limit: float = 50.0) -> DataFrame:
+    """Mean refuelling stops and total fuel per setup and race length, from the laps of stints extended to `hours`.
 
     A lap whose fuel range passes `limit` is a stop.  A stint's total is its mean use on the other
     laps times all its laps.  A race that its metadata names under several setups counts in each.
     """
-    fuel_range = (F.max("fuel") - F.min("fuel")).alias("fuel_range")
-    figures = extended.groupBy("race_id", "hours", "lap").agg(fuel_range).groupBy("race_id", "hours").agg(
+    figures = laps.groupBy("race_id", "hours").agg(
         F.count(F.when(F.col("fuel_range") > limit, 1)).alias("stops"),
         (F.avg(F.when(F.col("fuel_range") < limit, F.col("fuel_range"))) * F.count("lap")).alias("fuel"),
     )

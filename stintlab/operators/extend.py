@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stintlab.operators import scan
 from stintlab.schema import SAMPLE_COLUMNS
-from stintlab.session import checkpoint
+from stintlab.session import checkpoint, materialize
 
 OUTPUT_COLUMNS = ["copy_no", "seq", *SAMPLE_COLUMNS]
 
@@ -59,6 +59,20 @@ def _lit_or_col(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
+def stint_laps(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_id",)) -> DataFrame:
+    """One row per stint and lap number over rows with lap < cut: all that extension needs to know of a lap."""
+    x = samples.withColumns({"_H": _lit_or_col(hours).cast("double") * 3600.0, "_cut": _lit_or_col(cut)})
+    return x.filter(F.col("lap") < F.col("_cut")).groupBy(*by, "lap").agg(
+        F.min("seq").alias("_seq0"),
+        F.min_by("fuel", "seq").alias("_fuel0"),
+        F.min("fuel").alias("_fuel_min"),
+        F.max("fuel").alias("_fuel_max"),
+        F.min("time_s").alias("_t0"),
+        F.max("time_s").alias("_t_max"),
+        F.max("_H").alias("_H"),
+    )
+
+
 def stint_profile(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_id",)) -> DataFrame:
     """Per stint, the figures that drive extension, over rows with lap < cut.
 
@@ -69,16 +83,12 @@ def stint_profile(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("rac
     literals or columns of `samples` (constant within a stint).  Repeated rows change
     nothing here.
     """
+    return _profile(stint_laps(samples, hours, cut, by), by)
+
+
+def _profile(per_lap: DataFrame, by: Sequence[str]) -> DataFrame:
+    """stint_profile from the rows of stint_laps."""
     by = list(by)
-    x = samples.withColumns({"_H": _lit_or_col(hours).cast("double") * 3600.0, "_cut": _lit_or_col(cut)})
-    x = x.filter(F.col("lap") < F.col("_cut"))
-    per_lap = x.groupBy(*by, "lap").agg(
-        F.min("seq").alias("_seq0"),
-        F.min_by("fuel", "seq").alias("_fuel0"),
-        F.max("fuel").alias("_fuel_max"),
-        F.max("time_s").alias("_t_max"),
-        F.max("_H").alias("_H"),
-    )
     p1 = per_lap.groupBy(*by).agg(
         F.max("_t_max").alias("max_time"),
         (F.max("lap") - F.min("lap")).cast("int").alias("lap_span"),
@@ -122,6 +132,19 @@ def _last_copy_before(t: Column, start: Column, period: Column, limit: Column, l
     return F.when((best >= start) & fits(best), best)
 
 
+def _top_lap(per_lap: DataFrame, prof: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per stint, the highest lap left after the horizon trim, from one row per lap (_t0, its first time).
+
+    It lies in the latest copy in which a lap's first sample is still before the horizon.
+    """
+    p = per_lap.join(prof, list(by))
+    last_copy = F.col("copies") - 1
+    copy0 = F.when(F.col("_t0") < F.col("horizon"), F.col("lap"))
+    later_i = _last_copy_before(F.col("_t0"), F.lit(1), F.col("max_time"), F.col("horizon"), last_copy)
+    later = F.when(F.col("lap") > F.col("first_lap"), F.col("lap") + later_i * F.col("lap_span"))
+    return p.groupBy(*by).agg(F.max(F.greatest(copy0, later)).alias("_top_lap"))
+
+
 def extend_race(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_id",)) -> DataFrame:
     """Repeat each stint until it covers the target race length.
 
@@ -142,16 +165,8 @@ def extend_race(samples: DataFrame, hours=3, cut=70, by: Sequence[str] = ("race_
     base = checkpoint(base.dropDuplicates([*by, "seq"]))
     prof = stint_profile(base, F.col("_H") / 3600.0, F.col("_cut"), by)
 
-    # Highest lap left after the horizon trim, from one row per lap: the latest copy in
-    # which the lap's first sample is still before the horizon.
     per_lap = base.groupBy(*by, "lap").agg(F.min("time_s").alias("_t0"))
-    p = per_lap.join(prof, by)
-    last_copy = F.col("copies") - 1
-    copy0 = F.when(F.col("_t0") < F.col("horizon"), F.col("lap"))
-    later_i = _last_copy_before(F.col("_t0"), F.lit(1), F.col("max_time"), F.col("horizon"), last_copy)
-    later = F.when(F.col("lap") > F.col("first_lap"), F.col("lap") + later_i * F.col("lap_span"))
-    top = p.groupBy(*by).agg(F.max(F.greatest(copy0, later)).alias("_top_lap"))
-    prof = prof.join(top, by, "left")
+    prof = prof.join(_top_lap(per_lap, prof, by), by, "left")
 
     x = _with_figures(base, prof, by, parts)
     n_copies = F.when(F.col("passthrough"), F.lit(1)).otherwise(F.col("copies"))
@@ -268,14 +283,63 @@ def extend_race_gapless(samples: DataFrame, hours=3, anchor: str = "second_lap")
     return x.select("race_id", F.col("copy_no").cast("int"), "seq", *SAMPLE_COLUMNS)
 
 
-def fuel_and_lap_time(extended: DataFrame, by: Sequence[str] = ("race_id",), fuel_limit: float = 50.0) -> DataFrame:
-    """Per stint of extended samples: mean fuel range over laps below `fuel_limit` and mean lap time span."""
-    by = list(by)
-    per_lap = extended.groupBy(*by, "lap").agg(
-        (F.max("fuel") - F.min("fuel")).alias("fuel_range"),
-        (F.max("time_s") - F.min("time_s")).alias("lap_span_s"),
+def extended_lap_ranges(samples: DataFrame, hours: Sequence[int] = (3,), cut: int = 70) -> DataFrame:
+    """Fuel range and time span of every lap of extend_race's result, for several race lengths at once.
+
+    Copies repeat a lap with its times moved and its fuel capped, neither of which changes which of its
+    samples is highest or lowest.  So laps are copied, not samples, and the stints are reduced to laps
+    once for all race lengths.  Only where the horizon cuts through a lap that stays are the
+    samples of that lap read again.  Copies never share a lap number: later ones start after
+    the first lap.
+
+    Returns race_id, hours, lap, fuel_range, lap_span_s and passthrough (the stint is not repeated).
+    """
+    spark = samples.sparkSession
+    by = ["race_id", "hours"]
+    stints = materialize(spark, stint_laps(samples, 0, cut), "stint-laps")
+    per_lap = stints.withColumn("hours", F.explode(F.array(*[F.lit(h) for h in hours])))
+    per_lap = per_lap.withColumn("_H", F.col("hours") * 3600.0)
+    prof = _profile(per_lap, by)
+    prof = materialize(spark, prof.join(_top_lap(per_lap, prof, by), by, "left"), "stint-profiles")
+
+    x = per_lap.drop("_H").join(prof, by)
+    n_copies = F.when(F.col("passthrough"), F.lit(1)).otherwise(F.col("copies"))
+    x = x.withColumn("_i", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    x = x.filter((F.col("_i") == 0) | (F.col("lap") > F.col("first_lap")))
+    shift = F.col("_i").cast("double") * F.col("max_time")
+    new_lap = (F.col("lap") + F.col("_i") * F.col("lap_span")).cast("int")
+    x = x.withColumns({"_shift": shift, "_new_lap": new_lap})
+    x = x.filter(F.col("passthrough") | ((F.col("_t0") + F.col("_shift") < F.col("horizon")) & (new_lap < F.col("_top_lap"))))
+    whole = F.col("passthrough") | (F.col("_t_max") + F.col("_shift") < F.col("horizon"))
+
+    parts = x.filter(~whole).drop("_fuel_min", "_fuel_max", "_t_max", "_t0")
+    parts = materialize(spark, parts, "cut-laps").join(samples.select("race_id", "lap", "time_s", "fuel"), ["race_id", "lap"])
+    parts = parts.filter(F.col("time_s") + F.col("_shift") < F.col("horizon"))
+    keys = [*by, "_new_lap", "_i", "lap", "fix_lap", "ref_fuel", "_shift", "passthrough"]
+    parts = parts.groupBy(*keys).agg(
+        F.min("fuel").alias("_fuel_min"),
+        F.max("fuel").alias("_fuel_max"),
+        F.min("time_s").alias("_t0"),
+        F.max("time_s").alias("_t_max"),
+    )
+    laps = x.filter(whole).select(*parts.columns).unionByName(parts)
+
+    def capped(fuel: str) -> Column:
+        clamp = (F.col("_i") > 0) & F.col("lap").eqNullSafe(F.col("fix_lap"))
+        return F.when(clamp, F.least(fuel, "ref_fuel")).otherwise(F.col(fuel))
+
+    return laps.select(
+        *by,
+        F.col("_new_lap").alias("lap"),
+        (capped("_fuel_max") - capped("_fuel_min")).alias("fuel_range"),
+        ((F.col("_t_max") + F.col("_shift")) - (F.col("_t0") + F.col("_shift"))).alias("lap_span_s"),
+        "passthrough",
     )
-    return per_lap.groupBy(*by).agg(
+
+
+def fuel_and_lap_time(laps: DataFrame, by: Sequence[str] = ("race_id",), fuel_limit: float = 50.0) -> DataFrame:
+    """Per stint, from its laps' ranges: mean fuel range over laps below `fuel_limit` and mean lap time span."""
+    return laps.groupBy(*by).agg(
         F.avg(F.when(F.col("fuel_range") < fuel_limit, F.col("fuel_range"))).alias("avg_fuel_per_lap"),
         F.avg("lap_span_s").alias("avg_lap_time"),
     )

@@ -29,10 +29,8 @@ def setup_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def setup_fuel_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per setup and offered race length, the refuelling stops and fuel that its practice stints project."""
     t = Tables(spark, folder)
-    repeatable = X.stint_profile(t.stint_samples).filter(~F.col("passthrough")).select("race_id")
-    every = t.stint_samples.withColumn("hours", F.explode(F.array(*[F.lit(h) for h in OFFERED_HOURS])))
-    extended = X.extend_race(every, F.col("hours"), 70, by=("race_id", "hours")).join(repeatable, "race_id", "left_semi")
-    return A.setup_fuel_forecast(extended, t.race_meta)
+    laps = X.extended_lap_ranges(t.stint_samples, OFFERED_HOURS).filter(~F.col("passthrough"))
+    return A.setup_fuel_forecast(laps, t.race_meta)
 
 
 def driver_best_laps(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +90,7 @@ def race_vs_baseline(spark: SparkSession, folder: str, baseline_id: str | None =
 
 def stint_vs_stored_races(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    stint_figures = X.fuel_and_lap_time(X.extend_race(t.stint_samples, 3, 70))
+    stint_figures = X.fuel_and_lap_time(X.extended_lap_ranges(t.stint_samples))
     stored = A.race_figures(R.lap_ranges(t.race_samples)).select("race_id", "avg_lap_time", "avg_fuel_per_lap")
     return A.stint_vs_stored_races(stint_figures, stored, t.race_meta)
 

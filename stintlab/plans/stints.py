@@ -45,28 +45,22 @@ def extend_race_gapless(spark: SparkSession, folder: str, hours: int = 3, anchor
 
 def fuel_per_lap_3h(spark: SparkSession, folder: str) -> DataFrame:
     """Fuel per lap of every setup over a three-hour race: extend each stint, then average per-lap fuel use."""
-    extended = X.extend_race(Tables(spark, folder).stint_samples, 3, 70)
-    figures = X.fuel_and_lap_time(extended)
+    figures = X.fuel_and_lap_time(X.extended_lap_ranges(Tables(spark, folder).stint_samples))
     return figures.filter(F.col("avg_fuel_per_lap").isNotNull()).select("race_id", "avg_fuel_per_lap")
 
 
 def extend_all_lengths_fuel(spark: SparkSession, folder: str) -> DataFrame:
     """Fuel per lap and mean lap time of every stint at every offered race length, in one pass."""
-    stints = Tables(spark, folder).stint_samples
-    every = stints.withColumn("hours", F.explode(F.array(*[F.lit(h) for h in OFFERED_HOURS])))
-    extended = X.extend_race(every, F.col("hours"), 70, by=("race_id", "hours"))
-    figures = X.fuel_and_lap_time(extended, by=("race_id", "hours"))
-    return figures.select("race_id", F.col("hours").cast("int"), "avg_fuel_per_lap", "avg_lap_time")
+    return X.fuel_and_lap_time(
+        X.extended_lap_ranges(Tables(spark, folder).stint_samples, OFFERED_HOURS), by=("race_id", "hours")
+    )
 
 
 def pit_stop_forecast(spark: SparkSession, folder: str, hours: int = 3) -> DataFrame:
     """Refuelling stops each stint implies over a race of `hours`: laps of the extension whose fuel range passes 50."""
-    extended = X.extend_race(Tables(spark, folder).stint_samples, hours, 70)
-    per_lap = extended.groupBy("race_id", "lap").agg((F.max("fuel") - F.min("fuel")).alias("fuel_range"))
-    return per_lap.groupBy("race_id").agg(
-        F.lit(hours).cast("int").alias("hours"),
-        F.count(F.when(F.col("fuel_range") > 50, 1)).alias("fuel_stops"),
-        F.count("lap").alias("laps"),
+    laps = X.extended_lap_ranges(Tables(spark, folder).stint_samples, [hours])
+    return laps.groupBy("race_id", "hours").agg(
+        F.count(F.when(F.col("fuel_range") > 50, 1)).alias("fuel_stops"), F.count("lap").alias("laps")
     )
 
 
