@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintlab.session import materialize
 from stintlab.sources.tables import table_path
 
 
@@ -94,6 +95,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum(F.col("good").cast("double")), F.lit(0.0)).alias("good"), F.count("good").alias("n"))
         .select("host", domain.alias("domain"), suffix.alias("suffix"), "good", "n")
     )
+    # Every level and its prior read these counts.
+    hosts = materialize(outcomes.sparkSession, hosts, "host-outcomes")
     total = hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("mean")).scalar()
     groups = hosts.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("n").alias("n")).withColumn("mean", total)
     parents = _shrunk(groups).select("suffix", F.col("estimate").alias("mean"))
@@ -116,7 +119,8 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame:
 
     Returns page_id, host, path, rule (the rule that decides, else null), verdict (allow or block)
     and host_upper, the bound that decides without a rule.  The rules' own verdicts are the outcomes that
-    reputation is learned from.
+    reputation is learned from.  A null url has an empty host and path and fits no rule.  Every row
+    gets a verdict of its own, repeated rows too; without rows there are none.
     """
     host, path = host_and_path("url")
     found = pages.select("page_id", host.alias("host"), path.alias("path"))
