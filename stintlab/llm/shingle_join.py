@@ -12,8 +12,10 @@ is taken in blocks, and size bounds keep all but a few pairs out of it:
     have one in common.  The rows of a key column go to the block of its most typical row, so
     that copies of one text meet in one block.
 4.  A block multiplies its rows: first the typical row by all, then each row not linked to it
-    by all.  Large blocks are split into tiles, each with two parts of the rows.  A block
-    returns no more links than join its rows into their groups.
+    by all.  Large blocks are split into parts, and the typical row goes to each of them.  Only
+    the rows that their own part leaves apart from the typical row go on to the other parts, so
+    copies of one text are sent once however many they are.  A block returns no more links than
+    join its rows into their groups.
 
 Columns that a large share of rows have (a licence, a common passage) come last in the order of
 columns and are never gathered in one task.
@@ -36,7 +38,7 @@ from stintlab.sources.tables import table_path
 
 #: Links need 100 * shared shingles >= SIMILARITY * shingles in either.
 SIMILARITY = 75
-#: Cells (row and column) that one task holds when columns are counted, and one tile when rows are multiplied.
+#: Cells (row and column) that one task holds when columns are counted, and one part of a block when rows are multiplied.
 BLOCK_CELLS = 4_000_000
 TILE_CELLS = 2_000_000
 #: A column is common if at least one row in so many has it.
@@ -197,31 +199,55 @@ def shared_columns(dealt: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-    """Links that join the rows of one tile (set_id, n_shingles, columns, typical) into their groups."""
-    names, sizes = tile["set_id"].to_numpy(), tile["n_shingles"].to_numpy()
-    lengths = tile["columns"].map(len).to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    distinct, cells = np.unique(np.concatenate(tile["columns"].to_list()), return_inverse=True)
-    group, links = np.arange(len(tile)), []
-    marked = np.zeros(len(distinct), bool)
-
-    def multiply(row: int) -> None:
-        own = cells[starts[row] : starts[row] + lengths[row]]
-        marked[own] = True
-        overlap = np.add.reduceat(marked[cells], starts, dtype=np.int64)
-        marked[own] = False
-        similar = 100 * overlap >= SIMILARITY * (sizes + sizes[row] - overlap)
+class Product:
+    """Rows (set_id, n_shingles, columns) to multiply by each other, and the links that join them into groups."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.names, self.sizes = rows["set_id"].to_numpy(), rows["n_shingles"].to_numpy()
+        self.lengths = rows["columns"].map(len).to_numpy()
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        distinct, self.cells = np.unique(np.concatenate(rows["columns"].to_list()), return_inverse=True)
+        self.marked = np.zeros(len(distinct), bool)
+        self.group = np.arange(len(rows))
+        self.links: list[tuple[int, int]] = []
+
+    def multiply(self, row: int) -> None:
+        """Link `row` with all rows similar to it that are not in its group yet."""
+        own = self.cells[self.starts[row] : self.starts[row] + self.lengths[row]]
+        self.marked[own] = True
+        overlap = np.add.reduceat(self.marked[self.cells], self.starts, dtype=np.int64)
+        self.marked[own] = False
+        similar = 100 * overlap >= SIMILARITY * (self.sizes + self.sizes[row] - overlap)
+        group = self.group
         for other in np.flatnonzero(similar & (group != group[row])):
             if group[other] != group[row]:
-                links.append((names[row], names[other]))
+                self.links.append((self.names[row], self.names[other]))
                 group[group == group[other]] = group[row]
 
-    typical = int(np.flatnonzero(names == tile["typical"].iloc[0])[0])
-    multiply(typical)
-    for row in np.flatnonzero(group != group[typical]):
-        multiply(row)
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+def links_in_part(part: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the rows of one part of a block into their groups.
+
+    If the block has more parts, rows apart from the typical row's group follow, with b null.
+    """
+    product = Product(part)
+    typical = int(np.flatnonzero(product.names == part["typical"].iloc[0])[0])
+    product.multiply(typical)
+    for row in np.flatnonzero(product.group != product.group[typical]):
+        product.multiply(row)
+    links = np.array(product.links, np.int64).reshape(-1, 2)
+    apart = product.names[product.group != product.group[typical]] if part["parts"].iloc[0] > 1 else links[:0, 0]
+    b = pd.array(np.append(links[:, 1], np.zeros(len(apart), np.int64)), "Int64")
+    b[len(links) :] = pd.NA
+    return pd.DataFrame({"typical": part["typical"].iloc[0], "a": np.append(links[:, 0], apart), "b": b})
+
+
+def links_to_part(part: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the rows marked `apart`, sent from other parts, with the rows of one part."""
+    product = Product(part)
+    for row in np.flatnonzero(part["apart"]):
+        product.multiply(row)
+    return pd.DataFrame(product.links, columns=["a", "b"], dtype="int64")
 
 
 def set_links(rows: DataFrame) -> DataFrame:
@@ -249,25 +275,50 @@ def set_links(rows: DataFrame) -> DataFrame:
     )
     members = key_cells.join(typical, "key").select("typical", "set_id").distinct()
     members = materialize(rows.sparkSession, members.join(able.select("set_id", "n_shingles"), "set_id"), "shingle-blocks")
+    # Rows go to the parts of their block by hash.
     parts = members.groupBy("typical").agg(
         F.ceil(F.sum("n_shingles") / TILE_CELLS).cast("int").alias("parts"), F.count("*").alias("n")
     )
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    every = F.expr("sequence(0, parts - 1)")
-    own = F.transform(every, lambda k: F.struct(F.least(k, F.col("part")).alias("i"), F.greatest(k, F.col("part")).alias("j")))
-    tiles = F.flatten(F.transform(every, lambda i: F.transform(F.sequence(i, F.col("parts") - 1), lambda j: F.struct(i.alias("i"), j.alias("j")))))
-    placed = (
-        members.select("typical", "set_id")
-        .join(parts.where("n > 1"), "typical")
-        .withColumn("part", part)
-        .withColumn("tile", F.explode(F.when(F.col("set_id") == F.col("typical"), tiles).otherwise(own)))
-        .select("typical", "set_id", "tile")
+    own_part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    every_part = F.expr("sequence(0, parts - 1)")
+    columns = able.select("set_id", "n_shingles", "columns")
+    placed = members.select("typical", "set_id").join(parts.where("n > 1"), "typical")
+    first = placed.withColumn(
+        "part", F.explode(F.when(F.col("set_id") == F.col("typical"), every_part).otherwise(F.array(own_part)))
+    )
+    found = materialize(
+        rows.sparkSession,
+        first.join(columns, "set_id")
+        .groupBy("typical", "part")
+        .applyInPandas(links_in_part, "typical long, a long, b long"),
+        "shingle-links",
+    )
+
+    # Rows that stay apart meet the other parts, in as many turns as keep a task's share of them small.
+    apart = found.where("b is null").select("typical", F.col("a").alias("set_id"))
+    turns = (
+        apart.join(able.select("set_id", "n_shingles"), "set_id")
+        .groupBy("typical")
+        .agg(F.ceil(F.sum("n_shingles") / TILE_CELLS).cast("int").alias("turns"))
+    )
+    placed = placed.join(turns, "typical").withColumn("own_part", own_part)
+    stored = placed.select(
+        "typical", "set_id", F.col("own_part").alias("part"), F.explode(F.expr("sequence(0, turns - 1)")).alias("turn"), F.lit(False).alias("apart")
+    )
+    sent = (
+        placed.join(apart, ["typical", "set_id"], "left_semi")
+        .withColumn("turn", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("turns")).cast("int"))
+        .withColumn("part", F.explode(every_part))
+        .where("part != own_part")
+        .select("typical", "set_id", "part", "turn", F.lit(True).alias("apart"))
     )
-    return (
-        placed.join(able.select("set_id", "n_shingles", "columns"), "set_id")
-        .groupBy("typical", "tile")
-        .applyInPandas(links_in_tile, "a long, b long")
+    across = (
+        stored.unionByName(sent)
+        .join(columns, "set_id")
+        .groupBy("typical", "part", "turn")
+        .applyInPandas(links_to_part, "a long, b long")
     )
+    return found.where("b is not null").select("a", "b").unionByName(across)
 
 
 def linked_sets(docs: DataFrame, words: int = 5, keys: tuple[str, ...] = ("doc_id",)) -> tuple[DataFrame, DataFrame]:
