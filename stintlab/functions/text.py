@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -16,6 +17,8 @@ _CELL = r'((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 # A cell with the comma before it; the line gets one in front of its first cell.
 CSV_CELL = "," + _CELL
 CSV_FIRST_CELL = "^" + _CELL
+# The characters that Unicode calls white space.
+_SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
 
@@ -75,3 +78,22 @@ def driver_key(names: pd.Series) -> pd.Series:
     the metadata table (one row per upload), never on samples.
     """
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).casefold())
+
+
+def _tidy(name: str) -> str:
+    tidy = _SPACES.sub(" ", unicodedata.normalize("NFC", name)).strip(" ")
+    surname, comma, first = tidy.partition(",")
+    surname, first = surname.strip(" "), first.strip(" ")
+    return f"{first} {surname}" if comma and surname and first and "," not in first else tidy
+
+
+@F.pandas_udf(T.StringType())
+def tidy_name(names: pd.Series) -> pd.Series:
+    """A person's name in Unicode NFC with single spaces, "Surname, First" turned into "First Surname"."""
+    return names.map(lambda s: None if s is None else _tidy(s))
+
+
+@F.pandas_udf(T.StringType())
+def folded_text(texts: pd.Series) -> pd.Series:
+    """Text in full Unicode case folding, which Spark's lower() does not do (ß equals ss)."""
+    return texts.map(lambda s: None if s is None else s.casefold())

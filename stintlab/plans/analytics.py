@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from stintlab.operators import analytics as A
 from stintlab.operators import approx as Q
 from stintlab.operators import audit as U
+from stintlab.operators import driver_effects, new_tracks, strategy
 from stintlab.operators import extend as X
 from stintlab.operators import pits as P
 from stintlab.operators import ranges as R
 from stintlab.operators import reports as rep
 from stintlab.schema import OFFERED_HOURS
-from stintlab.session import chunk_rows
+from stintlab.session import chunk_rows, materialize
 from stintlab.sources.tables import Tables, table_path
 
 
@@ -88,6 +89,26 @@ def race_vs_baseline(spark: SparkSession, folder: str, baseline_id: str | None =
     return A.race_vs_baseline(R.lap_ranges(t.race_samples), t.comparison, baseline_id or "", chunk_rows(spark))
 
 
+def driver_adjusted_setups(spark: SparkSession, folder: str) -> DataFrame:
+    """The lap time that each setup would give an average driver, whoever drove it."""
+    t = Tables(spark, folder)
+    return driver_effects.driver_adjusted_setups(driver_effects.driven_setups(_all_clean_laps(spark, t), t.race_meta))
+
+
+def new_track_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuel, tyre wear and laps per tank to expect from each setup on tracks where it has not raced."""
+    t = Tables(spark, folder)
+    use = new_tracks.race_use(R.lap_ranges(t.race_samples, most_fuel=F.max("fuel")))
+    return new_tracks.new_track_forecast(use, rep.current_races(t.race_meta), t.track_lengths)
+
+
+def pit_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per setup and offered race length, the number of pit stops that finishes soonest."""
+    t = Tables(spark, folder)
+    laps = materialize(spark, R.lap_ranges(t.race_samples, most_fuel=F.max("fuel")), "laps")
+    return strategy.pit_strategy(strategy.setup_pace(laps, rep.current_races(t.race_meta), chunk_rows(spark)))
+
+
 def stint_vs_stored_races(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     stint_figures = X.fuel_and_lap_time(X.extended_lap_ranges(t.stint_samples))

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from stintlab.operators import audit as aud
 from stintlab.operators import laps as L
 from stintlab.operators import pits as P
+from stintlab.operators import repair
 from stintlab.operators import reports as rep
 from stintlab.operators.reports import current_races
 from stintlab.plans.load import seeded_store
@@ -107,6 +108,36 @@ def remove_reuploads(spark: SparkSession, folder: str, store: TableStore | None
     return removed
 
 
+# -- repairs -------------------------------------------------------------------
+
+
+def repair_sensor_glitches(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Write a copy of all samples without one-sample glitches in fuel and wear, and list the readings changed.
+
+    The copy (`repaired_samples`) and the list (`sensor_repairs`) are tables of the store and switch together.
+    The stored samples stay as they are.
+    """
+    store = store or seeded_store(spark, folder, "repairs")
+    tx = store.begin()
+    samples = store.read("race_samples", tx.base)
+    repairs = spark.read.parquet(tx.overwrite("sensor_repairs", repair.glitch_repairs(samples, chunk_rows(spark))))
+    tx.overwrite("repaired_samples", repair.with_repairs(samples, repairs))
+    tx.commit()
+    return store.read("sensor_repairs")
+
+
+def unify_driver_names(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Give each driver one name in the stored metadata; returns the texts replaced, none on a second run."""
+    store = store or seeded_store(spark, folder, "drivers")
+    tx = store.begin()
+    meta = store.read("race_meta", tx.base)
+    renames = materialize(spark, repair.driver_renames(meta), "driver-renames")
+    if not renames.isEmpty():
+        tx.overwrite("race_meta", repair.with_driver_names(meta, renames))
+        tx.commit()
+    return renames
+
+
 # -- incremental totals --------------------------------------------------------
 
 TOTALS_STATE = T.StructType(

@@ -64,6 +64,8 @@ RACE_META = T.StructType(
 
 RACE_IDS = T.StructType([_f("race_id", T.StringType())])
 
+TRACK_LENGTHS = T.StructType([_f("track", T.StringType()), _f("lap_km", T.DoubleType())])
+
 LOGGER_LINES = T.StructType(
     [_f("file_path", T.StringType()), _f("line_no", T.LongType()), _f("line", T.StringType())]
 )
@@ -84,6 +86,7 @@ TABLE_SCHEMAS = {
     "race_meta": RACE_META,
     "comparison": RACE_IDS,
     "last_upload": RACE_IDS,
+    "track_lengths": TRACK_LENGTHS,
     "logger_lines": LOGGER_LINES,
     "upload_requests": UPLOAD_REQUESTS,
 }

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["logger_lines", "upload_requests", "stint_samples", "race_samples", "race_meta", "comparison", "last_upload"]
+TABLES = ["logger_lines", "upload_requests", "stint_samples", "race_samples", "race_meta", "comparison", "last_upload", "track_lengths"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

@@ -6,9 +6,11 @@ from stintlab.operators import analytics as ana
 from stintlab.operators import audit as aud
 from stintlab.operators import extend as ext
 from stintlab.operators import laps as lap_ops
+from stintlab.operators import new_tracks
 from stintlab.operators import pits as pit_ops
+from stintlab.operators import repair
 from stintlab.operators import reports as rep
-from stintlab.plans import analytics, reports, stints
+from stintlab.plans import analytics, maintenance, reports, stints
 
 from .conftest import data_dir
 from .frames import assert_same_rows, duck
@@ -46,6 +48,8 @@ CASES = {
     "refuel_time_loss": (analytics.refuel_time_loss, ana.REFUEL_TIME_LOSS_SQL),
     "pit_stop_summary": (analytics.pit_stop_summary, ana.PIT_STOP_SUMMARY_SQL),
     "race_vs_baseline": (analytics.race_vs_baseline, ana.RACE_VS_BASELINE_SQL),
+    "new_track_forecast": (analytics.new_track_forecast, new_tracks.NEW_TRACK_FORECAST_SQL),
+    "repair_sensor_glitches": (maintenance.repair_sensor_glitches, repair.GLITCH_REPAIRS_SQL),
     "orphan_races": (analytics.orphan_races, aud.ORPHAN_RACES_SQL),
     "late_sample_audit": (analytics.late_sample_audit, aud.LATE_SAMPLE_AUDIT_SQL),
     "reupload_groups": (analytics.reupload_groups, aud.REUPLOAD_GROUPS_SQL),
