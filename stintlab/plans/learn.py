@@ -6,7 +6,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from stintlab.operators import forecast as fc
 from stintlab.operators import ranges as R
 from stintlab.schema import TYRES
-from stintlab.session import chunk_rows
+from stintlab.session import chunk_rows, materialize
 from stintlab.sources.tables import Tables
 
+# Setup and track names are hashed to this many features, however many names the store holds.
+NAME_FEATURES = 1 << 14
 LAP_FEATURES = ["lap_span_s", "fuel_range", "tyre_range"]
 
 
@@ -70,7 +72,9 @@ def cluster_laps(
 
 
 def lap_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return cluster_laps(lap_features(R.lap_ranges(Tables(spark, folder).race_samples)))
+    features = lap_features(R.lap_ranges(Tables(spark, folder).race_samples))
+    # Scaling, clustering and naming each read the laps again.
+    return cluster_laps(materialize(spark, features, "lap-features"))
 
 
 def model_frame(samples: DataFrame, meta: DataFrame) -> DataFrame:
@@ -88,13 +92,10 @@ def model_frame(samples: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def fit_lap_time_model(train: DataFrame):
-    """Linear model of lap time on fuel load, tyre wear, lap number, setup and track (both one-hot)."""
+    """Linear model of lap time on fuel load, tyre wear, lap number, setup and track (both hashed to NAME_FEATURES)."""
     stages = [
-        StringIndexer(inputCols=["config_name", "track"], outputCols=["_setup", "_track"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_setup", "_track"], outputCols=["_setup_vec", "_track_vec"], handleInvalid="keep"),
-        VectorAssembler(
-            inputCols=["fuel_load", "tyre_wear", "lap_d", "_setup_vec", "_track_vec"], outputCol="_features"
-        ),
+        FeatureHasher(inputCols=["config_name", "track"], outputCol="_names", numFeatures=NAME_FEATURES),
+        VectorAssembler(inputCols=["fuel_load", "tyre_wear", "lap_d", "_names"], outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="lap_span_s", predictionCol="predicted_s", regParam=0.01),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("lap_d", F.col("lap").cast("double")))
