@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,9 +13,10 @@ from stintlab.operators import laps as L
 from stintlab.operators import pits as P
 from stintlab.operators import repair
 from stintlab.operators import reports as rep
+from stintlab.operators import scan
 from stintlab.operators.reports import current_races
 from stintlab.plans.load import seeded_store
-from stintlab.schema import RACE_IDS, RACE_META, RACE_SAMPLES, SAMPLE_COLUMNS
+from stintlab.schema import RACE_IDS, RACE_META, RACE_SAMPLES
 from stintlab.session import chunk_rows, materialize, new_work_dir
 from stintlab.sources import exports
 from stintlab.sources.store import TableStore
@@ -28,13 +29,13 @@ def compacted_samples(samples: DataFrame) -> DataFrame:
     """One row per (race_id, seq), keeping the earliest loaded_at, range-clustered by race and seq.
 
     Range partitioning samples the keys to cut even slices, so a very long race is split
-    over many files in seq order instead of landing in one.
+    over many files in seq order instead of landing in one.  Copies of a sample meet in one slice
+    and stand side by side once it is sorted, so the samples are shuffled and sorted only once.
     """
-    others = [c for c in SAMPLE_COLUMNS]
-    distinct = samples.groupBy("race_id", "seq").agg(
-        *[F.any_value(c).alias(c) for c in others], F.min("loaded_at").alias("loaded_at")
-    )
-    return distinct.repartitionByRange("race_id", "seq").sortWithinPartitions("race_id", "seq").select(*RACE_SAMPLES.names)
+    copies = Window.partitionBy("race_id", "seq").orderBy(F.col("loaded_at").asc_nulls_last())
+    sliced = samples.select(*RACE_SAMPLES.names).repartitionByRange("race_id", "seq")
+    first = sliced.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    return first.sortWithinPartitions("race_id", "seq")
 
 
 def compact_race_samples(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
