@@ -7,20 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintlab.operators import scan
 from stintlab.schema import SAMPLE_COLUMNS
 
 
-def content_fingerprint(cols: Sequence[Column]) -> list[Column]:
-    """Order-independent aggregates identifying a set of distinct rows.
+def row_hashes(cols: Sequence[Column]) -> list[Column]:
+    """Two independent 64-bit hashes of a row, which stand for it in a content_fingerprint."""
+    return [F.xxhash64(F.lit(0x51), *cols).alias("_r1"), F.xxhash64(F.lit(0x7E3), *cols).alias("_r2")]
 
-    Two independent 64-bit hashes of each row are summed (as decimals, so nothing
-    overflows) together with the row count; equal sets give equal fingerprints, and
-    different sets collide with negligible probability.  The aggregates combine
-    map-side, so a group never has to be gathered in one place.
+
+def content_fingerprint() -> list[Column]:
+    """Order-independent aggregates identifying a set of distinct rows by their row_hashes.
+
+    The hashes are summed (as decimals, so nothing overflows) together with the row count;
+    equal sets give equal fingerprints, and different sets collide with negligible
+    probability.  The aggregates combine map-side, so a group never has to be gathered in one place.
     """
-    h1 = F.xxhash64(F.lit(0x51), *cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit(0x7E3), *cols).cast("decimal(38,0)")
-    return [F.count("*").alias("_n"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2")]
+    sums = [F.sum(F.col(r).cast("decimal(38,0)")).alias(h) for r, h in (("_r1", "_h1"), ("_r2", "_h2"))]
+    return [F.count("*").alias("_n"), *sums]
 
 
 def identical_groups(fingerprints: DataFrame, member: str, size_name: str) -> DataFrame:
@@ -34,12 +38,13 @@ def identical_groups(fingerprints: DataFrame, member: str, size_name: str) -> Da
 
 
 def reupload_groups(samples: DataFrame) -> DataFrame:
-    """Races whose sets of distinct samples are identical: the same log stored under several ids."""
-    distinct = samples.select("race_id", "seq", *SAMPLE_COLUMNS).dropDuplicates(["race_id", "seq"])
-    prints = distinct.groupBy("race_id").agg(
-        *content_fingerprint([F.col("seq"), *[F.col(c) for c in SAMPLE_COLUMNS]])
-    )
-    return identical_groups(prints, "race_id", "samples")
+    """Races whose sets of distinct samples are identical: the same log stored under several ids.
+
+    Samples are hashed where they are read, so their channels are not shuffled.
+    """
+    hashed = samples.select("race_id", "seq", *row_hashes([F.col(c) for c in ["seq", *SAMPLE_COLUMNS]]))
+    distinct = scan.one_per_key(hashed, "race_id", "seq")
+    return identical_groups(distinct.groupBy("race_id").agg(*content_fingerprint()), "race_id", "samples")
 
 
 def surplus_races(groups: DataFrame, meta: DataFrame) -> DataFrame:
@@ -65,7 +70,8 @@ def redirected(selection: DataFrame, surplus: DataFrame) -> DataFrame:
 
 def duplicate_log_files(lines: DataFrame) -> DataFrame:
     """Raw log files whose lines, in line order, are identical to another file's (a trailing CR counts)."""
-    prints = lines.groupBy("file_path").agg(*content_fingerprint([F.col("line_no"), F.col("line")]))
+    hashed = lines.select("file_path", *row_hashes([F.col("line_no"), F.col("line")]))
+    prints = hashed.groupBy("file_path").agg(*content_fingerprint())
     return identical_groups(prints, "file_path", "lines")
 
 
