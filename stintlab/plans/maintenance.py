@@ -156,7 +156,7 @@ HIGH_WATER = "high_water_mark"
 
 def totals_delta(new_rows: DataFrame) -> DataFrame:
     """Per-race partial totals of newly appended rows (repeats of (race_id, seq) within them counted once)."""
-    distinct = new_rows.select("race_id", "seq", "lap", "ground_speed", "time_s").dropDuplicates(["race_id", "seq"])
+    distinct = scan.one_per_key(new_rows.select("race_id", "seq", "lap", "ground_speed", "time_s"), "race_id", "seq")
     return distinct.groupBy("race_id").agg(
         F.min("lap").alias("min_lap"),
         F.max("lap").alias("max_lap"),
