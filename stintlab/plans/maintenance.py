@@ -89,7 +89,8 @@ def remove_reuploads(spark: SparkSession, folder: str, store: TableStore | None
     tx = store.begin()
     samples, meta = store.read("race_samples", tx.base), store.read("race_meta", tx.base)
     selections = {name: store.read(name, tx.base) for name in ("comparison", "last_upload")}
-    surplus = materialize(spark, aud.surplus_races(aud.reupload_groups(samples), meta), "surplus-races")
+    groups = materialize(spark, aud.reupload_groups(samples), "reupload-groups")
+    surplus = materialize(spark, aud.surplus_races(groups, meta), "surplus-races")
 
     def rows_of(table: DataFrame, name: str) -> DataFrame:
         return table.join(surplus, "race_id", "left_semi").groupBy("race_id").agg(F.count("*").alias(name))
