@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintlab.operators import scan
+
 # percentile_approx accuracy: the rank error is at most n / ACCURACY.
 ACCURACY = 10000
 # HyperLogLog sketch size (log2 of buckets): relative standard error about 1.04 / sqrt(2 ** 14), under 1%.
@@ -13,7 +15,7 @@ HLL_LG_K = 14
 
 def speed_percentiles(samples: DataFrame) -> DataFrame:
     """Per race over distinct samples: the exact count and approximate 5th, 50th and 95th ground-speed percentiles."""
-    distinct = samples.select("race_id", "seq", "ground_speed").dropDuplicates(["race_id", "seq"])
+    distinct = scan.one_per_key(samples.select("race_id", "seq", "ground_speed"), "race_id", "seq")
     q = F.percentile_approx("ground_speed", [0.05, 0.5, 0.95], ACCURACY)
     out = distinct.groupBy("race_id").agg(F.count("*").alias("samples"), q.alias("_q"))
     return out.select("race_id", "samples", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p05", "p50", "p95"])])
