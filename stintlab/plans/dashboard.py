@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stintlab.operators import ranges as R
 from stintlab.operators import reports as rep
+from stintlab.operators import scan
 from stintlab.schema import TYRES
 from stintlab.session import chunk_rows, materialize
 from stintlab.sources.tables import Tables
@@ -22,7 +23,8 @@ PANEL_COLUMNS = ["panel", "race_id", "lap", "metric", "value", "text"]
 
 def lap_table(samples: DataFrame) -> DataFrame:
     """Per race and lap: lap ranges plus sample count and ground-speed sum over distinct samples."""
-    distinct = samples.dropDuplicates(["race_id", "seq"])
+    channels = samples.select("race_id", "seq", "lap", "time_s", "fuel", "ground_speed", *TYRES)
+    distinct = scan.one_per_key(channels, "race_id", "seq")
     aggs = [
         F.max("time_s").alias("_t1"), F.min("time_s").alias("_t0"),
         F.max("fuel").alias("_f1"), F.min("fuel").alias("_f0"),
