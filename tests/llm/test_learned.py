@@ -1,5 +1,7 @@
 """Language, quality rules, quality model: held-out accuracy, and defined results for odd rows."""
 
+import numpy as np
+
 from stintlab.llm import language, quality_model, quality_rules
 from stintlab.llm.text_measures import Measures
 from tests.conftest import data_dir
@@ -38,6 +40,20 @@ def test_quality_of_odd_rows(spark):
     assert quality_model.keep_good(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_quality_model_learns_from_every_pair(spark):
+    rng = np.random.default_rng(5)
+    good = rng.random(700) < 0.4
+    x = rng.normal(size=(700, len(quality_model.features("")))) + 0.3 * good[:, None]
+    rows = spark.createDataFrame([(bool(g), v.tolist()) for g, v in zip(good, x)], "good boolean, x array<double>")
+    model = quality_model.fit(rows.repartition(5))
+    z = model.standard(x)
+    pairs = (z[good][:, None] - z[~good][None]).reshape(-1, x.shape[1])
+    wrong = 1 / (1 + np.exp(pairs @ model.weights))
+    slope = pairs.T @ wrong / len(pairs) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 2e-3 < 0.02 < np.abs(pairs.mean(axis=0) / 2).max()
+    assert abs(model.threshold - np.quantile(model.raw_scores(x), 1 - good.mean())) < 0.01
+
+
 def test_measures():
     m = Measures("a b c x\na b c y\n\na b c x\n#& é")
     assert (m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words) == (14, 15, 2, 1, 11)
