@@ -103,7 +103,8 @@ def late_sample_audit(samples: DataFrame) -> DataFrame:
         F.sum("_n").alias("rows"),
         F.min_by("_n", "loaded_at").alias("_first_rows"),
     )
-    distinct = samples.select("race_id", "seq").distinct().groupBy("race_id").agg(F.count("*").alias("_distinct"))
+    distinct = scan.one_per_key(samples.select("race_id", "seq"), "race_id", "seq")
+    distinct = distinct.groupBy("race_id").agg(F.count("*").alias("_distinct"))
     out = appends.join(distinct, "race_id").select(
         "race_id", "first_loaded_at", "last_loaded_at", "appends", "rows",
         (F.col("rows") - F.col("_first_rows")).alias("late_rows"),
