@@ -45,16 +45,21 @@ ALIGNED = (
 
 
 class Alignment(NamedTuple):
-    """Aligned words: per word the ids of both tokenizers and where its links end, then all links and groups.
+    """Aligned words, the ids of both tokenizers for all of them, and where each word's ids and links end.
 
-    `groups` holds the words' groups as text, each group closed by a semicolon.
+    `linked` marks the first ids that end where one of the second does, and `beside` has the position of
+    each first id's next end among the second.
     """
 
-    n_a: np.ndarray
-    n_b: np.ndarray
-    link_end: np.ndarray
+    words: list[Word]
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    a_stops: np.ndarray
+    b_stops: np.ndarray
+    linked: np.ndarray
+    beside: np.ndarray
     links: np.ndarray
-    groups: list[str]
+    link_ends: np.ndarray
 
 
 class Aligner:
@@ -89,15 +94,17 @@ class Aligner:
             return bytes([int(piece[3:-1], 16)])
         return piece.replace("▁", " ").encode()
 
-    def align(self, words: list[Word]) -> tuple[list[str], Alignment]:
-        """The alignment of `words`, and the texts of those in it: all that both tokenizers keep byte by byte."""
+    def align(self, words: list[Word]) -> Alignment:
+        """The alignment of those of `words` that both tokenizers keep byte by byte."""
         texts = list(map(spelled, words))
         # Words that start anew after any other word are encoded many at a time.
-        free = [_AFTER_ANY.fullmatch(text) is not None for text in texts]
+        free = list(map(_AFTER_ANY.fullmatch, texts))
         joined = list(compress(texts, free))
         runs = [joined[at : at + _RUN] for at in range(0, len(joined), _RUN)]
         kept, a, b = self._encode(runs + [[text] for text, is_free in zip(texts, free) if not is_free])
-        return kept, self._link(kept, np.array(a, np.int64), np.array(b, np.int64))
+        if kept != texts:
+            words = list(map(dict(zip(texts, words)).__getitem__, kept))
+        return self._link(words, kept, np.array(a, np.int64), np.array(b, np.int64))
 
     def _encode(self, runs: list[list[str]]) -> tuple[list[str], list[int], list[int]]:
         """Encode each run as one text; a run whose bytes change is halved until the words at fault stand alone."""
@@ -119,28 +126,29 @@ class Aligner:
     def _same_bytes(self, whole: bytes, a: list[int], b: list[int]) -> bool:
         return b"".join(map(self._a_bytes.__getitem__, a)) == whole == b"".join(map(self._b_bytes.__getitem__, b))
 
-    def _link(self, texts: list[str], a_ids: np.ndarray, b_ids: np.ndarray) -> Alignment:
+    def _link(self, words: list[Word], texts: list[str], a_ids: np.ndarray, b_ids: np.ndarray) -> Alignment:
         """Link the ids of all words at once, as if the words were one text."""
         a_ends, b_ends = self._a_sizes[a_ids].cumsum(), self._b_sizes[b_ids].cumsum()
-        text_ends = np.fromiter((len(text.encode()) for text in texts), np.int64, len(texts)).cumsum()
+        text_ends = np.fromiter(map(len, map(str.encode, texts)), np.int64, len(texts)).cumsum()
         a_stops, b_stops = (np.searchsorted(ends, text_ends, "right") for ends in (a_ends, b_ends))
         beside = np.searchsorted(b_ends, a_ends)
         linked = b_ends[beside] == a_ends if len(a_ends) else np.zeros(0, bool)
-        closes = np.zeros(len(b_ids), bool)
-        closes[beside[linked]] = True
+        links = a_ids[linked] * self.width + b_ids[beside[linked]]
+        link_ends = np.concatenate([[0], linked.cumsum()])[a_stops]
+        return Alignment(words, a_ids, b_ids, a_stops, b_stops, linked, beside, links, link_ends)
+
+    def groups(self, found: Alignment) -> list[str]:
+        """Each word's groups as text, each group closed by a semicolon."""
+        closes = np.zeros(len(found.b_ids), bool)
+        closes[found.beside[found.linked]] = True
         # Each group's A ids come before its B ids; a group's number is how many links lie before it.
-        codes = np.concatenate([a_ids + linked * len(self._a_bytes), b_ids + closes * self.width + 2 * len(self._a_bytes)])
-        group = np.concatenate([2 * (linked.cumsum() - linked), 2 * (closes.cumsum() - closes) + 1])
+        a_codes = found.a_ids + found.linked * len(self._a_bytes)
+        codes = np.concatenate([a_codes, found.b_ids + closes * self.width + 2 * len(self._a_bytes)])
+        group = np.concatenate([2 * (found.linked.cumsum() - found.linked), 2 * (closes.cumsum() - closes) + 1])
         codes = codes[np.argsort(group, kind="stable")]
         text = "".join(map(self._texts.__getitem__, codes.tolist()))
-        ends = np.concatenate([[0], self._text_sizes[codes].cumsum()])[a_stops + b_stops].tolist()
-        return Alignment(
-            np.diff(a_stops, prepend=0),
-            np.diff(b_stops, prepend=0),
-            np.concatenate([[0], linked.cumsum()])[a_stops],
-            a_ids[linked] * self.width + b_ids[beside[linked]],
-            [text[start:end] for start, end in zip([0, *ends], ends)],
-        )
+        ends = np.concatenate([[0], self._text_sizes[codes].cumsum()])[found.a_stops + found.b_stops].tolist()
+        return [text[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def _byte_letters() -> dict[str, int]:
@@ -167,14 +175,30 @@ def link_memory(bpe_path: str, piece_path: str) -> WordMemory:
     align = aligner(bpe_path, piece_path).align
 
     def links_of(words: list[Word]) -> Iterator[list[int] | None]:
-        texts, found = align(words)
-        links, ends = found.links.tolist(), found.link_end.tolist()
-        each = dict(zip(texts, (links[start:end] for start, end in zip([0, *ends], ends))))
-        return map(each.get, map(spelled, words))
+        found = align(words)
+        links, ends = found.links.tolist(), found.link_ends.tolist()
+        each = dict(zip(found.words, [links[start:end] for start, end in zip([0, *ends], ends)]))
+        return map(each.get, words)
 
     return WordMemory(links_of, MOST_WORDS)
 
 
+def _count(texts: list[str | None], memory: WordMemory) -> dict[int, int]:
+    """How often each pair is linked in `texts`, from the links that `memory` has of each word."""
+    split = [cut_words(text, space_first=True) if text else [] for text in texts]
+    words = Counter(chain.from_iterable(split))
+    known = memory.values([words])
+    if not memory.empty.isdisjoint(words):
+        words = Counter(chain.from_iterable(filter(memory.empty.isdisjoint, split)))
+    links = list(map(known.__getitem__, words))
+    sizes = np.fromiter(map(len, links), np.int64, len(links))
+    times = np.fromiter(words.values(), np.int64, len(words)).repeat(sizes)
+    pairs, at = np.unique(np.fromiter(chain.from_iterable(links), np.int64, len(times)), return_inverse=True)
+    counts = np.zeros(len(pairs), np.int64)
+    np.add.at(counts, at, times)
+    return dict(zip(pairs.tolist(), counts.tolist()))
+
+
 def _split(texts: list[str | None], memory: WordMemory) -> tuple[list[list[Word]], dict]:
     """The words of each text and their values in `memory`; no words for a text that cannot be aligned.
 
@@ -216,15 +240,16 @@ class LinkCounts:
         if self._word_totals is None:
 
             def totals_of(words: list[Word]) -> Iterator[tuple | None]:
-                texts, found = aligner.align(words)
-                if not texts:
+                found = aligner.align(words)
+                if not found.words:
                     return map({}.get, words)
                 count, best = self.look_up(found.links)
-                starts = np.concatenate([[0], found.link_end[:-1]])
+                starts = np.concatenate([[0], found.link_ends[:-1]])
                 n_best, count_sum = np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(count, starts)
-                figures = (found.n_a, found.n_b, found.link_end - starts, n_best, count_sum)
-                each = dict(zip(texts, zip(*[column.tolist() for column in figures], found.groups)))
-                return map(each.get, map(spelled, words))
+                n_a, n_b = np.diff(found.a_stops, prepend=0), np.diff(found.b_stops, prepend=0)
+                figures = (n_a, n_b, found.link_ends - starts, n_best, count_sum)
+                each = dict(zip(found.words, zip(*[column.tolist() for column in figures], aligner.groups(found))))
+                return map(each.get, words)
 
             self._word_totals = WordMemory(totals_of, MOST_WORDS)
         return self._word_totals
@@ -239,10 +264,7 @@ def count_links(docs: DataFrame, bpe_path: str, piece_path: str) -> LinkCounts:
         total: Counter[int] = Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
-                split, known = _split(batch.column(0).slice(at, _SLICE).to_pylist(), memory)
-                for word, times in Counter(chain.from_iterable(split)).items():
-                    for pair in known[word]:
-                        total[pair] += times
+                total.update(_count(batch.column(0).slice(at, _SLICE).to_pylist(), memory))
         yield pa.record_batch([pa.array(total, pa.int64()), pa.array(total.values(), pa.int64())], ["pair", "links"])
 
     partial = materialize(spark, docs.select("text").mapInArrow(count, "pair long, links long"), "alignment-links")

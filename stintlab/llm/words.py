@@ -8,6 +8,7 @@ encoded again.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
@@ -64,7 +65,7 @@ class WordMemory:
         self._passing: list[Word] = []
         self.empty: set[Word] = set()
 
-    def values(self, texts: Sequence[list[Word]]) -> dict:
+    def values(self, texts: Sequence[Iterable[Word]]) -> dict:
         """A mapping that holds the value of every word in `texts` until the next call."""
         words = set(chain.from_iterable(texts))
         for word in self._passing:
@@ -76,10 +77,18 @@ class WordMemory:
             self.empty.intersection_update(self._older)
         known, older = self._known, self._older
         if older:
-            known.update((w, older[w]) for w in new.intersection(older))
-            new = new.difference(older)
+            again = older.keys() & new
+            known.update(zip(again, map(older.__getitem__, again)))
+            new = new.difference(again)
         listed = list(new)
         self._passing = [w for w in listed if len(w[0] if isinstance(w, tuple) else w) > self.LONG]
-        known.update(zip(listed, self._values_of(listed), strict=True))
+        # Values form no cycles, and the collector would walk through all that are kept again and again.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            known.update(zip(listed, self._values_of(listed), strict=True))
+        finally:
+            if collecting:
+                gc.enable()
         self.empty.update(word for word in listed if known[word] is None)
         return known

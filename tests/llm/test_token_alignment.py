@@ -8,8 +8,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from stintlab.llm.perfect_hash import PerfectHash
-from stintlab.llm.token_alignment import align
+from stintlab.llm.token_alignment import _count, align
 from stintlab.llm.tokens import tokenizer_file
+from stintlab.llm.words import WordMemory
 from tests.llm.documents import odd_table, sentence, table
 from tests.llm.test_token_counts import mixed_texts
 
@@ -77,6 +78,22 @@ def test_odd_rows(spark):
     assert align(odd_table(spark).limit(0), tokenizer_file(BPE), tokenizer_file(PIECES)).count() == 0
 
 
+def test_links_are_looked_up_once_for_each_word():
+    links = {"one": [7], "two": [7, 9], "bad": None}
+    asked = []
+
+    class Links(list):
+        def __iter__(self):
+            asked.append(self)
+            return super().__iter__()
+
+    memory = WordMemory(lambda words: [links[w] and Links(links[w]) for w in words], 10)
+    assert _count(["one two two", None, "", "two one"], memory) == {7: 5, 9: 3}
+    assert len(asked) == 2
+    assert _count(["one bad", "one"], memory) == {7: 1}
+    assert _count([None], memory) == {}
+
+
 def test_perfect_hash_numbers_without_gaps():
     keys = np.random.default_rng(1).choice(10**12, 50_000, replace=False)
     numbers = PerfectHash(keys[:40_000])
