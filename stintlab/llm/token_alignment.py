@@ -4,9 +4,13 @@ Both tokenizers encode the same bytes.  Wherever a token of each ends at the sam
 linked, and the text is cut into groups there.  How often an id pair is linked in the whole
 corpus tells how good a link is.
 
+Every document is encoded once.  Its groups are written to a work table as compressed codes, which
+take little more room than the text.  The counts, the figures that depend on them, and the groups as text
+are then read from there.
+
 The distinct pairs are numbered by a minimal perfect hash, so their counts fit a dense vector:
-every task adds up its own, the vectors are summed in a tree, and a second pass over the documents
-looks the sums up by hash.  The bytes of one token of a linked pair always end with those of the
+every task adds up its own, the vectors are summed in a tree, and each document's links are looked
+up in the sums by hash.  The bytes of one token of a linked pair always end with those of the
 other, so there are at most as many pairs as the two vocabularies' tokens have endings, whatever
 the corpus holds; that bounds the hash, the vectors, and what the driver and the tasks hold of them.
 """
@@ -45,7 +49,7 @@ ALIGNED = (
 
 
 class Alignment(NamedTuple):
-    """Aligned words, the ids of both tokenizers for all of them, and where each word's ids and links end.
+    """Aligned words, the ids of both tokenizers for all of them, and where each word's ids end.
 
     `linked` marks the first ids that end where one of the second does, and `beside` has the position of
     each first id's next end among the second.
@@ -58,8 +62,6 @@ class Alignment(NamedTuple):
     b_stops: np.ndarray
     linked: np.ndarray
     beside: np.ndarray
-    links: np.ndarray
-    link_ends: np.ndarray
 
 
 class Aligner:
@@ -85,8 +87,8 @@ class Aligner:
         self._a_sizes = np.fromiter(map(len, self._a_bytes), np.int64, size)
         self._b_sizes = np.fromiter(map(len, self._b_bytes), np.int64, self.width)
         # An id as text with the mark behind it: within and at the end of a group, for A and then for B.
+        # Its place here is the id's code.
         self._texts = [f"{i}{mark}" for n, marks in ((size, ",|"), (self.width, ",;")) for mark in marks for i in range(n)]
-        self._text_sizes = np.fromiter(map(len, self._texts), np.int64, len(self._texts))
 
     def _piece_bytes(self, piece_id: int) -> bytes:
         piece = self._b.id_to_piece(piece_id)
@@ -133,22 +135,35 @@ class Aligner:
         a_stops, b_stops = (np.searchsorted(ends, text_ends, "right") for ends in (a_ends, b_ends))
         beside = np.searchsorted(b_ends, a_ends)
         linked = b_ends[beside] == a_ends if len(a_ends) else np.zeros(0, bool)
-        links = a_ids[linked] * self.width + b_ids[beside[linked]]
-        link_ends = np.concatenate([[0], linked.cumsum()])[a_stops]
-        return Alignment(words, a_ids, b_ids, a_stops, b_stops, linked, beside, links, link_ends)
+        return Alignment(words, a_ids, b_ids, a_stops, b_stops, linked, beside)
 
-    def groups(self, found: Alignment) -> list[str]:
-        """Each word's groups as text, each group closed by a semicolon."""
+    def codes(self, found: Alignment) -> list[bytes]:
+        """Each word's groups as codes of four bytes, in the order of their text."""
         closes = np.zeros(len(found.b_ids), bool)
         closes[found.beside[found.linked]] = True
         # Each group's A ids come before its B ids; a group's number is how many links lie before it.
         a_codes = found.a_ids + found.linked * len(self._a_bytes)
         codes = np.concatenate([a_codes, found.b_ids + closes * self.width + 2 * len(self._a_bytes)])
         group = np.concatenate([2 * (found.linked.cumsum() - found.linked), 2 * (closes.cumsum() - closes) + 1])
-        codes = codes[np.argsort(group, kind="stable")]
-        text = "".join(map(self._texts.__getitem__, codes.tolist()))
-        ends = np.concatenate([[0], self._text_sizes[codes].cumsum()])[found.a_stops + found.b_stops].tolist()
-        return [text[start:end] for start, end in zip([0, *ends], ends)]
+        coded = codes[np.argsort(group, kind="stable")].astype(np.int32).tobytes()
+        ends = (4 * (found.a_stops + found.b_stops)).tolist()
+        return [coded[start:end] for start, end in zip([0, *ends], ends)]
+
+    def is_first(self, codes: np.ndarray) -> np.ndarray:
+        """Which of `codes` stand for ids of A."""
+        return codes < 2 * len(self._a_bytes)
+
+    def links(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The linked pairs of coded groups, one for each group, and which codes end a group."""
+        size = len(self._a_bytes)
+        closes = codes >= 2 * size + self.width
+        a_ids = codes[(codes >= size) & (codes < 2 * size)].astype(np.int64) - size
+        return a_ids * self.width + codes[closes] - (2 * size + self.width), closes
+
+    def groups(self, codes: np.ndarray, ends: np.ndarray) -> list[str]:
+        """Coded groups as text, for each document whose codes end at one of `ends`."""
+        texts = list(map(self._texts.__getitem__, codes.tolist()))
+        return ["".join(texts[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
 
 def _byte_letters() -> dict[str, int]:
@@ -170,26 +185,21 @@ def aligner(bpe_path: str, piece_path: str) -> Aligner:
 
 
 @functools.lru_cache(maxsize=1)
-def link_memory(bpe_path: str, piece_path: str) -> WordMemory:
-    """The linked pairs of each word, kept in a Python worker from task to task."""
-    align = aligner(bpe_path, piece_path).align
+def word_memory(bpe_path: str, piece_path: str) -> WordMemory:
+    """The coded groups of each word, kept in a Python worker from task to task."""
+    shared = aligner(bpe_path, piece_path)
 
-    def links_of(words: list[Word]) -> Iterator[list[int] | None]:
-        found = align(words)
-        links, ends = found.links.tolist(), found.link_ends.tolist()
-        each = dict(zip(found.words, [links[start:end] for start, end in zip([0, *ends], ends)]))
-        return map(each.get, words)
+    def codes_of(words: list[Word]) -> Iterator[bytes | None]:
+        found = shared.align(words)
+        return map(dict(zip(found.words, shared.codes(found))).get, words)
 
-    return WordMemory(links_of, MOST_WORDS)
+    return WordMemory(codes_of, MOST_WORDS)
 
 
 def _count(texts: list[str | None], memory: WordMemory) -> dict[int, int]:
     """How often each pair is linked in `texts`, from the links that `memory` has of each word."""
-    split = [cut_words(text, space_first=True) if text else [] for text in texts]
+    split, known = _split(texts, memory)
     words = Counter(chain.from_iterable(split))
-    known = memory.values([words])
-    if not memory.empty.isdisjoint(words):
-        words = Counter(chain.from_iterable(filter(memory.empty.isdisjoint, split)))
     links = list(map(known.__getitem__, words))
     sizes = np.fromiter(map(len, links), np.int64, len(links))
     times = np.fromiter(words.values(), np.int64, len(words)).repeat(sizes)
@@ -219,12 +229,11 @@ class LinkCounts:
         highest = np.zeros(width, np.int64)
         np.maximum.at(highest, numbers.keys % width, counts)
         self._best = counts == highest[numbers.keys % width]
-        self._word_totals: WordMemory | None = None
 
     def look_up(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each link's count, and whether no other id is linked with its second id more often.
 
-        Pairs that were never counted have neither; only texts that cannot be aligned hold some.
+        Pairs that were never counted have neither.
         """
         at = self._numbers.number(links)
         if not len(self._counts):
@@ -232,42 +241,48 @@ class LinkCounts:
         return np.where(at < 0, 0, self._counts[at]), (at >= 0) & self._best[at]
 
 
-    def word_totals(self, aligner: Aligner) -> WordMemory:
-        """Per word: ids of both tokenizers, links, links that are the best of their second id, summed counts, groups.
+def _encode(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
+    """Each text's groups as codes; none for a text that cannot be aligned."""
 
-        Kept with these counts in a Python worker, from task to task.
-        """
-        if self._word_totals is None:
-
-            def totals_of(words: list[Word]) -> Iterator[tuple | None]:
-                found = aligner.align(words)
-                if not found.words:
-                    return map({}.get, words)
-                count, best = self.look_up(found.links)
-                starts = np.concatenate([[0], found.link_ends[:-1]])
-                n_best, count_sum = np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(count, starts)
-                n_a, n_b = np.diff(found.a_stops, prepend=0), np.diff(found.b_stops, prepend=0)
-                figures = (n_a, n_b, found.link_ends - starts, n_best, count_sum)
-                each = dict(zip(found.words, zip(*[column.tolist() for column in figures], aligner.groups(found))))
-                return map(each.get, words)
-
-            self._word_totals = WordMemory(totals_of, MOST_WORDS)
-        return self._word_totals
-
-
-def count_links(docs: DataFrame, bpe_path: str, piece_path: str) -> LinkCounts:
-    """Count every linked pair of ids in the texts of `docs`."""
-    spark = docs.sparkSession
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = word_memory(bpe_path, piece_path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, _SLICE):
+                some = batch.slice(at, _SLICE)
+                split, known = _split(some.column(1).to_pylist(), memory)
+                coded = [b"".join(map(known.__getitem__, words)) for words in split]
+                packed = [pa.compress(codes, "zstd", asbytes=True) for codes in coded]
+                columns = [some.column(0), pa.array(map(len, coded), pa.int64()), pa.array(packed)]
+                yield pa.record_batch(columns, ["doc_id", "size", "codes"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, size long, codes binary")
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids of some encoded documents at a time, their codes, and where each one's codes end."""
+    word_memory.cache_clear()  # all words are encoded
+    for batch in batches:
+        for at in range(0, batch.num_rows, _SLICE):
+            ids, sizes, packed = batch.slice(at, _SLICE).columns
+            each = zip(packed, sizes.to_pylist())
+            codes = b"".join(pa.decompress(p.as_buffer(), size, "zstd", asbytes=True) for p, size in each)
+            yield ids, np.frombuffer(codes, np.int32), sizes.to_numpy().cumsum() // 4
+
+
+def count_links(encoded: DataFrame, bpe_path: str, piece_path: str) -> LinkCounts:
+    """Count every linked pair of ids in the documents of `encoded`."""
+    spark = encoded.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = link_memory(bpe_path, piece_path)
+        links_of = aligner(bpe_path, piece_path).links
         total: Counter[int] = Counter()
-        for batch in batches:
-            for at in range(0, batch.num_rows, _SLICE):
-                total.update(_count(batch.column(0).slice(at, _SLICE).to_pylist(), memory))
+        for _, codes, _ in _decode(batches):
+            pairs, counts = np.unique(links_of(codes)[0], return_counts=True)
+            total.update(dict(zip(pairs.tolist(), counts.tolist())))
         yield pa.record_batch([pa.array(total, pa.int64()), pa.array(total.values(), pa.int64())], ["pair", "links"])
 
-    partial = materialize(spark, docs.select("text").mapInArrow(count, "pair long, links long"), "alignment-links")
+    counted = encoded.mapInArrow(count, "pair long, links long")
+    partial = materialize(spark, counted, "alignment-links")
     pairs = partial.select("pair").distinct().toPandas()["pair"].to_numpy(np.int64)
     numbers = PerfectHash(np.sort(pairs))
     shared = spark.sparkContext.broadcast(numbers)
@@ -302,30 +317,29 @@ def align(docs: DataFrame, bpe_path: str, piece_path: str) -> DataFrame:
     does not keep.  Repeated rows and null ids are rows like any other and count as often as they
     occur; further columns are left out, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(count_links(docs, bpe_path, piece_path))
+    spark = docs.sparkSession
+    encoded = materialize(spark, _encode(docs, bpe_path, piece_path), "alignment-documents")
+    shared = spark.sparkContext.broadcast(count_links(encoded, bpe_path, piece_path))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        link_memory.cache_clear()
-        memory = shared.value.word_totals(aligner(bpe_path, piece_path))
-        for batch in batches:
-            for at in range(0, batch.num_rows, _SLICE):
-                some = batch.slice(at, _SLICE)
-                split, known = _split(some.column(1).to_pylist(), memory)
-                rows = [_totals(list(map(known.__getitem__, words))) for words in split]
-                columns = [pa.array(c, pa.int64()) for c in list(zip(*rows))[:-1]]
-                yield pa.record_batch([some.column(0), *columns, pa.array([r[-1] for r in rows])], names)
+        both = aligner(bpe_path, piece_path)
+        for ids, codes, ends in _decode(batches):
+            links, closes = both.links(codes)
+            count, best = shared.value.look_up(links)
+            n_a, n_links = _sums(both.is_first(codes), ends), _sums(closes, ends)
+            link_ends = n_links.cumsum()
+            # two tokens that end together end one group
+            figures = [n_a, np.diff(ends, prepend=0) - n_a, n_links, n_links, _sums(best, link_ends), _sums(count, link_ends)]
+            columns = [ids, *(pa.array(f, pa.int64()) for f in figures), pa.array(both.groups(codes, ends.tolist()))]
+            yield pa.record_batch(columns, names)
 
     names = [c.split()[0] for c in ALIGNED.split(", ")]
-    return docs.select("doc_id", "text").mapInArrow(look_up, ALIGNED)
+    return encoded.mapInArrow(look_up, ALIGNED)
 
 
-def _totals(words: list[tuple]) -> tuple:
-    """A document's figures from those of its words."""
-    if not words:
-        return 0, 0, 0, 0, 0, 0, ""
-    n_a, n_b, links, best, counts, groups = zip(*words)
-    n_links = sum(links)  # two tokens that end together end one group
-    return sum(n_a), sum(n_b), n_links, n_links, sum(best), sum(counts), "".join(groups)[:-1]
+def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of each document's `values`, which end at `ends`."""
+    return np.diff(np.concatenate([[0], values.cumsum(dtype=np.int64)])[ends], prepend=0)
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,6 +78,15 @@ def test_odd_rows(spark):
     assert align(odd_table(spark).limit(0), tokenizer_file(BPE), tokenizer_file(PIECES)).count() == 0
 
 
+def test_each_text_is_encoded_once(spark, tmp_path):
+    """The result comes from what the first reading of the texts has stored, not from encoding them again."""
+    path = str(tmp_path / "documents")
+    table(spark, ["one two", "two three", None]).write.parquet(path)
+    aligned = align(spark.read.parquet(path), tokenizer_file(BPE), tokenizer_file(PIECES))
+    assert aligned.count() == 3
+    assert not [file for file in aligned.inputFiles() if path in file]
+
+
 def test_links_are_looked_up_once_for_each_word():
     links = {"one": [7], "two": [7, 9], "bad": None}
     asked = []
