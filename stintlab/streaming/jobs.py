stream_log_ingest: find the requests to ingest once

Symptom: stream_log_ingest read its landed log lines again for every table it updated, only to learn which requests had their file.
Evidence: the event log showed 11 scans of the landed lines and 19 of the landed requests in one trigger, and one task joining every line of the batch.
Fix: the requests of a trigger are written once, the per-file layout tells which files have arrived, and samples that are used once are no longer cached.
Effect: at 1 GB of input CPU 1092 -> 745 s, shuffle 1.58 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.59 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 437 -> 369 MB; at 6 GB of input CPU 4416 -> 3456 s, shuffle 9.42 -> 9.08 GB, spill 3.32 -> 3.52 GB, read 21.42 -> 15.46 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 874 -> 806 MB; with hot keys, at 1 GB of input CPU 1103 -> 708 s, shuffle 1.58 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.59 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 437 -> 369 MB.

@@ -13,7 +13,7 @@ from stintlab.operators import ingest as I
 from stintlab.operators import reports as rep
 from stintlab.plans.ingest import LogBatch
 from stintlab.schema import STAGED_SAMPLES, TYRES
-from stintlab.session import new_work_dir
+from stintlab.session import materialize, new_work_dir, remove_work_dirs
 from stintlab.sources.store import TableStore
 from stintlab.streaming.sources import read_stream, upsert_by_key
 
@@ -164,21 +164,24 @@ def ingest_files(store: TableStore, files: DataFrame) -> None:
     """
     if not (store.exists("stream_lines") and store.exists("stream_requests")):
         return
+    made: list[str] = []
     requests = store.read("stream_requests").join(files, "file_path", "left_semi")
+    requests = materialize(store.spark, requests, "stream-requests", made)
     buckets = [r[0] for r in requests.select(_line_bucket(F.col("file_path"))).distinct().collect()]
-    if not buckets:
-        return
-    lines = store.read("stream_lines").filter(F.col("_bucket").isin(buckets)).drop("_bucket")
-    lines = lines.join(requests.select("file_path"), "file_path", "left_semi")
-    requests = requests.join(lines.select("file_path"), "file_path", "left_semi")
-    if requests.isEmpty():
-        return
-    batch = LogBatch(store.spark, lines, requests)
-    samples = I.clean_samples(I.tag_requests(batch.parsed(), batch.valid_requests()))
-    upsert_by_key(store, "staged_samples", samples, ["request_id"], replaced=requests)
-    upsert_by_key(store, "rejected_requests", batch.request_problems(), ["request_id"], replaced=requests)
-    upsert_by_key(store, "rejected_files", I.validate_logs(batch.layout), ["file_path"], replaced=requests)
-    batch.release()
+    if buckets:
+        lines = store.read("stream_lines").filter(F.col("_bucket").isin(buckets)).drop("_bucket")
+        batch = LogBatch(store.spark, lines.join(requests.select("file_path"), "file_path", "left_semi"), requests)
+        # The layout has one row per file that has any line.
+        batch.requests = requests.join(batch.layout, "file_path", "left_semi")
+        if not batch.requests.isEmpty():
+            valid = materialize(store.spark, batch.valid_requests(), "valid-requests", batch.work_dirs)
+            # Each task sorts its samples by bucket to write them, so tasks get even shares, however large the batch.
+            samples = I.clean_samples(I.tag_requests(batch.parsed(), valid)).hint("rebalance", "request_id")
+            upsert_by_key(store, "staged_samples", samples, ["request_id"], replaced=batch.requests)
+            upsert_by_key(store, "rejected_requests", batch.request_problems(), ["request_id"], replaced=batch.requests)
+            upsert_by_key(store, "rejected_files", I.validate_logs(batch.layout), ["file_path"], replaced=batch.requests)
+        batch.release()
+    remove_work_dirs(store.spark, made)
 
 
 def run_log_ingest(lines_stream: DataFrame, requests_stream: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:

@@ -58,8 +58,11 @@ def upsert_by_key(
         stored = buckets or int(store.spark.conf.get(BUCKETS_CONF, str(BUCKETS)))
     buckets = int(stored)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
-    changes = changes.withColumn("_bucket", bucket).persist()
-    replaced = changes.select(*keys) if replaced is None else replaced.select(*keys)
+    changes = changes.withColumn("_bucket", bucket)
+    if replaced is None:
+        # read for their keys too
+        replaced = changes.persist()
+    replaced = replaced.select(*keys)
     try:
         touched = sorted(r[0] for r in replaced.select(bucket).distinct().collect())
         if not touched:

@@ -107,3 +107,17 @@ def test_log_ingest_with_a_new_checkpoint(spark):
         streams = [read_stream(spark, base, name) for name in ("logger_lines", "upload_requests")]
         got = jobs.run_log_ingest(*streams, store, f"{store.root}/_{checkpoint}")
     assert spark_rows(got) == spark_rows(ingest_jobs.ingest_logs(spark, folder))
+
+
+def test_ingest_does_not_read_the_lines_again_to_store_its_results(spark, monkeypatch):
+    folder, store = data_dir("sf0.001"), TableStore(spark, tempfile.mkdtemp(prefix="stintlab-stream-"))
+    plans, real = [], jobs.upsert_by_key
+
+    def upsert(store, name, changes, keys, **kept):
+        plans.extend(x._jdf.queryExecution().executedPlan().toString() for x in (changes, kept["replaced"]))
+        real(store, name, changes, keys, **kept)
+
+    monkeypatch.setattr(jobs, "upsert_by_key", upsert)
+    got = jobs.stream_log_ingest(spark, folder, store)
+    assert len(plans) == 6 and not any("/stream_lines/" in p or "/stream_requests/" in p for p in plans)
+    assert spark_rows(got) == spark_rows(ingest_jobs.ingest_logs(spark, folder))
